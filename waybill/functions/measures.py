@@ -124,3 +124,28 @@ PERFORMANCE_MEASURE_COLUMNS = [
 def missing_count(column: str) -> Column:
     """Rows where the joined attribute ``column`` is NULL."""
     return F.count_if(F.col(column).isNull())
+
+
+def rounded_ratio_sql(numer: str, denom: str, places: int, precision: int = 22) -> str:
+    """The SQL (DuckDB dialect) of :func:`rounded_ratio` over integer expressions."""
+    n = f"CAST({numer} AS HUGEINT)"
+    d = f"CAST({denom} AS HUGEINT)"
+    unit = f"CAST({Decimal(1).scaleb(-places):f} AS DECIMAL({places + 1},{places}))"
+    units = f"(2 * {10**places} * abs({n}) + {d}) // (2 * {d})"
+    return (
+        f"CASE WHEN {d} > 0 THEN CAST(CAST(sign({n}) * {units} AS DECIMAL(38,0)) * {unit} "
+        f"AS DECIMAL({precision},{places})) END"
+    )
+
+
+# The eight mart measures in SQL, over a relation with the enriched columns.
+PERFORMANCE_MEASURES_SQL = f"""
+    count(*) AS total_shipments,
+    count(*) FILTER (WHERE status = 'Delivered') AS delivered_shipments,
+    count(*) FILTER (WHERE is_delayed = 1) AS delayed_shipments,
+    count(*) FILTER (WHERE is_cancelled = 1) AS cancelled_shipments,
+    {rounded_ratio_sql("sum(shipping_cost) * 100", "100 * count(shipping_cost)", 2)} AS avg_shipping_cost,
+    CAST(sum(shipping_cost) AS DECIMAL(22,2)) AS total_shipping_cost,
+    {rounded_ratio_sql("sum(delivery_delay_days)", "count(delivery_delay_days)", 2)} AS avg_delivery_delay_days,
+    {rounded_ratio_sql("100 * count(*) FILTER (WHERE is_delayed = 1)",
+                       "count(*) FILTER (WHERE status = 'Delivered')", 2)} AS delay_rate_pct"""

@@ -2,32 +2,86 @@
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task,
 so a customer holding a tenth of the fact table becomes a tenth of the job in
-one task. These operators instead range-partition on ``(key, order...)``: the
-sampled range bounds split a hot key across many tasks. Each task numbers its
-rows locally, a small per-(range, key) summary gives every range the count and
-last value of the same key in earlier ranges, and one join adds those offsets.
-
-The range exchange uses an explicit partition count, which adaptive execution
-never coalesces or splits, so the partition id equals the range index. Both
-branches read the one range exchange (Spark reuses it), so they agree on the
-ranges.
+one task. These operators split the sort order ``(key, order...)`` into
+contiguous ranges instead, so a hot key spans many ranges:
+
+1. a bounded sample of the sort keys (at most ``64 x ranges`` rows) gives the
+   range bounds, as Spark's range partitioner does;
+2. every row gets its range from those bounds by a binary search written as a
+   nested ``CASE`` of struct comparisons (NULL sorts first, as in the order);
+3. a window partitioned by ``(range, key)`` numbers rows locally and gives the
+   previous row's value inside the range;
+4. a per-(range, key) summary (count, last value) turns into offsets by a
+   window over ranges, which holds one row per range of a key;
+5. one equi-join on ``(range, key)`` adds the offsets.
+
+Because the range of a row is a pure function of its values, every branch of
+the plan, and every recomputation after an executor loss, agrees on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+SAMPLE_PER_RANGE = 64
+
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
-        return int(ranges)
+        return max(1, int(ranges))
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _null_first(row: tuple) -> tuple:
+    return tuple((value is not None, value) for value in row)
+
+
+def sample_bounds(df: DataFrame, cols: Sequence[str], ranges: int, seed: int = 17) -> list[tuple]:
+    """Up to ``ranges - 1`` ascending bounds of the ``cols`` order (NULL first)
+    from a bounded random sample of the rows."""
+    if ranges <= 1:
+        return []
+    keys = df.select(*cols)
+    total = keys.count()
+    if total == 0:
+        return []
+    target = SAMPLE_PER_RANGE * ranges
+    fraction = min(1.0, 1.5 * target / total)
+    sample = keys.sample(withReplacement=False, fraction=fraction, seed=seed).limit(3 * target).collect()
+    ordered = sorted((tuple(r) for r in sample), key=_null_first)
+    bounds: list[tuple] = []
+    for i in range(1, ranges):
+        if not ordered:
+            break
+        candidate = ordered[(i * len(ordered)) // ranges]
+        if not bounds or _null_first(candidate) > _null_first(bounds[-1]):
+            bounds.append(candidate)
+    return bounds
+
+
+def range_of(df: DataFrame, cols: Sequence[str], bounds: list[tuple]) -> Column:
+    """The index of the range of each row: how many bounds are at or below its key."""
+    if not bounds:
+        return F.lit(0)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
+
+    def literal(bound: tuple) -> Column:
+        return F.struct(*[F.lit(v).cast(types[c]).alias(f"k{i}") for i, (c, v) in enumerate(zip(cols, bound))])
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key < literal(bounds[mid - 1]), search(lo, mid - 1)).otherwise(search(mid, hi))
+
+    return search(0, len(bounds))
+
+
 def sequence_within(
     df: DataFrame,
     key: str,
@@ -46,10 +100,9 @@ def sequence_within(
     take consecutive positions in either order. ``key`` must be non-NULL.
     """
     n = _range_count(df, ranges)
+    sort_cols = [key, *order_by]
+    ranged = df.withColumn("_seq_range", range_of(df, sort_cols, sample_bounds(df, sort_cols, n)))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn(
-        "_seq_range", F.spark_partition_id()
-    )
     w = Window.partitionBy("_seq_range", key).orderBy(*order)
     local = ranged.withColumn("_seq_pos", F.row_number().over(w))
     if carry is not None:
@@ -91,12 +144,12 @@ def global_sequence(
     """Number all rows ``start, start+1, ...`` in ``order_by`` order (NULL first).
 
     The distributed form of ``row_number()`` over an unpartitioned window: rows
-    are range-partitioned and numbered per range; only one count per range
-    travels to the offsets, so no task sees more than its range.
+    are split into sampled ranges and numbered per range; only one count per
+    range travels to the offsets, so no task sees more than its range.
     """
     n = _range_count(df, ranges)
+    ranged = df.withColumn("_seq_range", range_of(df, list(order_by), sample_bounds(df, list(order_by), n)))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(n, *order).withColumn("_seq_range", F.spark_partition_id())
     local = ranged.withColumn("_seq_pos", F.row_number().over(Window.partitionBy("_seq_range").orderBy(*order)))
     counts = ranged.groupBy("_seq_range").agg(F.count(F.lit(1)).alias("_seq_n"))
     offsets = counts.withColumn(

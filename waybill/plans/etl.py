@@ -65,11 +65,15 @@ def process_shipments(
     carriers: DataFrame,
     broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
     ranges: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Cleaned rows with dimension attributes, delivery metrics and customer history.
 
     Returns the 26 processed columns. The windows cover every cleaned row of
-    every status and date.
+    every status and date. With ``materialize`` the joined rows are
+    checkpointed before the customer sequence, whose passes (sample, local
+    numbering, offsets) then read stored rows instead of redoing the dedup and
+    joins.
     """
     joined = joins.join_carriers(
         joins.join_warehouses(
@@ -78,11 +82,10 @@ def process_shipments(
         carriers,
         broadcast_limit,
     )
-    return (
-        joined.transform(with_delivery_metrics)
-        .transform(lambda df: with_customer_sequence(df, ranges))
-        .select(*schemas.PROCESSED_COLUMNS)
-    )
+    enriched = joined.transform(with_delivery_metrics)
+    if materialize:
+        enriched = enriched.checkpoint(eager=True)
+    return with_customer_sequence(enriched, ranges).select(*schemas.PROCESSED_COLUMNS)
 
 
 def processed_shipments(sources: Sources, **options) -> DataFrame:
@@ -127,7 +130,7 @@ def run_etl(
     """
     ensure_checkpoint_dir(spark)
     counts = [row.asDict() for row in reports.table_counts(sources.as_dict()).collect()]
-    processed = processed_shipments(sources, **options).checkpoint(eager=True)
+    processed = processed_shipments(sources, materialize=True, **options).checkpoint(eager=True)
     report = quality.quality_report(sources.shipments, processed)
     if show:
         reports.preview(report, 1)

@@ -19,6 +19,8 @@ _CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
