@@ -37,11 +37,12 @@ def missing_references(processed: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(source: DataFrame, processed: DataFrame) -> DataFrame:
+def quality_report(source: DataFrame | None, processed: DataFrame, source_rows: int | None = None) -> DataFrame:
     """Source rows, processed rows and the three missing-reference counts.
 
     The processed count and the missing counts share one aggregate, so the
-    processed rows are read once.
+    processed rows are read once. A job that has already counted the source
+    passes ``source_rows`` instead of the source, which is then not read again.
     """
     processed_stats = processed.agg(
         F.count(F.lit(1)).alias("processed_rows"),
@@ -49,6 +50,8 @@ def quality_report(source: DataFrame, processed: DataFrame) -> DataFrame:
         missing_count("warehouse_name").alias("missing_warehouses"),
         missing_count("carrier_name").alias("missing_carriers"),
     )
+    if source_rows is not None:
+        return processed_stats.select(F.lit(int(source_rows)).cast("long").alias("source_rows"), "*")
     return _count(source, "source_rows").crossJoin(processed_stats)
 
 

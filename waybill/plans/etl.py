@@ -2,10 +2,10 @@
 
 :func:`clean_shipments` and :func:`process_shipments` are lazy DataFrame
 functions. :func:`run_etl` is the job: it materialises the processed rows once
-(a reliable checkpoint in the shared folder, so executor loss cannot change
-them), computes the quality report from those rows, gates, and only then
+(written to the shared folder, so executor loss cannot change them), computes the quality report from those rows, gates, and only then
 publishes the same rows. The fact table is scanned twice in all: once for its
-raw count and once to build the processed rows.
+raw count (which the quality report reuses) and once to build the processed
+rows; everything after reads the checkpoint.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import cleaning, joins, quality, reports
 from waybill.operators.sequence import sequence_within
-from waybill.session import ensure_checkpoint_dir
+from waybill.session import ensure_checkpoint_dir, stage
 from waybill.sources import sinks
 from waybill.sources.tables import Sources
 
@@ -58,6 +58,26 @@ def with_customer_sequence(df: DataFrame, ranges: int | None = None) -> DataFram
     )
 
 
+def enrich_clean(
+    clean: DataFrame,
+    customers: DataFrame,
+    warehouses: DataFrame,
+    carriers: DataFrame,
+    broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Cleaned rows with the dimension attributes and delivery metrics: the
+    processed rows before the customer sequence, which adds columns but never
+    changes the rows. Reports and quality checks read these."""
+    joined = joins.join_carriers(
+        joins.join_warehouses(
+            joins.join_customers(clean, customers, broadcast_limit), warehouses, broadcast_limit
+        ),
+        carriers,
+        broadcast_limit,
+    )
+    return joined.transform(with_delivery_metrics)
+
+
 def process_shipments(
     clean: DataFrame,
     customers: DataFrame,
@@ -65,29 +85,30 @@ def process_shipments(
     carriers: DataFrame,
     broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
     ranges: int | None = None,
-    materialize: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Cleaned rows with dimension attributes, delivery metrics and customer history.
 
     Returns the 26 processed columns. The windows cover every cleaned row of
     every status and date. With ``materialize`` the joined rows are
     checkpointed before the customer sequence, whose passes (sample, local
-    numbering, offsets) then read stored rows instead of redoing the dedup and
-    joins.
+    numbering, offsets) then read stored rows (only the columns each needs)
+    instead of redoing the dedup and joins.
     """
-    joined = joins.join_carriers(
-        joins.join_warehouses(
-            joins.join_customers(clean, customers, broadcast_limit), warehouses, broadcast_limit
-        ),
-        carriers,
-        broadcast_limit,
-    )
-    enriched = joined.transform(with_delivery_metrics)
+    enriched = enrich_clean(clean, customers, warehouses, carriers, broadcast_limit)
     if materialize:
-        enriched = enriched.checkpoint(eager=True)
+        enriched = stage(enriched, "enriched-shipments")
     return with_customer_sequence(enriched, ranges).select(*schemas.PROCESSED_COLUMNS)
 
 
+def processed_rows(sources: Sources, **options) -> DataFrame:
+    """The processed rows without the customer-sequence columns (same rows as
+    :func:`processed_shipments`, none of its sequence work)."""
+    return enrich_clean(
+        clean_shipments(sources.shipments), sources.customers, sources.warehouses, sources.carriers, **options
+    )
+
+
 def processed_shipments(sources: Sources, **options) -> DataFrame:
     """The ETL branch's processed table built from the four source tables."""
     return process_shipments(
@@ -130,8 +151,9 @@ def run_etl(
     """
     ensure_checkpoint_dir(spark)
     counts = [row.asDict() for row in reports.table_counts(sources.as_dict()).collect()]
-    processed = processed_shipments(sources, materialize=True, **options).checkpoint(eager=True)
-    report = quality.quality_report(sources.shipments, processed)
+    processed = stage(processed_shipments(sources, materialize=True, **options), "processed-shipments")
+    source_rows = next(c["row_count"] for c in counts if c["table_name"] == "shipments")
+    report = quality.quality_report(None, processed, source_rows=source_rows)
     if show:
         reports.preview(report, 1)
     gate = quality.quality_gate(report).first().asDict()

@@ -88,7 +88,7 @@ def partitioned_output(spark: SparkSession, source_dir: str) -> DataFrame:
     the row count of every partition read back from the folder."""
     ensure_checkpoint_dir(spark)
     out = new_run_dir(spark, "partitioned_output") + "/shipments"
-    processed = etl.processed_shipments(load_sources(spark, source_dir)).checkpoint(eager=True)
+    processed = etl.processed_shipments(load_sources(spark, source_dir))
     sinks.write_partitioned(processed, out)
     return etl.published_partitions(spark, out)
 
@@ -225,7 +225,7 @@ def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir)
-    return analytics.branch_reconciliation(mart.shipments_enriched(s), etl.processed_shipments(s))
+    return analytics.branch_reconciliation(mart.shipments_enriched(s), etl.processed_rows(s))
 
 
 # --- quality ------------------------------------------------------------------
@@ -233,16 +233,16 @@ def branch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir)
-    return quality.reconcile_counts(s.shipments, etl.processed_shipments(s))
+    return quality.reconcile_counts(s.shipments, etl.processed_rows(s))
 
 
 def missing_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.missing_references(etl.processed_shipments(load_sources(spark, source_dir)))
+    return quality.missing_references(etl.processed_rows(load_sources(spark, source_dir)))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir)
-    return quality.quality_report(s.shipments, etl.processed_shipments(s))
+    return quality.quality_report(s.shipments, etl.processed_rows(s))
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def carrier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.carrier_performance(etl.processed_shipments(load_sources(spark, source_dir)))
+    return reports.carrier_performance(etl.processed_rows(load_sources(spark, source_dir)))
 
 
 def top_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,7 +295,7 @@ def top_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def regional_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.regional_performance(etl.processed_shipments(load_sources(spark, source_dir)))
+    return reports.regional_performance(etl.processed_rows(load_sources(spark, source_dir)))
 
 
 def first_regions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,13 @@ def new_database(spark: SparkSession, job: str) -> str:
     location = new_run_dir(spark, job) + "/db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder of the shared folder and read
+    it back: lineage is cut, the rows are fixed (a lost executor cannot change
+    them on recomputation), and later passes read only the columns they use."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

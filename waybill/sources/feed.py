@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from waybill import schemas
 from waybill.operators.joins import broadcast_if_small
 from waybill.operators.sequence import global_sequence
+from waybill.session import stage
 
 # Text patterns of a feed date and a feed amount.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -118,7 +119,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     """
     stored = _existing(spark, path, keys)
     fresh = rows if stored is None else rows.join(stored.distinct(), on=keys, how="left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = stage(fresh, "feed-append")
     count = fresh.count()
     if count:
         fresh.write.mode("append").parquet(path)
@@ -134,7 +135,7 @@ def ingest_feed(
 ) -> dict[str, int]:
     """Validate the feed, append good lines to the store and bad ones to the
     quarantine, each only once. Returns how many lines went where."""
-    validated = validate_feed(feed, carriers).checkpoint(eager=True)
+    validated = stage(validate_feed(feed, carriers), "feed-validated")
     appended = append_new(spark, feed_rows(validated), store_path)
     quarantined = append_new(spark, feed_quarantine(validated), quarantine_path)
     return {"appended": appended, "quarantined": quarantined}
