@@ -85,7 +85,17 @@ def load_managed_table(
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({schemas.ddl(schema)}) USING parquet")
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    writer = rows.write
+    # Inserts into a catalog table take the file size limit from the session,
+    # so it is set for this insert only and restored afterwards.
+    key = "spark.sql.files.maxRecordsPerFile"
+    previous = spark.conf.get(key, None)
     if batch_rows:
-        writer = writer.option("maxRecordsPerFile", int(batch_rows))
-    writer.insertInto(table)
+        spark.conf.set(key, str(int(batch_rows)))
+    try:
+        rows.write.insertInto(table)
+    finally:
+        if batch_rows:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
