@@ -96,3 +96,12 @@ def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd table copy")
     assert_same(getattr(queries, name)(spark, odd), odd, CASES[name])
+
+
+def test_processed_rows_with_hot_customers_split(spark, sf_dir):
+    # Every customer above 100 rows takes the range-split path.
+    from waybill.plans import etl
+    from waybill.sources.tables import load_sources
+
+    processed = etl.processed_shipments(load_sources(spark, sf_dir), hot_key_rows=100, ranges=16)
+    assert_same(processed, sf_dir, CASES["processed_shipments"])

@@ -26,7 +26,7 @@ def hot_key_rows(n: int = 4000) -> list[tuple]:
 
 def test_sequence_equals_window_with_hot_key(spark):
     df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
-    got = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=12)
+    got = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=12, hot_key_rows=None)
     order = [F.col("d").asc_nulls_first(), F.col("i").asc_nulls_first()]
     w = Window.partitionBy("k").orderBy(*order)
     want = df.withColumn("n", F.row_number().over(w)).withColumn("prev", F.lag("d").over(w))
@@ -35,6 +35,16 @@ def test_sequence_equals_window_with_hot_key(spark):
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
 
 
+def test_threshold_chooses_plan_not_result(spark):
+    df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
+    split = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=12, hot_key_rows=100)
+    plain = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev")
+    cols = ["k", "n", "d", "i", "prev"]
+    assert split.select(*cols).exceptAll(plain.select(*cols)).count() == 0
+    assert "_seq_range" in split._jdf.queryExecution().analyzed().toString()
+    assert "_seq_range" not in plain._jdf.queryExecution().analyzed().toString()
+
+
 def test_hot_key_spans_several_ranges(spark):
     df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
     bounds = sample_bounds(df, ["k", "d", "i"], 12)
@@ -52,4 +62,5 @@ def test_global_sequence_is_dense(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, d date, i string")
     assert sequence_within(df, "k", ["d", "i"], "n", carry="d").count() == 0
+    assert sequence_within(df, "k", ["d", "i"], "n", carry="d", hot_key_rows=None).count() == 0
     assert global_sequence(df, ["k"], "id").count() == 0

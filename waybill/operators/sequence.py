@@ -17,6 +17,12 @@ contiguous ranges instead, so a hot key spans many ranges:
 
 Because the range of a row is a pure function of its values, every branch of
 the plan, and every recomputation after an executor loss, agrees on it.
+
+The split costs two narrow passes (count and sample) and a join, so
+:func:`sequence_within` first measures its largest key with one partially
+aggregated count and uses the plain window when every key fits comfortably in
+one task (``hot_key_rows``), in the spirit of adaptive execution's skew
+threshold.
 """
 
 from __future__ import annotations
@@ -29,6 +35,9 @@ from pyspark.sql.window import Window
 
 SAMPLE_PER_RANGE = 64
 
+# Largest number of rows of one key that a single window task handles.
+DEFAULT_HOT_KEY_ROWS = 2_000_000
+
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
@@ -90,6 +99,7 @@ def sequence_within(
     carry: str | None = None,
     carry_col: str | None = None,
     ranges: int | None = None,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add the 1-based position of each row within its ``key``, ordered by
     ``order_by`` ascending with NULL first, and optionally the value of
@@ -98,11 +108,21 @@ def sequence_within(
     Equals ``row_number()`` and ``lag(carry)`` over
     ``Window.partitionBy(key).orderBy(order_by)``; rows equal in key and order
     take consecutive positions in either order. ``key`` must be non-NULL.
+    Keys with more than ``hot_key_rows`` rows are split over ranges; with
+    ``hot_key_rows=None`` the split is always used.
     """
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    if hot_key_rows is not None:
+        largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_seq_rows")).agg(F.max("_seq_rows")).first()[0]
+        if (largest or 0) <= hot_key_rows:
+            w = Window.partitionBy(key).orderBy(*order)
+            out = df.withColumn(number_col, F.row_number().over(w))
+            if carry is not None:
+                out = out.withColumn(carry_col or f"previous_{carry}", F.lag(carry).over(w))
+            return out
     n = _range_count(df, ranges)
     sort_cols = [key, *order_by]
     ranged = df.withColumn("_seq_range", range_of(df, sort_cols, sample_bounds(df, sort_cols, n)))
-    order = [F.col(c).asc_nulls_first() for c in order_by]
     w = Window.partitionBy("_seq_range", key).orderBy(*order)
     local = ranged.withColumn("_seq_pos", F.row_number().over(w))
     if carry is not None:

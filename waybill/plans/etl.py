@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import cleaning, joins, quality, reports
-from waybill.operators.sequence import sequence_within
+from waybill.operators.sequence import DEFAULT_HOT_KEY_ROWS, sequence_within
 from waybill.session import ensure_checkpoint_dir, stage
 from waybill.sources import sinks
 from waybill.sources.tables import Sources
@@ -43,9 +43,12 @@ def with_delivery_metrics(df: DataFrame) -> DataFrame:
     return df.withColumns(delivery.etl_metrics())
 
 
-def with_customer_sequence(df: DataFrame, ranges: int | None = None) -> DataFrame:
+def with_customer_sequence(
+    df: DataFrame, ranges: int | None = None, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """Number each customer's rows by shipment date (NULL first), then id, and
-    add the previous row's shipment date. Skew-safe: see
+    add the previous row's shipment date. Customers with more than
+    ``hot_key_rows`` rows are split over many tasks: see
     :mod:`waybill.operators.sequence`."""
     return sequence_within(
         df,
@@ -55,6 +58,7 @@ def with_customer_sequence(df: DataFrame, ranges: int | None = None) -> DataFram
         carry="shipment_date",
         carry_col="previous_shipment_date",
         ranges=ranges,
+        hot_key_rows=hot_key_rows,
     )
 
 
@@ -86,6 +90,7 @@ def process_shipments(
     broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
     ranges: int | None = None,
     materialize: bool = True,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Cleaned rows with dimension attributes, delivery metrics and customer history.
 
@@ -98,7 +103,7 @@ def process_shipments(
     enriched = enrich_clean(clean, customers, warehouses, carriers, broadcast_limit)
     if materialize:
         enriched = stage(enriched, "enriched-shipments")
-    return with_customer_sequence(enriched, ranges).select(*schemas.PROCESSED_COLUMNS)
+    return with_customer_sequence(enriched, ranges, hot_key_rows).select(*schemas.PROCESSED_COLUMNS)
 
 
 def processed_rows(sources: Sources, **options) -> DataFrame:
