@@ -68,6 +68,9 @@ CASES = {
     "daily_shipment_volume": checks_sql.DAILY_SHIPMENT_VOLUME_SQL,
     "overdue_backlog": checks_sql.OVERDUE_BACKLOG_SQL,
     "shipment_status_history": events_sql.SHIPMENT_STATUS_HISTORY_SQL,
+    "late_deliveries_by_route": checks_sql.LATE_DELIVERIES_BY_ROUTE_SQL,
+    "carrier_daily_on_time": checks_sql.CARRIER_DAILY_ON_TIME_SQL,
+    "repeated_feed_files": feed_sql.REPEATED_FEED_FILES_SQL,
 }
 
 

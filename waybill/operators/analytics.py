@@ -235,3 +235,53 @@ def branch_reconciliation(enriched: DataFrame, processed: DataFrame) -> DataFram
         F.coalesce("etl_rows", F.lit(0)).cast("long").alias("etl_rows"),
     )
     return out.withColumn("difference", F.col("mart_rows") - F.col("etl_rows"))
+
+
+def late_deliveries_by_route(shipments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer home region and destination region: delivered rows (with an
+    actual date), late rows (actual later than expected) and the late share,
+    to see whether lateness follows the customer or the route.
+
+    Every stored row counts (repeats kept); a customer id matching k customer
+    rows counts k times. The fact is aggregated per (customer, destination)
+    before the customer join.
+    """
+    actual = F.col("actual_delivery_date")
+    per_key = shipments.groupBy("customer_id", "destination_region").agg(
+        F.count(actual).alias("_delivered"),
+        F.count_if(actual > F.col("expected_delivery_date")).alias("_late"),
+    )
+    dim = customers.select("customer_id", F.col("region").alias("customer_region"))
+    grouped = per_key.join(dim, on="customer_id", how="left").groupBy("customer_region", "destination_region").agg(
+        F.sum("_delivered").cast("long").alias("delivered_rows"),
+        F.sum("_late").cast("long").alias("late_rows"),
+    )
+    return grouped.withColumn(
+        "late_share",
+        F.when(F.col("delivered_rows") > 0, F.col("late_rows").cast("double") / F.col("delivered_rows").cast("double")),
+    )
+
+
+def carrier_daily_on_time(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per carrier and shipment day: rows, delivered rows and the on-time share
+    of delivered rows (actual not later than expected), to spot carrier
+    incidents. Unknown and NULL carrier ids form the NULL-carrier group."""
+    actual = F.col("actual_delivery_date")
+    per_key = shipments.groupBy("carrier_id", "shipment_date").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(actual).alias("_delivered"),
+        F.count_if(actual <= F.col("expected_delivery_date")).alias("_on_time"),
+    )
+    dim = broadcast_if_small(
+        carriers.select(F.col("carrier_id").alias("_cid"), F.col("carrier_id").alias("dim_carrier_id"), "carrier_name")
+    )
+    joined = per_key.join(dim, per_key["carrier_id"] == dim["_cid"], "left")
+    grouped = joined.groupBy(F.col("dim_carrier_id").alias("carrier_id"), "carrier_name", "shipment_date").agg(
+        F.sum("_rows").cast("long").alias("shipments"),
+        F.sum("_delivered").cast("long").alias("delivered_rows"),
+        F.sum("_on_time").cast("long").alias("on_time_rows"),
+    )
+    return grouped.withColumn(
+        "on_time_rate",
+        F.when(F.col("delivered_rows") > 0, F.col("on_time_rows").cast("double") / F.col("delivered_rows").cast("double")),
+    )

@@ -187,3 +187,25 @@ SELECT customer_id, count(*) AS shipments, min(shipment_date) AS first_shipment_
        avg(CASE WHEN shipment_date IS NOT NULL AND prev IS NOT NULL THEN shipment_date - prev END) AS avg_gap_days
 FROM seq GROUP BY customer_id
 """
+
+LATE_DELIVERIES_BY_ROUTE_SQL = """
+SELECT c.region AS customer_region, s.destination_region,
+       count(s.actual_delivery_date) AS delivered_rows,
+       count(*) FILTER (WHERE s.actual_delivery_date > s.expected_delivery_date) AS late_rows,
+       CASE WHEN count(s.actual_delivery_date) > 0 THEN
+         CAST(count(*) FILTER (WHERE s.actual_delivery_date > s.expected_delivery_date) AS DOUBLE)
+         / CAST(count(s.actual_delivery_date) AS DOUBLE) END AS late_share
+FROM shipments s LEFT JOIN customers c ON s.customer_id = c.customer_id
+GROUP BY c.region, s.destination_region
+"""
+
+CARRIER_DAILY_ON_TIME_SQL = """
+SELECT k.carrier_id, k.carrier_name, s.shipment_date, count(*) AS shipments,
+       count(s.actual_delivery_date) AS delivered_rows,
+       count(*) FILTER (WHERE s.actual_delivery_date <= s.expected_delivery_date) AS on_time_rows,
+       CASE WHEN count(s.actual_delivery_date) > 0 THEN
+         CAST(count(*) FILTER (WHERE s.actual_delivery_date <= s.expected_delivery_date) AS DOUBLE)
+         / CAST(count(s.actual_delivery_date) AS DOUBLE) END AS on_time_rate
+FROM shipments s LEFT JOIN carriers k ON s.carrier_id = k.carrier_id
+GROUP BY k.carrier_id, k.carrier_name, s.shipment_date
+"""

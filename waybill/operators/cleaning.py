@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from waybill.operators.sequence import global_sequence
+
 DATE_COLUMNS = ("shipment_date", "expected_delivery_date", "actual_delivery_date")
 REQUIRED_KEYS = ("shipment_id", "customer_id", "warehouse_id")
 
@@ -83,3 +85,13 @@ def with_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """
     missing = {name: value for name, value in defaults.items() if name not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+    """Give every row a surrogate key ``start, start+1, ...`` in ``order_by``
+    order (the load order of a dimension), with no gaps.
+
+    The numbering is distributed over sampled ranges of the order, so no
+    single task numbers the whole table.
+    """
+    return global_sequence(df, list(order_by), key, start=start)

@@ -109,6 +109,22 @@ def enforce(gate_row: dict) -> None:
 # Checks of the stored tables against their declared contracts.
 
 
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """The rows where ``column`` is NULL: the failing rows of a not-null test."""
+    return df.where(F.col(column).isNull())
+
+
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """One row per non-NULL value of ``column`` held by more than one row, with
+    its number of rows: the failing rows of a unique test."""
+    return (
+        df.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
+
+
 def not_null_failures(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of each table: NULL rows, total rows, declared NOT NULL.
 
@@ -150,12 +166,7 @@ def unique_failures(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         for column in schemas.CONTRACTS[name].unique:
-            repeated = (
-                df.where(F.col(column).isNotNull())
-                .groupBy(column)
-                .agg(F.count(F.lit(1)).alias("occurrences"))
-                .where(F.col("occurrences") > 1)
-            )
+            repeated = repeated_values(df, column)
             parts.append(
                 repeated.select(
                     F.lit(name).alias("table_name"),

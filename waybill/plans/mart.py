@@ -85,11 +85,14 @@ def performance_by(enriched: DataFrame, *keys: str) -> DataFrame:
     return enriched.groupBy(*keys).agg(*measures.performance_measures())
 
 
+def order_mart(mart_rows: DataFrame) -> DataFrame:
+    """The mart's presentation order: region ascending, NULL last."""
+    return mart_rows.orderBy(F.col("destination_region").asc_nulls_last())
+
+
 def performance_mart(enriched: DataFrame) -> DataFrame:
     """Delivery performance per destination region, region ascending, NULL last."""
-    return performance_by(enriched, "destination_region").orderBy(
-        F.col("destination_region").asc_nulls_last()
-    )
+    return order_mart(performance_by(enriched, "destination_region"))
 
 
 def monthly_regional_trend(enriched: DataFrame) -> DataFrame:

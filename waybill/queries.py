@@ -352,3 +352,20 @@ def shipment_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def update_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return updates.update_lag_quantiles(read_table(spark, source_dir, "shipment_updates"))
+
+
+# --- further delivery analyses ------------------------------------------------
+
+
+def late_deliveries_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.late_deliveries_by_route(
+        _shipments(spark, source_dir), read_table(spark, source_dir, "customers")
+    )
+
+
+def carrier_daily_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.carrier_daily_on_time(_shipments(spark, source_dir), read_table(spark, source_dir, "carriers"))
+
+
+def repeated_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.repeated_feed_files(read_table(spark, source_dir, "shipment_feed"))

@@ -167,3 +167,18 @@ def new_carrier_keys(feed: DataFrame, carriers: DataFrame) -> DataFrame:
         (F.col("_top") + F.col("_pos")).cast("long").alias("carrier_id"),
         "feed_rows",
     )
+
+
+def repeated_feed_files(feed: DataFrame) -> DataFrame:
+    """Landing files with lines stored more than once: per file, stored rows,
+    distinct lines, lines stored more than once, and whether every line of the
+    file is repeated (the whole file was delivered again)."""
+    per_line = feed.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = per_line.groupBy("file_name").agg(
+        F.sum("_copies").cast("long").alias("stored_rows"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.count_if(F.col("_copies") > 1).alias("repeated_lines"),
+    )
+    return per_file.where(F.col("repeated_lines") > 0).withColumn(
+        "whole_file_repeated", F.col("repeated_lines") == F.col("distinct_lines")
+    )

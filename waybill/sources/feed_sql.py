@@ -74,3 +74,11 @@ SELECT nullif(s.shipment_id, '') AS shipment_id, nullif(s.customer_id, '') AS cu
        nullif(s.destination_region, '') AS destination_region
 FROM shipments s LEFT JOIN carriers k ON s.carrier_id = k.carrier_id
 """
+
+REPEATED_FEED_FILES_SQL = """
+WITH per_line AS (SELECT file_name, line_no, count(*) AS copies FROM shipment_feed GROUP BY file_name, line_no)
+SELECT file_name, CAST(sum(copies) AS BIGINT) AS stored_rows, count(*) AS distinct_lines,
+       count(*) FILTER (WHERE copies > 1) AS repeated_lines,
+       count(*) FILTER (WHERE copies > 1) = count(*) AS whole_file_repeated
+FROM per_line GROUP BY file_name HAVING count(*) FILTER (WHERE copies > 1) > 0
+"""
