@@ -29,14 +29,16 @@ def top_customers(shipments: DataFrame, customers: DataFrame, n: int = 20) -> Da
     order = [F.col("shipments").desc(), F.col("customer_id").asc()]
     top = per_customer.orderBy(*order).limit(n)
     total = keyed.agg(F.count(F.lit(1)).alias("_all"))
-    names = customers.groupBy("customer_id").agg(
+    # ``top`` holds at most n rows, so it is the broadcast side of every join:
+    # only the customers rows of those n ids are read past the semi-join.
+    candidates = customers.join(F.broadcast(top.select("customer_id")), on="customer_id", how="left_semi")
+    names = candidates.groupBy("customer_id").agg(
         F.min("customer_name").alias("_lo"),
         F.max("customer_name").alias("_hi"),
     )
     one_name = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-    # ``top`` holds at most n rows, so it is the broadcast side of both joins.
     ranked = F.broadcast(top).crossJoin(total).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    named = ranked.join(names, on="customer_id", how="left")
+    named = ranked.join(F.broadcast(names), on="customer_id", how="left")
     return named.select(
         F.col("rank").cast("int").alias("rank"),
         "customer_id",

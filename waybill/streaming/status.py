@@ -4,13 +4,15 @@ Events arrive as files in a landing folder, in arrival order, late and
 sometimes twice. Both jobs keep their state in Spark's state store, checkpoint
 to the shared folder, and upsert their current result into a table:
 
-* :func:`start_current_status` keeps, per shipment, the latest event (greatest
-  event time, then update id) and the set of distinct update ids;
+* :func:`start_current_status` drops repeated update ids and keeps, per
+  shipment, the latest event (greatest event time, then update id) and the
+  number of distinct events;
 * :func:`start_hourly_counts` drops repeated update ids and counts events per
   one-hour event-time window and status.
 
 Events are counted however late they arrive, so neither job sets a watermark;
-their state grows with the number of shipments and of update ids. For large
+their state grows with the number of update ids seen (for the dedup) and of
+shipments or windows. For large
 state use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
 
@@ -42,18 +44,21 @@ def read_event_stream(spark: SparkSession, landing_path: str, max_files_per_trig
 
 
 def current_status_updates(events: DataFrame) -> DataFrame:
-    """Streaming per-shipment state: latest event and its distinct update ids."""
-    keyed = events.where(F.col("shipment_id").isNotNull())
-    per = keyed.groupBy("shipment_id").agg(
-        latest_event().alias("_latest"), F.collect_set("update_id").alias("_ids")
-    )
+    """Streaming per-shipment state: latest event and number of distinct events.
+
+    Repeated copies are dropped by update id first (state keyed by event), so
+    the per-shipment state is a fixed-size latest event and a count, however
+    many events one shipment receives.
+    """
+    keyed = events.where(F.col("shipment_id").isNotNull()).dropDuplicates(["update_id"])
+    per = keyed.groupBy("shipment_id").agg(latest_event().alias("_latest"), F.count(F.lit(1)).alias("events"))
     return per.select(
         "shipment_id",
         F.col("_latest.status").alias("status"),
         F.col("_latest.actual_delivery_date").alias("actual_delivery_date"),
         F.col("_latest.event_time").alias("event_time"),
         F.col("_latest.update_id").alias("update_id"),
-        F.size("_ids").cast("long").alias("events"),
+        "events",
     )
 
 
