@@ -43,18 +43,22 @@ def ranged_shipment_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per shipment id (NULL ids one group), before any other cleaning."""
     return cleaning.deduplicate(_shipments(spark, source_dir), ["shipment_id"])
 
 
 def required_keys_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows that have a shipment, customer and warehouse key."""
     return cleaning.require_keys(_shipments(spark, source_dir))
 
 
 def valid_measures_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows with a positive weight and a non-negative cost."""
     return cleaning.keep_valid_measures(_shipments(spark, source_dir))
 
 
 def clean_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned shipments: one row per id, then rows with missing keys or invalid measures dropped."""
     return etl.clean_shipments(_shipments(spark, source_dir))
 
 
@@ -62,16 +66,19 @@ def clean_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every shipment row with its customer, warehouse and carrier attributes (left joins, fan-out kept)."""
     s = load_sources(spark, source_dir)
     return joins.star_join(s.shipments, s.customers, s.warehouses, s.carriers)
 
 
 def delivery_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transit days, delay days, on-time flag, cost per kg, year and month of every shipment row."""
     metrics = etl.with_delivery_metrics(_shipments(spark, source_dir))
     return metrics.select("shipment_id", *list(delivery.etl_metrics()))
 
 
 def customer_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's shipments numbered in date order with the previous shipment date."""
     rows = _shipments(spark, source_dir).where(F.col("customer_id").isNotNull())
     rows = rows.select("customer_id", "shipment_id", "shipment_date")
     return etl.with_customer_sequence(rows).select(
@@ -80,6 +87,7 @@ def customer_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def processed_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ETL branch's processed table: cleaned rows, dimension attributes, metrics and customer history."""
     return etl.processed_shipments(load_sources(spark, source_dir))
 
 
@@ -102,6 +110,7 @@ def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily run (ETL, models, tests with retries); one outcome row per step."""
     run = new_run_dir(spark, "daily_run")
     outcomes = daily.run_daily(
         spark, load_sources(spark, source_dir), run + "/shipments", new_database(spark, "daily_run")
@@ -130,6 +139,7 @@ def source_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the shipments as flat CSV with carrier names; return the records read back as text."""
     s = load_sources(spark, source_dir)
     out = new_run_dir(spark, "csv_export") + "/shipments_csv"
     flat_csv.export_flat_csv(s.shipments, s.carriers, out)
@@ -150,11 +160,13 @@ def feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every invalid feed line with the first field that makes it invalid."""
     lines, carriers = _feed(spark, source_dir)
     return feed.feed_quarantine(feed.validate_feed(lines, carriers))
 
 
 def carrier_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next free surrogate ids for carrier names seen in the feed but not yet known."""
     lines, carriers = _feed(spark, source_dir)
     return feed.new_carrier_keys(lines, carriers)
 
@@ -173,29 +185,35 @@ def status_update_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging view of the raw shipments (every row and column)."""
     return sinks.materialize(mart.stg_shipments(_shipments(spark, source_dir)), "stg_shipments", "view")
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging view of the raw customers."""
     customers = read_table(spark, source_dir, "customers")
     return sinks.materialize(mart.stg_customers(customers), "stg_customers", "view")
 
 
 def stg_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging view of carriers: id and name."""
     carriers = read_table(spark, source_dir, "carriers")
     return sinks.materialize(mart.stg_carriers(carriers), "stg_carriers", "view")
 
 
 def stg_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging view of warehouses: id, name and region."""
     warehouses = read_table(spark, source_dir, "warehouses")
     return sinks.materialize(mart.stg_warehouses(warehouses), "stg_warehouses", "view")
 
 
 def shipments_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart branch's enriched table over the raw rows, with names and delay and cancellation flags."""
     return mart.shipments_enriched(load_sources(spark, source_dir))
 
 
 def performance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery performance per destination region over the enriched rows."""
     return mart.performance_mart(mart.shipments_enriched(load_sources(spark, source_dir)))
 
 
@@ -207,23 +225,28 @@ def mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eleven declared data tests over the models, with failures per test."""
     return mart.run_model_tests(mart.lazy_models(load_sources(spark, source_dir)))
 
 
 def monthly_regional_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart measures per destination region and month of shipment."""
     return mart.monthly_regional_trend(mart.shipments_enriched(load_sources(spark, source_dir)))
 
 
 def carrier_region_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart measures per carrier and destination region."""
     return mart.carrier_region_performance(mart.shipments_enriched(load_sources(spark, source_dir)))
 
 
 def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart measures per origin warehouse with its name, region and capacity."""
     s = load_sources(spark, source_dir)
     return mart.warehouse_performance(mart.shipments_enriched(s), s.warehouses)
 
 
 def branch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per destination region behind the mart and behind the ETL reports."""
     s = load_sources(spark, source_dir)
     return analytics.branch_reconciliation(mart.shipments_enriched(s), etl.processed_rows(s))
 
@@ -232,50 +255,61 @@ def branch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw shipment rows against processed rows."""
     s = load_sources(spark, source_dir)
     return quality.reconcile_counts(s.shipments, etl.processed_rows(s))
 
 
 def missing_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed rows whose customer, warehouse or carrier name is missing after the joins."""
     return quality.missing_references(etl.processed_rows(load_sources(spark, source_dir)))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows, processed rows and missing customer, warehouse and carrier counts."""
     s = load_sources(spark, source_dir)
     return quality.quality_report(s.shipments, etl.processed_rows(s))
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The verdict on the quality report: pass, count_mismatch or missing_references."""
     return quality.quality_gate(quality_report(spark, source_dir))
 
 
 def not_null_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column of the four source tables."""
     return quality.not_null_failures(load_sources(spark, source_dir).as_dict())
 
 
 def unique_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every repeated value of a column the source declares unique."""
     return quality.unique_failures(load_sources(spark, source_dir).as_dict())
 
 
 def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breaches of the declared keys, NOT NULL rules and text length limits, per rule."""
     return quality.contract_violations(load_sources(spark, source_dir).as_dict())
 
 
 def orphan_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows and key values whose customer, warehouse or carrier does not exist."""
     s = load_sources(spark, source_dir)
     return quality.orphan_shipments(s.shipments, s.customers, s.warehouses, s.carriers)
 
 
 def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated dimension keys and the extra fact rows they add in the joins."""
     s = load_sources(spark, source_dir)
     return quality.join_fanout(s.shipments, s.customers, s.warehouses, s.carriers)
 
 
 def status_date_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows whose status contradicts their dates or is not a known status."""
     return quality.status_date_conflicts(_shipments(spark, source_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment ids stored more than once and whether their copies disagree."""
     return quality.duplicate_conflicts(_shipments(spark, source_dir))
 
 
@@ -283,63 +317,77 @@ def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the four source tables."""
     return reports.table_counts(load_sources(spark, source_dir).as_dict())
 
 
 def carrier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total cost and mean delay per carrier over the processed rows."""
     return reports.carrier_performance(etl.processed_rows(load_sources(spark, source_dir)))
 
 
 def top_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten carriers with the highest total shipping cost."""
     return reports.top_carriers(carrier_performance(spark, source_dir))
 
 
 def regional_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total cost, mean delay and on-time rate per destination region over the processed rows."""
     return reports.regional_performance(etl.processed_rows(load_sources(spark, source_dir)))
 
 
 def first_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twenty regions of the regional report in region order."""
     return reports.first_regions(regional_performance(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty customers with the most shipment rows, to spot hot keys."""
     s = load_sources(spark, source_dir)
     return analytics.top_customers(s.shipments, s.customers)
 
 
 def carrier_cost_per_kg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost per kilogram by carrier and service level over valid rows."""
     return analytics.carrier_cost_per_kg(_shipments(spark, source_dir), read_table(spark, source_dir, "carriers"))
 
 
 def customer_region_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows from each customer home region to each destination region."""
     return analytics.customer_region_flows(
         _shipments(spark, source_dir), read_table(spark, source_dir, "customers")
     )
 
 
 def service_level_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transit time and on-time share per carrier service level."""
     return analytics.service_level_performance(
         _shipments(spark, source_dir), read_table(spark, source_dir, "carriers")
     )
 
 
 def customer_history_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: rows, first and last shipment date, mean days between shipments."""
     return analytics.customer_history_summary(_shipments(spark, source_dir))
 
 
 def daily_shipment_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and total cost per shipment day and status."""
     return analytics.daily_shipment_volume(_shipments(spark, source_dir))
 
 
 def overdue_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments past their expected date without an actual date, as of 2026-06-30."""
     return analytics.overdue_backlog(_shipments(spark, source_dir), dt.date(2026, 6, 30))
 
 
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of transit days per carrier."""
     return analytics.approx_delivery_quantiles(_shipments(spark, source_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers per destination region."""
     return analytics.approx_distinct_customers(_shipments(spark, source_dir))
 
 
@@ -347,10 +395,12 @@ def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def shipment_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered status timeline of each shipment from its events."""
     return updates.shipment_status_history(read_table(spark, source_dir, "shipment_updates"))
 
 
 def update_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival lag of status events per source: late count and approximate percentiles."""
     return updates.update_lag_quantiles(read_table(spark, source_dir, "shipment_updates"))
 
 
@@ -358,14 +408,17 @@ def update_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_deliveries_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late share of deliveries per customer home region and destination region."""
     return analytics.late_deliveries_by_route(
         _shipments(spark, source_dir), read_table(spark, source_dir, "customers")
     )
 
 
 def carrier_daily_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time share per carrier and shipment day."""
     return analytics.carrier_daily_on_time(_shipments(spark, source_dir), read_table(spark, source_dir, "carriers"))
 
 
 def repeated_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing files whose lines are stored more than once."""
     return feed.repeated_feed_files(read_table(spark, source_dir, "shipment_feed"))
