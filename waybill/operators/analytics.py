@@ -28,7 +28,8 @@ def top_customers(shipments: DataFrame, customers: DataFrame, n: int = 20) -> Da
     per_customer = keyed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("shipments"))
     order = [F.col("shipments").desc(), F.col("customer_id").asc()]
     top = per_customer.orderBy(*order).limit(n)
-    total = keyed.agg(F.count(F.lit(1)).alias("_all"))
+    # One scalar: the number of rows with a customer id.
+    total = keyed.count()
     # ``top`` holds at most n rows, so it is the broadcast side of every join:
     # only the customers rows of those n ids are read past the semi-join.
     candidates = customers.join(F.broadcast(top.select("customer_id")), on="customer_id", how="left_semi")
@@ -37,14 +38,14 @@ def top_customers(shipments: DataFrame, customers: DataFrame, n: int = 20) -> Da
         F.max("customer_name").alias("_hi"),
     )
     one_name = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-    ranked = F.broadcast(top).crossJoin(total).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     named = ranked.join(F.broadcast(names), on="customer_id", how="left")
     return named.select(
         F.col("rank").cast("int").alias("rank"),
         "customer_id",
         one_name.alias("customer_name"),
         "shipments",
-        (F.col("shipments").cast("double") / F.col("_all").cast("double")).alias("share"),
+        (F.col("shipments").cast("double") / F.lit(float(total) if total else None).cast("double")).alias("share"),
     )
 
 

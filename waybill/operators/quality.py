@@ -17,14 +17,23 @@ GATE_COUNT_MISMATCH = "count_mismatch"
 GATE_MISSING_REFERENCES = "missing_references"
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
+_NAMES = ("customer_name", "warehouse_name", "carrier_name")
+
+
+def _tagged(source: DataFrame, processed: DataFrame) -> DataFrame:
+    # Both inputs as one relation: a side tag and the three joined names (NULL
+    # on the source side), so one aggregate counts both without a join.
+    src = source.select(F.lit(False).alias("_processed"), *[F.lit(None).cast("string").alias(c) for c in _NAMES])
+    out = processed.select(F.lit(True).alias("_processed"), *_NAMES)
+    return src.unionByName(out)
 
 
 def reconcile_counts(source: DataFrame, processed: DataFrame) -> DataFrame:
     """One row: raw row count, processed row count and whether they match."""
-    # Two one-row aggregates; the cross join pairs exactly one row with one.
-    out = _count(source, "source_rows").crossJoin(_count(processed, "processed_rows"))
+    side = F.col("_processed")
+    out = _tagged(source, processed).agg(
+        F.count_if(~side).alias("source_rows"), F.count_if(side).alias("processed_rows")
+    )
     return out.withColumn("counts_match", F.col("source_rows") == F.col("processed_rows"))
 
 
@@ -44,15 +53,22 @@ def quality_report(source: DataFrame | None, processed: DataFrame, source_rows:
     processed rows are read once. A job that has already counted the source
     passes ``source_rows`` instead of the source, which is then not read again.
     """
-    processed_stats = processed.agg(
-        F.count(F.lit(1)).alias("processed_rows"),
-        missing_count("customer_name").alias("missing_customers"),
-        missing_count("warehouse_name").alias("missing_warehouses"),
-        missing_count("carrier_name").alias("missing_carriers"),
-    )
     if source_rows is not None:
-        return processed_stats.select(F.lit(int(source_rows)).cast("long").alias("source_rows"), "*")
-    return _count(source, "source_rows").crossJoin(processed_stats)
+        stats = processed.agg(
+            F.count(F.lit(1)).alias("processed_rows"),
+            missing_count("customer_name").alias("missing_customers"),
+            missing_count("warehouse_name").alias("missing_warehouses"),
+            missing_count("carrier_name").alias("missing_carriers"),
+        )
+        return stats.select(F.lit(int(source_rows)).cast("long").alias("source_rows"), "*")
+    side = F.col("_processed")
+    return _tagged(source, processed).agg(
+        F.count_if(~side).alias("source_rows"),
+        F.count_if(side).alias("processed_rows"),
+        F.count_if(side & F.col("customer_name").isNull()).alias("missing_customers"),
+        F.count_if(side & F.col("warehouse_name").isNull()).alias("missing_warehouses"),
+        F.count_if(side & F.col("carrier_name").isNull()).alias("missing_carriers"),
+    )
 
 
 def gate_status() -> Column:
@@ -267,10 +283,14 @@ def fanout(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     dim_counts = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
     repeated = dim_counts.where(F.col("_k") > 1)
     fact_counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    extra = fact_counts.join(repeated, on=key, how="inner").agg(
-        F.coalesce(F.sum(F.col("_rows") * (F.col("_k") - 1)), F.lit(0)).cast("long").alias("extra_rows")
+    added = fact_counts.join(repeated, on=key, how="inner")
+    parts = repeated.select(F.lit(1).cast("long").alias("_keys"), F.lit(0).cast("long").alias("_extra")).unionByName(
+        added.select(F.lit(0).cast("long").alias("_keys"), (F.col("_rows") * (F.col("_k") - 1)).alias("_extra"))
+    )
+    return parts.agg(
+        F.coalesce(F.sum("_keys"), F.lit(0)).cast("long").alias("repeated_keys"),
+        F.coalesce(F.sum("_extra"), F.lit(0)).cast("long").alias("extra_rows"),
     )
-    return repeated.agg(F.count(F.lit(1)).alias("repeated_keys")).crossJoin(extra)
 
 
 def join_fanout(shipments: DataFrame, customers: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:

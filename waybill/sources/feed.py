@@ -160,13 +160,10 @@ def new_carrier_keys(feed: DataFrame, carriers: DataFrame) -> DataFrame:
     )
     known = carriers.select(F.col("carrier_name").alias("carrier")).where(F.col("carrier").isNotNull()).distinct()
     candidates = texts.join(known, on="carrier", how="left_anti").withColumnRenamed("carrier", "carrier_name")
-    top = carriers.agg(F.coalesce(F.max("carrier_id"), F.lit(0)).alias("_top"))
-    numbered = global_sequence(candidates, ["carrier_name"], "_pos", start=1)
-    return numbered.crossJoin(F.broadcast(top)).select(
-        "carrier_name",
-        (F.col("_top") + F.col("_pos")).cast("long").alias("carrier_id"),
-        "feed_rows",
-    )
+    # One scalar: the largest id in use.
+    top = carriers.agg(F.max("carrier_id")).first()[0] or 0
+    numbered = global_sequence(candidates, ["carrier_name"], "carrier_id", start=int(top) + 1)
+    return numbered.select("carrier_name", F.col("carrier_id").cast("long"), "feed_rows")
 
 
 def repeated_feed_files(feed: DataFrame) -> DataFrame:
