@@ -161,3 +161,16 @@ def test_status_conflicts(spark):
     assert got == [("A", "delivered_without_date"), ("B", "arrived_before_shipped"), ("B", "undelivered_with_date"),
                    ("C", "unknown_status")]
     assert F is not None
+
+
+def test_status_table_upsert_is_idempotent(spark):
+    from waybill.sources import sinks
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS waybill_test_upsert")
+    table = "waybill_test_upsert.shipments"
+    sinks.load_managed_table(spark, golden_sources(spark).shipments, table, schemas.SHIPMENTS)
+    once = sorted(updates.upsert_status_table(spark, table, events_df(spark)).collect())
+    twice = sorted(updates.upsert_status_table(spark, table, events_df(spark)).collect())
+    assert once == twice
+    assert {r["shipment_id"]: r["status"] for r in once}["SHP1"] == "Delivered"
+    assert len(once) == 7

@@ -172,13 +172,14 @@ def carrier_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_update_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the latest events into a new version of the shipments store and
-    read it back."""
+    """Store the shipments as a table, upsert the latest status events into it,
+    and return the table."""
     run = new_run_dir(spark, "status_update_merge")
-    shipments = _shipments(spark, source_dir)
+    database = new_database(spark, "status_update_merge")
+    table = f"{database}.shipments"
+    sinks.load_managed_table(spark, _shipments(spark, source_dir), table, schemas.SHIPMENTS)
     events = read_table(spark, source_dir, "shipment_updates")
-    updates.apply_status_updates(shipments, events, run + "/shipments", run + "/unknown_events")
-    return spark.read.schema(schemas.SHIPMENTS).parquet(run + "/shipments")
+    return updates.upsert_status_table(spark, table, events, run + "/unknown_events")
 
 
 # --- mart branch ------------------------------------------------------------
