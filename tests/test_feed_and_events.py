@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from fixtures import golden_sources, shipments_df
 from waybill import schemas
 from waybill.operators import updates
@@ -160,7 +158,6 @@ def test_status_conflicts(spark):
     got = sorted((r["shipment_id"], r["conflict"]) for r in quality.status_date_conflicts(shipments_df(spark, rows)).collect())
     assert got == [("A", "delivered_without_date"), ("B", "arrived_before_shipped"), ("B", "undelivered_with_date"),
                    ("C", "unknown_status")]
-    assert F is not None
 
 
 def test_status_table_upsert_is_idempotent(spark):

@@ -14,7 +14,6 @@ from waybill.sources import flat_csv, sinks
 
 
 def test_partitioned_round_trip_and_empty_region(spark, tmp_path):
-    s = golden_sources(spark)
     rows = [
         ("A", "CUST000001", "WH001", 1, "2026-01-05", "2026-01-08", None, "In Transit", "1.00", "1.00", ""),
         ("B", "CUST000001", "WH001", 1, "2026-01-06", "2026-01-08", None, "In Transit", "1.00", "1.00", None),
@@ -27,7 +26,6 @@ def test_partitioned_round_trip_and_empty_region(spark, tmp_path):
     assert back.columns == schemas.PROCESSED_COLUMNS
     regions = sorted((r["destination_region"] or "<null>", r["shipment_year"]) for r in back.collect())
     assert regions == [(" North ", None), ("<null>", 2026), ("<null>", 2026)]
-    assert s is not None
 
 
 def test_partition_filters_prune_directories(spark, tmp_path):
