@@ -213,3 +213,25 @@ def test_dates_outside_scan_bounds_are_read(spark, tmp_path):
     got = ranged.read_ranged(spark, path, schemas.SHIPMENTS, "shipment_date", dt.date(2026, 1, 1), dt.date(2026, 7, 1), 8)
     assert sorted(r["shipment_id"] for r in got.collect()) == ["a", "b", "c", "d"]
     assert len(ranged.range_predicates("shipment_date", dt.date(2026, 1, 1), dt.date(2026, 7, 1), 8)) == 8
+
+
+def test_rollup_equals_row_level_measures_with_fanout(spark):
+    from fixtures import GOLDEN_CUSTOMERS, GOLDEN_WAREHOUSES
+
+    s = golden_sources(spark)
+    fanned = Sources(
+        s.shipments,
+        spark.createDataFrame(GOLDEN_CUSTOMERS + [GOLDEN_CUSTOMERS[0]], schemas.CUSTOMERS),
+        spark.createDataFrame(GOLDEN_WAREHOUSES + [GOLDEN_WAREHOUSES[2]], schemas.WAREHOUSES),
+        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "DHL Freight", "Economy")], schemas.CARRIERS),
+    )
+    enriched = mart.shipments_enriched(fanned)
+    checks = [
+        (mart.regional_mart(fanned), mart.performance_mart(enriched)),
+        (mart.monthly_regional_rollup(fanned), mart.monthly_regional_trend(enriched)),
+        (mart.carrier_region_rollup(fanned), mart.carrier_region_performance(enriched)),
+        (mart.warehouse_rollup(fanned), mart.warehouse_performance(enriched, fanned.warehouses)),
+    ]
+    for rolled, row_level in checks:
+        assert rolled.columns == row_level.columns
+        assert sorted(rolled.collect()) == sorted(row_level.collect())

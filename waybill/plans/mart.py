@@ -9,8 +9,9 @@ a failure in one stops the later ones.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schemas
@@ -115,7 +116,135 @@ def warehouse_performance(enriched: DataFrame, warehouses: DataFrame) -> DataFra
     The measures are aggregated first; the warehouse attributes are attached
     to the small aggregate afterwards.
     """
-    per_warehouse = performance_by(enriched, "warehouse_id")
+    return attach_warehouse(performance_by(enriched, "warehouse_id"), warehouses)
+
+
+def _key_counts(dim: DataFrame, key: str, name: str) -> DataFrame:
+    return dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def performance_rollup(
+    sources: Sources,
+    keys: dict[str, Column],
+    with_carrier_name: bool = False,
+    broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """The eight mart measures over the enriched rows, grouped by ``keys``
+    (expressions over shipment columns, plus ``carrier_name`` when
+    ``with_carrier_name``), without building the enriched rows.
+
+    Every measure is a sum of per-row amounts, and a shipment row stands for as
+    many enriched rows as its keys match dimension rows (at least one, since
+    the joins are left joins). So the fact is aggregated per customer and
+    grouping key with each row weighted by its warehouse and carrier matches
+    (small dimensions, joined by size-checked broadcast), then joined to the
+    per-customer match counts and summed again. The shuffle to the customers
+    side moves one row per customer and key instead of every shipment, and a
+    hot customer is combined map-side like any other.
+    """
+    rows = stg_shipments(sources.shipments).withColumns(delivery.mart_flags()).withColumns(keys)
+    rows = rows.join(
+        joins.broadcast_if_small(_key_counts(sources.warehouses, "warehouse_id", "_kw"), broadcast_limit),
+        on="warehouse_id",
+        how="left",
+    )
+    names = list(keys)
+    if with_carrier_name:
+        carrier_rows = joins.broadcast_if_small(sources.carriers.select("carrier_id", "carrier_name"), broadcast_limit)
+        rows = rows.join(carrier_rows, on="carrier_id", how="left").withColumn("_kk", F.lit(1).cast("long"))
+        names.append("carrier_name")
+    else:
+        rows = rows.join(
+            joins.broadcast_if_small(_key_counts(sources.carriers, "carrier_id", "_kk"), broadcast_limit),
+            on="carrier_id",
+            how="left",
+        )
+    w = F.coalesce(F.col("_kw"), F.lit(1)) * F.coalesce(F.col("_kk"), F.lit(1))
+    cost, delay = F.col("shipping_cost"), F.col("delivery_delay_days")
+
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, w))
+
+    partial = rows.groupBy("customer_id", *names).agg(
+        F.sum(w).alias("_n"),
+        weighted(F.col("status") == F.lit("Delivered")).alias("_dlv"),
+        weighted(F.col("is_delayed") == 1).alias("_dly"),
+        weighted(F.col("is_cancelled") == 1).alias("_cnc"),
+        F.sum(cost * w).alias("_cost"),
+        weighted(cost.isNotNull()).alias("_cost_n"),
+        F.sum(delay.cast("long") * w).alias("_delay"),
+        weighted(delay.isNotNull()).alias("_delay_n"),
+    )
+    customer_counts = joins.broadcast_if_small(
+        _key_counts(sources.customers, "customer_id", "_kc"), broadcast_limit
+    )
+    f = F.coalesce(F.col("_kc"), F.lit(1))
+    joined = partial.join(customer_counts, on="customer_id", how="left")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.col(name) * f), F.lit(0)).cast("long")
+
+    sums = joined.groupBy(*names).agg(
+        total("_n").alias("total_shipments"),
+        total("_dlv").alias("delivered_shipments"),
+        total("_dly").alias("delayed_shipments"),
+        total("_cnc").alias("cancelled_shipments"),
+        F.sum(F.col("_cost") * f).alias("_cost"),
+        total("_cost_n").alias("_cost_n"),
+        F.sum(F.col("_delay") * f).alias("_delay"),
+        total("_delay_n").alias("_delay_n"),
+    )
+    cents = measures.rounded_ratio(measures.cents(F.col("_cost")), F.col("_cost_n"), 0, precision=38)
+    return sums.select(
+        *names,
+        "total_shipments",
+        "delivered_shipments",
+        "delayed_shipments",
+        "cancelled_shipments",
+        (cents * F.lit(Decimal("0.01"))).cast("decimal(22,2)").alias("avg_shipping_cost"),
+        F.col("_cost").cast("decimal(22,2)").alias("total_shipping_cost"),
+        measures.rounded_ratio(F.col("_delay"), F.col("_delay_n"), 2).alias("avg_delivery_delay_days"),
+        measures.rounded_ratio(
+            F.lit(100) * F.col("delayed_shipments"), F.col("delivered_shipments"), 2
+        ).alias("delay_rate_pct"),
+    )
+
+
+def regional_mart(sources: Sources) -> DataFrame:
+    """The regional mart from the source tables by :func:`performance_rollup`."""
+    return order_mart(performance_rollup(sources, {"destination_region": F.col("destination_region")}))
+
+
+def monthly_regional_rollup(sources: Sources) -> DataFrame:
+    """The mart measures per destination region and month of shipment."""
+    return performance_rollup(
+        sources,
+        {
+            "destination_region": F.col("destination_region"),
+            "shipment_year": F.year("shipment_date"),
+            "shipment_month": F.month("shipment_date"),
+        },
+    )
+
+
+def carrier_region_rollup(sources: Sources) -> DataFrame:
+    """The mart measures per carrier id, carrier name and destination region."""
+    out = performance_rollup(
+        sources,
+        {"carrier_id": F.col("carrier_id"), "destination_region": F.col("destination_region")},
+        with_carrier_name=True,
+    )
+    return out.select("carrier_id", "carrier_name", "destination_region", *measures.PERFORMANCE_MEASURE_COLUMNS)
+
+
+def warehouse_rollup(sources: Sources) -> DataFrame:
+    """The mart measures per origin warehouse with its attributes."""
+    per = performance_rollup(sources, {"warehouse_id": F.col("warehouse_id")})
+    return attach_warehouse(per, sources.warehouses)
+
+
+def attach_warehouse(per_warehouse: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Name, region and capacity of each warehouse id, and shipments per capacity."""
     attrs = joins.broadcast_if_small(
         warehouses.select(
             "warehouse_id",

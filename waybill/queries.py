@@ -215,7 +215,7 @@ def shipments_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def performance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery performance per destination region over the enriched rows."""
-    return mart.performance_mart(mart.shipments_enriched(load_sources(spark, source_dir)))
+    return mart.regional_mart(load_sources(spark, source_dir))
 
 
 def mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,18 +232,17 @@ def model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_regional_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart measures per destination region and month of shipment."""
-    return mart.monthly_regional_trend(mart.shipments_enriched(load_sources(spark, source_dir)))
+    return mart.monthly_regional_rollup(load_sources(spark, source_dir))
 
 
 def carrier_region_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart measures per carrier and destination region."""
-    return mart.carrier_region_performance(mart.shipments_enriched(load_sources(spark, source_dir)))
+    return mart.carrier_region_rollup(load_sources(spark, source_dir))
 
 
 def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart measures per origin warehouse with its name, region and capacity."""
-    s = load_sources(spark, source_dir)
-    return mart.warehouse_performance(mart.shipments_enriched(s), s.warehouses)
+    return mart.warehouse_rollup(load_sources(spark, source_dir))
 
 
 def branch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
