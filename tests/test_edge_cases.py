@@ -235,3 +235,31 @@ def test_rollup_equals_row_level_measures_with_fanout(spark):
     for rolled, row_level in checks:
         assert rolled.columns == row_level.columns
         assert sorted(rolled.collect()) == sorted(row_level.collect())
+
+
+def test_report_rollups_equal_row_level_reports(spark):
+    from fixtures import GOLDEN_CUSTOMERS, GOLDEN_WAREHOUSES
+    from waybill.plans import etl_rollups
+
+    s = golden_sources(spark)
+    nameless = [("CUST000002", None, None, None, None, None)]
+    fanned = Sources(
+        s.shipments,
+        spark.createDataFrame(GOLDEN_CUSTOMERS + [GOLDEN_CUSTOMERS[0]] + nameless, schemas.CUSTOMERS),
+        spark.createDataFrame(GOLDEN_WAREHOUSES + [GOLDEN_WAREHOUSES[2]], schemas.WAREHOUSES),
+        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "DHL Freight", "Economy"), (5, None, "Standard")], schemas.CARRIERS),
+    )
+    processed = etl.processed_rows(fanned)
+    pairs = [
+        (etl_rollups.carrier_performance(fanned), reports.carrier_performance(processed)),
+        (etl_rollups.regional_performance(fanned), reports.regional_performance(processed)),
+        (etl_rollups.quality_report(fanned), quality.quality_report(fanned.shipments, processed)),
+    ]
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    for rolled, row_level in pairs:
+        assert rolled.columns == row_level.columns
+        assert sorted(rolled.collect(), key=key) == sorted(row_level.collect(), key=key)
+    east = {r["destination_region"]: r for r in etl_rollups.regional_performance(fanned).collect()}["East"]
+    assert east["avg_delay_days"] is None and east["on_time_rate"] is None

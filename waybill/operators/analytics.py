@@ -227,9 +227,14 @@ def branch_reconciliation(enriched: DataFrame, processed: DataFrame) -> DataFram
     per-region aggregates).
     """
     mart = enriched.groupBy("destination_region").agg(F.count(F.lit(1)).alias("mart_rows"))
-    etl = processed.groupBy(F.col("destination_region").alias("_region")).agg(
-        F.count(F.lit(1)).alias("etl_rows")
-    )
+    etl = processed.groupBy("destination_region").agg(F.count(F.lit(1)).alias("etl_rows"))
+    return reconcile_region_counts(mart, etl)
+
+
+def reconcile_region_counts(mart: DataFrame, etl: DataFrame) -> DataFrame:
+    """Full outer join of per-region ``mart_rows`` and ``etl_rows``; NULL is a
+    region of its own; a region missing on one side counts 0 there."""
+    etl = etl.withColumnRenamed("destination_region", "_region")
     joined = mart.join(etl, mart["destination_region"].eqNullSafe(etl["_region"]), "full_outer")
     region = F.when(F.col("mart_rows").isNotNull(), F.col("destination_region")).otherwise(F.col("_region"))
     out = joined.select(

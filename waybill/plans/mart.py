@@ -260,7 +260,7 @@ def attach_warehouse(per_warehouse: DataFrame, warehouses: DataFrame) -> DataFra
         "warehouse_region",
         "capacity",
         *measures.PERFORMANCE_MEASURE_COLUMNS,
-        (F.col("total_shipments").cast("double") / F.col("capacity").cast("double")).alias(
+        F.try_divide(F.col("total_shipments").cast("double"), F.col("capacity").cast("double")).alias(
             "shipments_per_capacity"
         ),
     )

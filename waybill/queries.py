@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import analytics, cleaning, joins, quality, reports, updates
-from waybill.plans import daily, etl, mart
+from waybill.plans import daily, etl, etl_rollups, mart
 from waybill.session import ensure_checkpoint_dir, new_database, new_run_dir
 from waybill.sources import feed, flat_csv, ranged, sinks
 from waybill.sources.tables import load_sources, read_table
@@ -248,7 +248,10 @@ def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def branch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per destination region behind the mart and behind the ETL reports."""
     s = load_sources(spark, source_dir)
-    return analytics.branch_reconciliation(mart.shipments_enriched(s), etl.processed_rows(s))
+    mart_rows = mart.performance_rollup(s, {"destination_region": F.col("destination_region")}).select(
+        "destination_region", F.col("total_shipments").alias("mart_rows")
+    )
+    return analytics.reconcile_region_counts(mart_rows, etl_rollups.processed_rows_by_region(s))
 
 
 # --- quality ------------------------------------------------------------------
@@ -256,19 +259,21 @@ def branch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw shipment rows against processed rows."""
-    s = load_sources(spark, source_dir)
-    return quality.reconcile_counts(s.shipments, etl.processed_rows(s))
+    report = etl_rollups.quality_report(load_sources(spark, source_dir))
+    return report.select(
+        "source_rows", "processed_rows", (F.col("source_rows") == F.col("processed_rows")).alias("counts_match")
+    )
 
 
 def missing_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed rows whose customer, warehouse or carrier name is missing after the joins."""
-    return quality.missing_references(etl.processed_rows(load_sources(spark, source_dir)))
+    report = etl_rollups.quality_report(load_sources(spark, source_dir))
+    return report.select("missing_customers", "missing_warehouses", "missing_carriers")
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source rows, processed rows and missing customer, warehouse and carrier counts."""
-    s = load_sources(spark, source_dir)
-    return quality.quality_report(s.shipments, etl.processed_rows(s))
+    return etl_rollups.quality_report(load_sources(spark, source_dir))
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,7 +328,7 @@ def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def carrier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total cost and mean delay per carrier over the processed rows."""
-    return reports.carrier_performance(etl.processed_rows(load_sources(spark, source_dir)))
+    return etl_rollups.carrier_performance(load_sources(spark, source_dir))
 
 
 def top_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,7 +338,7 @@ def top_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def regional_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total cost, mean delay and on-time rate per destination region over the processed rows."""
-    return reports.regional_performance(etl.processed_rows(load_sources(spark, source_dir)))
+    return etl_rollups.regional_performance(load_sources(spark, source_dir))
 
 
 def first_regions(spark: SparkSession, source_dir: str) -> DataFrame:
