@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from waybill.operators.sequence import global_sequence, range_of, sample_bounds, sequence_within
+from waybill.operators.sequence import RANGE_COLUMN, assign_ranges, global_sequence, largest_key_rows, sequence_within
 
 
 def hot_key_rows(n: int = 4000) -> list[tuple]:
@@ -47,9 +47,14 @@ def test_threshold_chooses_plan_not_result(spark):
 
 def test_hot_key_spans_several_ranges(spark):
     df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
-    bounds = sample_bounds(df, ["k", "d", "i"], 12)
-    ranged = df.where(F.col("k") == "HOT").select(range_of(df, ["k", "d", "i"], bounds).alias("r"))
-    assert ranged.distinct().count() > 2
+    ranged = assign_ranges(df, ["k", "d", "i"], 12)
+    assert ranged.where(F.col("k") == "HOT").select(RANGE_COLUMN).distinct().count() > 2
+    assert ranged.count() == df.count()
+
+
+def test_largest_key_rows(spark):
+    df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
+    assert largest_key_rows(df, "k") == df.where(F.col("k") == "HOT").count()
 
 
 def test_global_sequence_is_dense(spark):

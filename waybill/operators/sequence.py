@@ -2,42 +2,44 @@
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task,
 so a customer holding a tenth of the fact table becomes a tenth of the job in
-one task. These operators split the sort order ``(key, order...)`` into
-contiguous ranges instead, so a hot key spans many ranges:
-
-1. a bounded sample of the sort keys (at most ``64 x ranges`` rows) gives the
-   range bounds, as Spark's range partitioner does;
-2. every row gets its range from those bounds by a binary search written as a
-   nested ``CASE`` of struct comparisons (NULL sorts first, as in the order);
+one task. When a key is that large, :func:`sequence_within` splits the sort
+order ``(key, order...)`` into contiguous ranges instead, so the hot key spans
+many ranges:
+
+1. a range exchange (``repartitionByRange`` with an explicit count, which
+   adaptive execution never coalesces or splits) sends each row to its range;
+   Spark samples the bounds (at most a million keys) and finds each row's
+   range by binary search, for any number of ranges;
+2. the rows are written once with their range index (the partition id), so
+   every later pass and every recomputation after an executor loss sees the
+   same ranges;
 3. a window partitioned by ``(range, key)`` numbers rows locally and gives the
    previous row's value inside the range;
 4. a per-(range, key) summary (count, last value) turns into offsets by a
    window over ranges, which holds one row per range of a key;
 5. one equi-join on ``(range, key)`` adds the offsets.
 
-Because the range of a row is a pure function of its values, every branch of
-the plan, and every recomputation after an executor loss, agrees on it.
-
-The split costs two narrow passes (count and sample) and a join, so
-:func:`sequence_within` first measures its largest key with one partially
-aggregated count and uses the plain window when every key fits comfortably in
-one task (``hot_key_rows``), in the spirit of adaptive execution's skew
-threshold.
+The split costs a shuffle and a write more than the plain window, so it runs
+only when the largest key has more than ``hot_key_rows`` rows (measured with
+one partially aggregated count, or given by the caller as a bound), in the
+spirit of adaptive execution's skew threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SAMPLE_PER_RANGE = 64
+from waybill.session import stage
 
 # Largest number of rows of one key that a single window task handles.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
+RANGE_COLUMN = "_seq_range"
+
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
@@ -45,50 +47,19 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _null_first(row: tuple) -> tuple:
-    return tuple((value is not None, value) for value in row)
-
-
-def sample_bounds(df: DataFrame, cols: Sequence[str], ranges: int, seed: int = 17) -> list[tuple]:
-    """Up to ``ranges - 1`` ascending bounds of the ``cols`` order (NULL first)
-    from a bounded random sample of the rows."""
-    if ranges <= 1:
-        return []
-    keys = df.select(*cols)
-    total = keys.count()
-    if total == 0:
-        return []
-    target = SAMPLE_PER_RANGE * ranges
-    fraction = min(1.0, 1.5 * target / total)
-    sample = keys.sample(withReplacement=False, fraction=fraction, seed=seed).limit(3 * target).collect()
-    ordered = sorted((tuple(r) for r in sample), key=_null_first)
-    bounds: list[tuple] = []
-    for i in range(1, ranges):
-        if not ordered:
-            break
-        candidate = ordered[(i * len(ordered)) // ranges]
-        if not bounds or _null_first(candidate) > _null_first(bounds[-1]):
-            bounds.append(candidate)
-    return bounds
-
-
-def range_of(df: DataFrame, cols: Sequence[str], bounds: list[tuple]) -> Column:
-    """The index of the range of each row: how many bounds are at or below its key."""
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-
-    def literal(bound: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(types[c]).alias(f"k{i}") for i, (c, v) in enumerate(zip(cols, bound))])
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < literal(bounds[mid - 1]), search(lo, mid - 1)).otherwise(search(mid, hi))
-
-    return search(0, len(bounds))
+def largest_key_rows(df: DataFrame, key: str) -> int:
+    """Rows of the most frequent non-NULL value of ``key`` (0 when empty)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return int(counts.agg(F.max("_rows")).first()[0] or 0)
+
+
+def assign_ranges(df: DataFrame, sort_cols: Sequence[str], ranges: int) -> DataFrame:
+    """``df`` with ``_seq_range``: the index of its contiguous range of the
+    ``sort_cols`` order (ascending, NULL first), written once so that it is
+    fixed."""
+    order = [F.col(c).asc_nulls_first() for c in sort_cols]
+    ranged = df.repartitionByRange(ranges, *order).withColumn(RANGE_COLUMN, F.spark_partition_id())
+    return stage(ranged, "sequence-ranges")
 
 
 def sequence_within(
@@ -100,6 +71,7 @@ def sequence_within(
     carry_col: str | None = None,
     ranges: int | None = None,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row within its ``key``, ordered by
     ``order_by`` ascending with NULL first, and optionally the value of
@@ -108,22 +80,23 @@ def sequence_within(
     Equals ``row_number()`` and ``lag(carry)`` over
     ``Window.partitionBy(key).orderBy(order_by)``; rows equal in key and order
     take consecutive positions in either order. ``key`` must be non-NULL.
-    Keys with more than ``hot_key_rows`` rows are split over ranges; with
+    Keys are split over ranges when the largest has more than ``hot_key_rows``
+    rows (``largest`` may give an upper bound of that count); with
     ``hot_key_rows=None`` the split is always used.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by]
+    prev_col = carry_col or (f"previous_{carry}" if carry else None)
     if hot_key_rows is not None:
-        largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_seq_rows")).agg(F.max("_seq_rows")).first()[0]
-        if (largest or 0) <= hot_key_rows:
+        if largest is None:
+            largest = largest_key_rows(df, key)
+        if largest <= hot_key_rows:
             w = Window.partitionBy(key).orderBy(*order)
             out = df.withColumn(number_col, F.row_number().over(w))
             if carry is not None:
-                out = out.withColumn(carry_col or f"previous_{carry}", F.lag(carry).over(w))
+                out = out.withColumn(prev_col, F.lag(carry).over(w))
             return out
-    n = _range_count(df, ranges)
-    sort_cols = [key, *order_by]
-    ranged = df.withColumn("_seq_range", range_of(df, sort_cols, sample_bounds(df, sort_cols, n)))
-    w = Window.partitionBy("_seq_range", key).orderBy(*order)
+    ranged = assign_ranges(df, [key, *order_by], _range_count(df, ranges))
+    w = Window.partitionBy(RANGE_COLUMN, key).orderBy(*order)
     local = ranged.withColumn("_seq_pos", F.row_number().over(w))
     if carry is not None:
         local = local.withColumn("_seq_prev", F.lag(carry).over(w))
@@ -133,24 +106,23 @@ def sequence_within(
         # The last row of the range in the sort order; struct comparison is
         # field by field with NULL first, as the sort is.
         aggs.append(F.max(F.struct(*[F.col(c) for c in order_by], F.col(carry).alias("_seq_v"))).alias("_seq_last"))
-    summary = ranged.groupBy("_seq_range", key).agg(*aggs)
-    ws = Window.partitionBy(key).orderBy("_seq_range")
+    summary = ranged.groupBy(RANGE_COLUMN, key).agg(*aggs)
+    ws = Window.partitionBy(key).orderBy(RANGE_COLUMN)
     summary = summary.withColumn(
         "_seq_offset",
         F.coalesce(F.sum("_seq_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
-    keep = ["_seq_range", key, "_seq_offset"]
+    keep = [RANGE_COLUMN, key, "_seq_offset"]
     if carry is not None:
         summary = summary.withColumn("_seq_carry_in", F.lag(F.col("_seq_last._seq_v")).over(ws))
         keep.append("_seq_carry_in")
-    joined = local.join(summary.select(*keep), on=["_seq_range", key], how="inner")
+    joined = local.join(summary.select(*keep), on=[RANGE_COLUMN, key], how="inner")
     out = joined.withColumn(number_col, (F.col("_seq_offset") + F.col("_seq_pos")).cast("int"))
     if carry is not None:
         out = out.withColumn(
-            carry_col or f"previous_{carry}",
-            F.when(F.col("_seq_pos") == 1, F.col("_seq_carry_in")).otherwise(F.col("_seq_prev")),
+            prev_col, F.when(F.col("_seq_pos") == 1, F.col("_seq_carry_in")).otherwise(F.col("_seq_prev"))
         )
-    drop = ["_seq_range", "_seq_pos", "_seq_offset"] + (["_seq_prev", "_seq_carry_in"] if carry is not None else [])
+    drop = [RANGE_COLUMN, "_seq_pos", "_seq_offset"] + (["_seq_prev", "_seq_carry_in"] if carry is not None else [])
     return out.drop(*drop)
 
 
@@ -164,23 +136,22 @@ def global_sequence(
     """Number all rows ``start, start+1, ...`` in ``order_by`` order (NULL first).
 
     The distributed form of ``row_number()`` over an unpartitioned window: rows
-    are split into sampled ranges and numbered per range; only one count per
-    range travels to the offsets, so no task sees more than its range.
+    are split into ranges and numbered per range; only one count per range
+    travels to the offsets, so no task sees more than its range.
     """
-    n = _range_count(df, ranges)
-    ranged = df.withColumn("_seq_range", range_of(df, list(order_by), sample_bounds(df, list(order_by), n)))
+    ranged = assign_ranges(df, list(order_by), _range_count(df, ranges))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    local = ranged.withColumn("_seq_pos", F.row_number().over(Window.partitionBy("_seq_range").orderBy(*order)))
-    counts = ranged.groupBy("_seq_range").agg(F.count(F.lit(1)).alias("_seq_n"))
+    local = ranged.withColumn("_seq_pos", F.row_number().over(Window.partitionBy(RANGE_COLUMN).orderBy(*order)))
+    counts = ranged.groupBy(RANGE_COLUMN).agg(F.count(F.lit(1)).alias("_seq_n"))
     offsets = counts.withColumn(
         "_seq_offset",
         F.coalesce(
-            F.sum("_seq_n").over(Window.orderBy("_seq_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_seq_n").over(Window.orderBy(RANGE_COLUMN).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
-    ).select("_seq_range", "_seq_offset")
+    ).select(RANGE_COLUMN, "_seq_offset")
     # One row per range: bounded by the range count, so safe to broadcast.
-    joined = local.join(F.broadcast(offsets), on="_seq_range", how="inner")
+    joined = local.join(F.broadcast(offsets), on=RANGE_COLUMN, how="inner")
     return joined.withColumn(
         number_col, (F.col("_seq_offset") + F.col("_seq_pos") + F.lit(start - 1)).cast("long")
-    ).drop("_seq_range", "_seq_pos", "_seq_offset")
+    ).drop(RANGE_COLUMN, "_seq_pos", "_seq_offset")

@@ -3,9 +3,10 @@
 :func:`clean_shipments` and :func:`process_shipments` are lazy DataFrame
 functions. :func:`run_etl` is the job: it materialises the processed rows once
 (written to the shared folder, so executor loss cannot change them), computes the quality report from those rows, gates, and only then
-publishes the same rows. The fact table is scanned twice in all: once for its
-raw count (which the quality report reuses) and once to build the processed
-rows; everything after reads the checkpoint.
+publishes the same rows. The fact table is scanned twice in all: once over its
+customer column for its row count and largest customer (which the quality
+report and the customer sequence reuse) and once to build the processed rows;
+everything after reads the stored rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import cleaning, joins, quality, reports
-from waybill.operators.sequence import DEFAULT_HOT_KEY_ROWS, sequence_within
+from waybill.operators.sequence import DEFAULT_HOT_KEY_ROWS, largest_key_rows, sequence_within
 from waybill.session import ensure_checkpoint_dir, stage
 from waybill.sources import sinks
 from waybill.sources.tables import Sources
@@ -44,12 +45,16 @@ def with_delivery_metrics(df: DataFrame) -> DataFrame:
 
 
 def with_customer_sequence(
-    df: DataFrame, ranges: int | None = None, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS
+    df: DataFrame,
+    ranges: int | None = None,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Number each customer's rows by shipment date (NULL first), then id, and
     add the previous row's shipment date. Customers with more than
     ``hot_key_rows`` rows are split over many tasks: see
-    :mod:`waybill.operators.sequence`."""
+    :mod:`waybill.operators.sequence`. ``largest`` is an upper bound of the
+    rows of one customer, when the caller knows one."""
     return sequence_within(
         df,
         key="customer_id",
@@ -59,6 +64,27 @@ def with_customer_sequence(
         carry_col="previous_shipment_date",
         ranges=ranges,
         hot_key_rows=hot_key_rows,
+        largest=largest,
+    )
+
+
+def _max_matches(dim: DataFrame, key: str) -> int:
+    counts = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+    return int(counts.agg(F.max("_k")).first()[0] or 1)
+
+
+def customer_rows_bound(sources: Sources, largest_raw: int | None = None) -> int:
+    """An upper bound of the processed rows of one customer: its stored rows
+    (cleaning only removes rows) times the largest match count of each
+    dimension (the joins can only multiply). Cheap: one narrow count over the
+    fact's customer column and three small dimension counts."""
+    if largest_raw is None:
+        largest_raw = largest_key_rows(sources.shipments, "customer_id")
+    return (
+        largest_raw
+        * _max_matches(sources.customers, "customer_id")
+        * _max_matches(sources.warehouses, "warehouse_id")
+        * _max_matches(sources.carriers, "carrier_id")
     )
 
 
@@ -89,21 +115,17 @@ def process_shipments(
     carriers: DataFrame,
     broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
     ranges: int | None = None,
-    materialize: bool = True,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Cleaned rows with dimension attributes, delivery metrics and customer history.
 
     Returns the 26 processed columns. The windows cover every cleaned row of
-    every status and date. With ``materialize`` the joined rows are
-    checkpointed before the customer sequence, whose passes (sample, local
-    numbering, offsets) then read stored rows (only the columns each needs)
-    instead of redoing the dedup and joins.
+    every status and date. ``largest`` bounds the rows of one customer (see
+    :func:`customer_rows_bound`); without it the sequence measures it.
     """
     enriched = enrich_clean(clean, customers, warehouses, carriers, broadcast_limit)
-    if materialize:
-        enriched = stage(enriched, "enriched-shipments")
-    return with_customer_sequence(enriched, ranges, hot_key_rows).select(*schemas.PROCESSED_COLUMNS)
+    return with_customer_sequence(enriched, ranges, hot_key_rows, largest).select(*schemas.PROCESSED_COLUMNS)
 
 
 def processed_rows(sources: Sources, **options) -> DataFrame:
@@ -114,8 +136,9 @@ def processed_rows(sources: Sources, **options) -> DataFrame:
     )
 
 
-def processed_shipments(sources: Sources, **options) -> DataFrame:
+def processed_shipments(sources: Sources, largest_raw: int | None = None, **options) -> DataFrame:
     """The ETL branch's processed table built from the four source tables."""
+    options.setdefault("largest", customer_rows_bound(sources, largest_raw))
     return process_shipments(
         clean_shipments(sources.shipments),
         sources.customers,
@@ -155,9 +178,18 @@ def run_etl(
     output untouched.
     """
     ensure_checkpoint_dir(spark)
-    counts = [row.asDict() for row in reports.table_counts(sources.as_dict()).collect()]
-    processed = stage(processed_shipments(sources, materialize=True, **options), "processed-shipments")
-    source_rows = next(c["row_count"] for c in counts if c["table_name"] == "shipments")
+    # One pass over the fact's customer column gives its row count and its
+    # largest customer; the dimensions are counted together.
+    per_customer = sources.shipments.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    profile = per_customer.agg(
+        F.sum("_rows").alias("rows"), F.max(F.when(F.col("customer_id").isNotNull(), F.col("_rows"))).alias("largest")
+    ).first()
+    source_rows, largest_raw = int(profile["rows"] or 0), int(profile["largest"] or 0)
+    dims = {name: df for name, df in sources.as_dict().items() if name != "shipments"}
+    counts = [{"table_name": "shipments", "row_count": source_rows}] + [
+        row.asDict() for row in reports.table_counts(dims).collect()
+    ]
+    processed = stage(processed_shipments(sources, largest_raw=largest_raw, **options), "processed-shipments")
     report = quality.quality_report(None, processed, source_rows=source_rows)
     if show:
         reports.preview(report, 1)
