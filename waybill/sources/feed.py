@@ -118,7 +118,14 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     Returns the number of rows appended.
     """
     stored = _existing(spark, path, keys)
-    fresh = rows if stored is None else rows.join(stored.distinct(), on=keys, how="left_anti")
+    if stored is None:
+        fresh = rows
+    else:
+        if "file_name" in keys:
+            # Only the stored lines of the files in this batch can repeat it.
+            files = broadcast_if_small(rows.select("file_name").distinct())
+            stored = stored.join(files, on="file_name", how="left_semi")
+        fresh = rows.join(stored.distinct(), on=keys, how="left_anti")
     fresh = stage(fresh, "feed-append")
     count = fresh.count()
     if count:
