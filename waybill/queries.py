@@ -105,7 +105,7 @@ def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole ETL job; returns its gate row. On a failing gate nothing is
     written and the row names the failed check."""
     out = new_run_dir(spark, "etl_run") + "/shipments"
-    result = etl.run_etl(spark, load_sources(spark, source_dir), out, raise_on_failure=False, show=False)
+    result = etl.run_etl(spark, load_sources(spark, source_dir), out, raise_on_failure=False, show=True)
     return etl.gate_row_frame(spark, result.gate)
 
 
