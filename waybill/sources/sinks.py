@@ -22,6 +22,7 @@ def write_partitioned(
     path: str,
     by: Sequence[str] = tuple(schemas.PARTITION_COLUMNS),
     max_records_per_file: int | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Publish ``df`` as Parquet under ``path``, one directory level per column
     of ``by``, replacing the whole folder.
@@ -32,10 +33,13 @@ def write_partitioned(
     splits large directories over several tasks and files, so a handful of
     partition values does not mean a handful of writing tasks. NULL and empty
     text both land in Spark's default partition and read back as NULL.
+    Rows read from a folder already partitioned by ``by`` need no new
+    clustering (``rebalance=False``): each input file holds one directory's
+    rows, so the copy runs without a shuffle.
     """
+    clustered = df.hint("rebalance", *by) if rebalance else df
     writer = (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
     )
