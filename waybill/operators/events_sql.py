@@ -31,8 +31,9 @@ FROM shipments s LEFT JOIN latest l ON s.shipment_id = l.shipment_id
 """
 
 HOURLY_STATUS_EVENTS_SQL = f"""
-SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+SELECT time_bucket(INTERVAL 1 HOUR, event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (time_bucket(INTERVAL 1 HOUR, event_time AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC'
+         AS window_end,
        status, count(*) AS events
 FROM ({_DISTINCT_EVENTS})
 GROUP BY 1, 2, 3
