@@ -79,18 +79,8 @@ def test_matches_reference_sql(spark, sf_dir, name):
     assert_same(getattr(queries, name)(spark, sf_dir), sf_dir, CASES[name])
 
 
-ODD_CASES = [
-    "dedup_shipments",
-    "clean_shipments",
-    "processed_shipments",
-    "performance_mart",
-    "quality_gate",
-    "contract_violations",
-    "join_fanout",
-    "feed_validation",
-    "status_update_merge",
-    "customer_history_summary",
-]
+# Every case also runs on the small copy with NULLs, repeats and odd keys.
+ODD_CASES = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
