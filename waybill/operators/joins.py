@@ -2,10 +2,11 @@
 
 Dimensions are never deduplicated: a key matching k rows yields k output rows,
 and the quality operators detect that fan-out. A dimension is broadcast only
-when the optimizer's size estimate of its projected rows is under a limit;
-otherwise the join is left to Spark (sort-merge, with adaptive execution
-splitting skewed keys and turning the join into a broadcast when the runtime
-size turns out small).
+when the optimizer's size estimate of its projected rows is under a byte limit
+and its counted rows are under a row limit (the count of a Parquet table comes
+from its file footers); otherwise the join is left to Spark (sort-merge, with
+adaptive execution splitting skewed keys and turning the join into a broadcast
+when the runtime size turns out small).
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 # Upper bound, in bytes of the optimizer's estimate, for broadcasting a dimension.
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# Upper bound on the counted rows of a broadcast side.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
 
 def estimated_size(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, if available."""
@@ -26,12 +30,16 @@ def estimated_size(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast when its estimated size is at most ``limit``."""
+def broadcast_if_small(
+    df: DataFrame, limit: int | None = DEFAULT_BROADCAST_LIMIT, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Hint ``df`` for broadcast when its estimated size is at most ``limit``
+    bytes and it holds at most ``max_rows`` rows (counted only when the
+    estimate passes)."""
     if limit is None or limit <= 0:
         return df
     size = estimated_size(df)
-    if size is not None and size <= limit:
+    if size is not None and size <= limit and df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
