@@ -263,3 +263,16 @@ def test_report_rollups_equal_row_level_reports(spark):
         assert sorted(rolled.collect(), key=key) == sorted(row_level.collect(), key=key)
     east = {r["destination_region"]: r for r in etl_rollups.regional_performance(fanned).collect()}["East"]
     assert east["avg_delay_days"] is None and east["on_time_rate"] is None
+
+
+def test_model_results_for_other_test_shapes(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 2), ("b", 2)], "k string, v int")
+    shapes = {
+        "one_pass": [("k", "not_null"), ("k", "unique"), ("v", "not_null")],
+        "no_unique": [("k", "not_null"), ("v", "not_null")],
+        "two_unique": [("k", "unique"), ("v", "unique"), ("v", "not_null")],
+    }
+    want = {("k", "not_null"): 1, ("k", "unique"): 1, ("v", "not_null"): 1, ("v", "unique"): 1}
+    for name, tests in shapes.items():
+        got = {(r["column_name"], r["test"]): r["failures"] for r in mart._model_results(name, df, tests).collect()}
+        assert got == {key: want[key] for key in tests}, name

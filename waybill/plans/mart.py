@@ -325,43 +325,77 @@ MODEL_TESTS = (
 )
 
 
+def _model_results_per_test(model: str, df: DataFrame, not_null: list[str], unique: list[str]) -> DataFrame:
+    """The results of one model's tests, one aggregate per unique test."""
+
+    def row(column: str, test: str, failures: Column) -> list[Column]:
+        return [F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                failures.cast("long").alias("failures")]
+
+    parts = [df.agg(*row(c, "not_null", F.count_if(F.col(c).isNull()))) for c in not_null]
+    for c in unique:
+        repeated = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(repeated.agg(*row(c, "unique", F.count_if(F.col("_n") > 1))))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _model_results(model: str, df: DataFrame, tests: list[tuple[str, str]]) -> DataFrame:
+    """The results of one model's tests from one pass over the model.
+
+    With a unique test on column ``u``, the rows are grouped by ``u`` once
+    (partial aggregation first): each group's row count gives the repeated
+    values, the NULL group gives ``u``'s not-null failures, and per-group NULL
+    counts of the other tested columns add up to their failures. So a model
+    that is a join (the enriched table) is computed once, not once per test.
+    """
+    not_null = [c for c, t in tests if t == "not_null"]
+    unique = [c for c, t in tests if t == "unique"]
+    if len(unique) != 1:
+        return _model_results_per_test(model, df, not_null, unique)
+    u = unique[0]
+    others = [c for c in not_null if c != u]
+    groups = df.groupBy(u).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(others)],
+    )
+    failures = {
+        (u, "unique"): F.count_if(F.col(u).isNotNull() & (F.col("_rows") > 1)),
+        (u, "not_null"): F.coalesce(F.sum(F.when(F.col(u).isNull(), F.col("_rows"))), F.lit(0)),
+    }
+    for i, c in enumerate(others):
+        failures[(c, "not_null")] = F.coalesce(F.sum(f"_null_{i}"), F.lit(0))
+    stats = groups.agg(*[expr.cast("long").alias(f"_f{i}") for i, expr in enumerate(failures.values())])
+    index = {key: i for i, key in enumerate(failures)}
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(model).alias("model"),
+                    F.lit(c).alias("column_name"),
+                    F.lit(t).alias("test"),
+                    F.col(f"_f{index[(c, t)]}").alias("failures"),
+                )
+                for c, t in tests
+                if (c, t) in index
+            ]
+        )
+    )
+    return stats.select(rows.alias("_t")).select("_t.*")
+
+
 def run_model_tests(models: dict[str, DataFrame]) -> DataFrame:
     """One row per declared test: ``model, column_name, test, failures, passed``.
 
     ``not_null`` counts NULL rows; ``unique`` counts distinct non-NULL values
-    held by more than one row. The not-null tests of one model share one
-    aggregate.
+    held by more than one row. Each model's tests come from one pass over it.
     """
-    parts = []
     by_model: dict[str, list[tuple[str, str]]] = {}
     for model, column, test in MODEL_TESTS:
         by_model.setdefault(model, []).append((column, test))
-    for model, tests in by_model.items():
-        df = models[model]
-        not_null = [c for c, t in tests if t == "not_null"]
-        if not_null:
-            stats = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-            for c in not_null:
-                parts.append(
-                    stats.select(
-                        F.lit(model).alias("model"),
-                        F.lit(c).alias("column_name"),
-                        F.lit("not_null").alias("test"),
-                        F.col(c).cast("long").alias("failures"),
-                    )
-                )
-        for c in [c for c, t in tests if t == "unique"]:
-            repeated = (
-                df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            )
-            parts.append(
-                repeated.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(model).alias("model"),
-                    F.lit(c).alias("column_name"),
-                    F.lit("unique").alias("test"),
-                    "failures",
-                )
-            )
+    parts = [_model_results(model, models[model], tests) for model, tests in by_model.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
