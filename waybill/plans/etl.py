@@ -2,9 +2,10 @@
 
 :func:`clean_shipments` and :func:`process_shipments` are lazy DataFrame
 functions. :func:`run_etl` is the job: it writes the processed rows once to
-the shared folder, already in the published layout (so executor loss cannot
-change them), computes the quality report from those rows, gates, and only
-then publishes the same rows, copying them without another shuffle. The fact table is scanned twice in all: once over its
+the shared folder (so executor loss cannot change them), computes the quality
+report from those rows, gates, and only then publishes the same rows. The
+stage is written as the rows leave the customer sequence, with no shuffle; the
+publish's clustering shuffle runs only when the gate passes. The fact table is scanned twice in all: once over its
 customer column for its row count and largest customer (which the quality
 report and the customer sequence reuse) and once to build the processed rows;
 everything after reads the stored rows.
@@ -21,7 +22,7 @@ from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import cleaning, joins, quality, reports
 from waybill.operators.sequence import DEFAULT_HOT_KEY_ROWS, largest_key_rows, sequence_within
-from waybill.session import ensure_checkpoint_dir, new_run_dir
+from waybill.session import ensure_checkpoint_dir, stage
 from waybill.sources import sinks
 from waybill.sources.tables import Sources
 
@@ -190,11 +191,9 @@ def run_etl(
     counts = [{"table_name": "shipments", "row_count": source_rows}] + [
         row.asDict() for row in reports.table_counts(dims).collect()
     ]
-    # The checked rows are written once, already in the published layout; the
-    # gate reads them and the publish copies them without another shuffle.
-    staged_path = new_run_dir(spark, "processed-shipments")
-    sinks.write_partitioned(processed_shipments(sources, largest_raw=largest_raw, **options), staged_path)
-    processed = sinks.read_partitioned(spark, staged_path)
+    # The checked rows are written once as they come out of the customer
+    # sequence (no shuffle); the gate reads them and the publish clusters them.
+    processed = stage(processed_shipments(sources, largest_raw=largest_raw, **options), "processed-shipments")
     report = quality.quality_report(None, processed, source_rows=source_rows)
     if show:
         reports.preview(report, 1)
@@ -204,7 +203,7 @@ def run_etl(
         if raise_on_failure:
             quality.enforce(gate)
         return result
-    sinks.write_partitioned(processed, output_path, schemas.PARTITION_COLUMNS, rebalance=False)
+    sinks.write_partitioned(processed, output_path, schemas.PARTITION_COLUMNS)
     published = sinks.read_partitioned(spark, output_path)
     result.output_path = output_path
     result.top_carriers = reports.top_carriers(reports.carrier_performance(published))
