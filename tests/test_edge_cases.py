@@ -276,3 +276,14 @@ def test_model_results_for_other_test_shapes(spark):
     for name, tests in shapes.items():
         got = {(r["column_name"], r["test"]): r["failures"] for r in mart._model_results(name, df, tests).collect()}
         assert got == {key: want[key] for key in tests}, name
+
+
+def test_etl_rerun_gives_the_same_rows(spark, tmp_path):
+    from waybill.sources import sinks
+
+    out = str(tmp_path / "out")
+    etl.run_etl(spark, golden_sources(spark), out, show=False)
+    first = sorted(sinks.read_partitioned(spark, out).collect(), key=lambda r: r["shipment_id"])
+    etl.run_etl(spark, golden_sources(spark), out, show=False)
+    second = sorted(sinks.read_partitioned(spark, out).collect(), key=lambda r: r["shipment_id"])
+    assert first == second and len(first) == 7
