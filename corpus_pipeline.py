@@ -8,12 +8,33 @@ the last return documents with their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waybill.llm import mixing, packing
-from waybill.llm.queries import read_corpus, tokenizer_json
+from waybill.llm import language_id, mixing, near_text, packing, quality_rank
+from waybill.llm.holdout import held_out
+from waybill.llm.queries import LANGUAGE_HOLDOUT, QUALITY_HOLDOUT, read_corpus, tokenizer_json
 from waybill.session import stage
 
 
+def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop the documents that the quality ranking puts below its cut."""
+    labels = read_corpus(spark, source_dir, "labels")
+    ranking = quality_rank.learn_quality(docs, labels, ~held_out(F.col("doc_id"), *QUALITY_HOLDOUT))
+    return quality_rank.score_quality(docs, ranking).where("quality_score >= 0.5").select(*docs.columns)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop the documents without a letter or in none of the learnt languages."""
+    models = language_id.learn_languages(docs, ~held_out(F.col("doc_id"), *LANGUAGE_HOLDOUT))
+    return language_id.identify_language(docs, models).where("language.known").select(*docs.columns)
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep one document of each group of exact and near copies, and one row of it."""
+    kept = near_text.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+
+
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take each source's documents as often as its target weight asks."""
     return mixing.mixed_documents(docs)
@@ -25,6 +46,9 @@ def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", keep_good),
+    ("language ID", keep_known_languages),
+    ("MinHash near-dedup", keep_one_copy),
     ("mixing sources to target weights", mix),
     ("best-fit packing", pack),
 ]

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 #: The split pattern of the byte-level BPE vocabularies.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that one cache may hold before it starts anew (about 80 MB).
-CACHE_ENTRIES = 400_000
+#: Entries that one cache may hold before it starts anew (about 120 MB with the older half).
+CACHE_ENTRIES = 300_000
 
 #: Id appended to each document.
 END_ID = 0
@@ -33,15 +33,17 @@ def _byte_symbols() -> dict[int, str]:
 
 
 class _BoundedCache(dict):
-    """Values computed on first use; emptied when full, so memory stays bounded."""
+    """Values computed on first use. When full, it starts anew but takes back the
+    values that are asked for again, so memory stays bounded and frequent keys stay."""
 
     def __init__(self, compute, entries: int):
         super().__init__()
-        self._compute, self._entries = compute, entries
+        self._compute, self._entries, self._older = compute, entries, {}
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._older.get(key) or self._compute(key)
         if len(self) >= self._entries:
+            self._older = dict(self)
             self.clear()
         self[key] = value
         return value
