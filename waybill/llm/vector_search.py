@@ -48,7 +48,7 @@ class BlockIndex:
         self.ids, self.units = ids, unit(vectors)
         self.directions = directions(vectors.shape[1])
         projected = self.units @ self.directions
-        self.order = np.argsort(projected, axis=0, kind="stable").T.astype(np.int32).copy()
+        self.order = np.argsort(projected, axis=0, kind="stable").T.astype(np.intp).copy()
         self.sorted = np.sort(projected, axis=0).T.copy()
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, float]]:
@@ -65,19 +65,16 @@ class BlockIndex:
         return found
 
     def _widen(self, query_id, query, starts, ends, needed, k):
-        hits = np.zeros(len(self.ids), np.int16)
+        hits = np.zeros(len(self.ids), np.intp)
         compared = self.ids == query_id
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        left = right = None
+        left = right = starts[:, 0]
         for step in range(len(DISTANCES) + 1):
             if step < len(DISTANCES):
                 start, end = starts[:, step], ends[:, step]
-                for line, order in enumerate(self.order):
-                    if left is None:
-                        hits[order[start[line] : end[line]]] += 1
-                    else:
-                        hits[order[start[line] : left[line]]] += 1
-                        hits[order[right[line] : end[line]]] += 1
+                entered = [order[x:y] for order, x, y in zip(self.order, start, left, strict=True)]
+                entered += [order[x:y] for order, x, y in zip(self.order, right, end, strict=True)]
+                hits += np.bincount(np.concatenate(entered), minlength=len(hits))
                 left, right = start, end
                 fresh = np.flatnonzero((hits >= needed) & ~compared)
             else:
