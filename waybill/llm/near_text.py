@@ -172,10 +172,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     costs one comparison. Null texts and texts without a word are in a class of
     their own; rows with a null doc_id have a null class and aren't kept.
 
-    Texts that share a sketch are compared with one of them, and a text that
-    isn't similar to that one is compared again in the next round with another,
-    as long as rounds bring new links. So the work follows the number of texts,
-    not of pairs, in groups of any size.
+    The texts that share a sketch are each compared with two of them: the one that
+    shares most sketches with other texts, which is as a rule the original of a
+    group of edited copies, and the one with the smallest id. So the work follows
+    the number of texts, not of pairs, in groups of any size.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = stage(_sketched(documents), "sketches")
@@ -187,43 +187,25 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         "texts",
     )
     sketch_rows = texts.select(F.explode("sketches").alias("sketch"), "text_id")
-    shared = sketch_rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
+    shared = sketch_rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     members = stage(sketch_rows.join(shared, "sketch"), "candidates")
-    candidates = members.select(F.col("text_id").alias("doc_id")).distinct()
+    candidates = stage(members.groupBy("text_id").agg(F.sum("n").alias("company")), "candidate-ids")
     candidate_texts = stage(
-        documents.join(candidates, "doc_id").select(F.col("doc_id").alias("text_id"), "text"),
-        "candidate-texts",
+        documents.join(candidates, F.col("doc_id") == F.col("text_id")).select("text_id", "text"), "candidate-texts"
     )
-
-    classes = candidates.select(F.col("doc_id").alias("text_id"), F.col("doc_id").alias("class_id"))
-    links = tested = None
-    turn = 0
-    while True:
-        turn += 1
-        # In each sketch, one text of each class so far meets one text of the sketch.
-        order = F.struct(F.xxhash64("text_id", F.lit(turn)), "text_id") if turn > 1 else F.struct("text_id", F.lit(0))
-        chosen = (
-            members.join(classes, "text_id")
-            .groupBy("sketch", "class_id")
-            .agg(F.min_by("text_id", order).alias("text_id"))
-        )
-        centres = chosen.groupBy("sketch").agg(F.min_by("text_id", order).alias("centre"), F.count("*").alias("n"))
-        pairs = (
-            chosen.join(centres.where("n > 1"), "sketch")
-            .where("text_id <> centre")
-            .select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b"))
-            .distinct()
-        )
-        pairs = stage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = stage(_aligned(pairs, candidate_texts, similarity), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        components = stage(connected_components(links), "classes")
-        classes = candidates.withColumnRenamed("doc_id", "text_id").join(
-            components.withColumnRenamed("node", "text_id"), "text_id", "left"
-        ).select("text_id", F.coalesce("component", "text_id").alias("class_id"))
+    members = stage(members.drop("n").join(candidates, "text_id"), "company")
+    centres = members.groupBy("sketch").agg(
+        F.max_by("text_id", F.struct("company", -F.col("text_id"))).alias("hub"), F.min("text_id").alias("first")
+    )
+    pairs = (
+        members.join(centres, "sketch")
+        .select("text_id", F.explode(F.array("hub", "first")).alias("centre"))
+        .where("text_id <> centre")
+        .select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b"))
+        .distinct()
+    )
+    links = _aligned(stage(pairs, "pairs"), candidate_texts, similarity)
+    classes = connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class_id"))
 
     own_class = F.coalesce("class_id", "text_id", "doc_id")
     return (

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.components import connected_components
+from waybill.llm.components import connected_components, smallest_labels
 from waybill.llm.vectors import as_matrix, unit, usable_vectors
 from waybill.session import stage
 
@@ -36,20 +36,6 @@ BLOCK_VECTORS, LEAF_VECTORS = 4096, 256
 _SLACK = 1e-4
 
 
-def smallest_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of n nodes the smallest node connected with it by the links a-b."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        after = label.copy()
-        for end in (a, b, label[a], label[b]):
-            np.minimum.at(after, end, low)
-        after = after[after]
-        if (after == label).all():
-            return label
-        label = after
-
-
 class StretchJoin:
     """Links between two stretches of the sequence (or within one)."""
 
