@@ -96,5 +96,5 @@ def test_processed_rows_with_hot_customers_split(spark, sf_dir):
     from waybill.plans import etl
     from waybill.sources.tables import load_sources
 
-    processed = etl.processed_shipments(load_sources(spark, sf_dir), hot_key_rows=100, ranges=16)
+    processed = etl.processed_shipments(load_sources(spark, sf_dir), ranges=16)
     assert_same(processed, sf_dir, CASES["processed_shipments"])

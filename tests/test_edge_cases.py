@@ -223,7 +223,7 @@ def test_rollup_equals_row_level_measures_with_fanout(spark):
         s.shipments,
         spark.createDataFrame(GOLDEN_CUSTOMERS + [GOLDEN_CUSTOMERS[0]], schemas.CUSTOMERS),
         spark.createDataFrame(GOLDEN_WAREHOUSES + [GOLDEN_WAREHOUSES[2]], schemas.WAREHOUSES),
-        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "DHL Freight", "Economy")], schemas.CARRIERS),
+        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "Arrow Post Freight", "Economy")], schemas.CARRIERS),
     )
     enriched = mart.shipments_enriched(fanned)
     checks = [
@@ -247,7 +247,7 @@ def test_report_rollups_equal_row_level_reports(spark):
         s.shipments,
         spark.createDataFrame(GOLDEN_CUSTOMERS + [GOLDEN_CUSTOMERS[0]] + nameless, schemas.CUSTOMERS),
         spark.createDataFrame(GOLDEN_WAREHOUSES + [GOLDEN_WAREHOUSES[2]], schemas.WAREHOUSES),
-        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "DHL Freight", "Economy"), (5, None, "Standard")], schemas.CARRIERS),
+        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "Arrow Post Freight", "Economy"), (5, None, "Standard")], schemas.CARRIERS),
     )
     processed = etl.processed_rows(fanned)
     pairs = [

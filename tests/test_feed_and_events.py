@@ -14,7 +14,7 @@ from waybill.streaming import status
 
 def line(no: int, **changes) -> tuple:
     fields = dict(
-        shipment_id=f"F{no}", customer_id="CUST000001", warehouse_id="WH001", carrier="DHL",
+        shipment_id=f"F{no}", customer_id="CUST000001", warehouse_id="WH001", carrier="Arrow Post",
         shipment_date="2026-03-04", expected_delivery_date="2026-03-06", actual_delivery_date="",
         status="In Transit", package_weight_kg="1.50", shipping_cost="10.00", destination_region="North",
     )
@@ -76,9 +76,9 @@ def test_ingest_appends_each_line_once(spark, tmp_path):
 def test_new_carrier_keys(spark):
     carriers = golden_sources(spark).carriers
     lines = [line(1, carrier="Zeta"), line(2, carrier="Alpha"), line(3, carrier="Alpha"), line(4, carrier=""),
-             line(5, carrier="DHL"), line(6, carrier=" DHL"), line(7, carrier=None)]
+             line(5, carrier="Arrow Post"), line(6, carrier=" Arrow Post"), line(7, carrier=None)]
     got = [tuple(r) for r in feed.new_carrier_keys(feed_df(spark, lines), carriers).orderBy("carrier_id").collect()]
-    assert got == [(" DHL", 6, 1), ("Alpha", 7, 2), ("Zeta", 8, 1)]
+    assert got == [(" Arrow Post", 6, 1), ("Alpha", 7, 2), ("Zeta", 8, 1)]
 
 
 def ts(hour: int, minute: int = 0, day: int = 1) -> dt.datetime:

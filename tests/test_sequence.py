@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from waybill.operators.sequence import RANGE_COLUMN, assign_ranges, global_sequence, largest_key_rows, sequence_within
+from waybill.operators.sequence import RANGE_COLUMN, assign_ranges, global_sequence, sequence_within
 
 
 def hot_key_rows(n: int = 4000) -> list[tuple]:
@@ -26,7 +26,7 @@ def hot_key_rows(n: int = 4000) -> list[tuple]:
 
 def test_sequence_equals_window_with_hot_key(spark):
     df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
-    got = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=12, hot_key_rows=None)
+    got = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=12)
     order = [F.col("d").asc_nulls_first(), F.col("i").asc_nulls_first()]
     w = Window.partitionBy("k").orderBy(*order)
     want = df.withColumn("n", F.row_number().over(w)).withColumn("prev", F.lag("d").over(w))
@@ -35,14 +35,12 @@ def test_sequence_equals_window_with_hot_key(spark):
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
 
 
-def test_threshold_chooses_plan_not_result(spark):
+def test_number_of_ranges_does_not_change_the_result(spark):
     df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
-    split = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=12, hot_key_rows=100)
-    plain = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev")
+    split = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=12)
+    whole = sequence_within(df, "k", ["d", "i"], "n", carry="d", carry_col="prev", ranges=1)
     cols = ["k", "n", "d", "i", "prev"]
-    assert split.select(*cols).exceptAll(plain.select(*cols)).count() == 0
-    assert "_seq_range" in split._jdf.queryExecution().analyzed().toString()
-    assert "_seq_range" not in plain._jdf.queryExecution().analyzed().toString()
+    assert split.select(*cols).exceptAll(whole.select(*cols)).count() == 0
 
 
 def test_hot_key_spans_several_ranges(spark):
@@ -52,11 +50,6 @@ def test_hot_key_spans_several_ranges(spark):
     assert ranged.count() == df.count()
 
 
-def test_largest_key_rows(spark):
-    df = spark.createDataFrame(hot_key_rows(), "k string, d date, i string")
-    assert largest_key_rows(df, "k") == df.where(F.col("k") == "HOT").count()
-
-
 def test_global_sequence_is_dense(spark):
     df = spark.createDataFrame([(f"name{i:04d}",) for i in range(500)], "name string")
     out = global_sequence(df, ["name"], "id", start=13, ranges=7).collect()
@@ -67,5 +60,5 @@ def test_global_sequence_is_dense(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, d date, i string")
     assert sequence_within(df, "k", ["d", "i"], "n", carry="d").count() == 0
-    assert sequence_within(df, "k", ["d", "i"], "n", carry="d", hot_key_rows=None).count() == 0
+    assert sequence_within(df, "k", ["d", "i"], "n", carry="d").count() == 0
     assert global_sequence(df, ["k"], "id").count() == 0

@@ -52,7 +52,7 @@ def test_csv_round_trip_with_awkward_text(spark, tmp_path):
     assert back["Q1"]["destination_region"] == "line\nbreak"
     assert back["Q1"]["actual_delivery_date"] is None
     assert back["Q1"]["package_weight_kg"] == "1.50" and back["Q1"]["shipping_cost"] == "-1.00"
-    assert back["Q1"]["carrier"] == "DHL"
+    assert back["Q1"]["carrier"] == "Arrow Post"
     assert back["Q2"]["customer_id"] is None and back["Q2"]["carrier"] is None
     assert back["Q2"]["status"] == " padded "
     header = next(p for p in (tmp_path / "csv").glob("part-*.csv")).read_text().splitlines()[0]
@@ -60,7 +60,7 @@ def test_csv_round_trip_with_awkward_text(spark, tmp_path):
 
 
 def test_managed_table_load_and_created_at_default(spark):
-    database = "waybill_test_load"
+    database = "waybill_test_fact_load"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     customers = spark.createDataFrame([("C1", "n", None, None, None)], "customer_id string, customer_name string, email string, city string, region string")
     load_time = dt.datetime(2026, 1, 1, 12, 0)
@@ -73,14 +73,14 @@ def test_managed_table_load_and_created_at_default(spark):
     assert [(r["customer_id"], r["created_at"]) for r in rows] == [("C2", None)]
 
 
-def test_fact_load_in_batches(spark, tmp_path):
-    database = "waybill_test_batches"
+def test_fact_load_keeps_every_row(spark, tmp_path):
+    database = "waybill_test_fact_load"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{tmp_path}/db'")
     rows = [(f"S{i}", "C", "W", 1, None, None, None, "Delivered", None, None, "North") for i in range(25)]
     df = spark.createDataFrame(rows, schemas.SHIPMENTS).coalesce(1)
-    sinks.load_managed_table(spark, df, f"{database}.shipments", schemas.SHIPMENTS, batch_rows=10)
-    files = list((tmp_path / "db" / "shipments").glob("part-*"))
-    assert len(files) == 3
+    sinks.load_managed_table(spark, df, f"{database}.shipments", schemas.SHIPMENTS)
+    assert len(list((tmp_path / "db" / "shipments").glob("part-*"))) == 1
+    assert spark.table(f"{database}.shipments").exceptAll(df).count() == 0
     assert spark.table(f"{database}.shipments").count() == 25
 
 

@@ -2,7 +2,7 @@
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task,
 so a customer holding a tenth of the fact table becomes a tenth of the job in
-one task. When a key is that large, :func:`sequence_within` splits the sort
+one task. :func:`sequence_within` splits the sort
 order ``(key, order...)`` into contiguous ranges instead, so the hot key spans
 many ranges:
 
@@ -18,11 +18,6 @@ many ranges:
 4. a per-(range, key) summary (count, last value) turns into offsets by a
    window over ranges, which holds one row per range of a key;
 5. one equi-join on ``(range, key)`` adds the offsets.
-
-The split costs a shuffle and a write more than the plain window, so it runs
-only when the largest key has more than ``hot_key_rows`` rows (measured with
-one partially aggregated count, or given by the caller as a bound), in the
-spirit of adaptive execution's skew threshold.
 """
 
 from __future__ import annotations
@@ -35,9 +30,6 @@ from pyspark.sql.window import Window
 
 from waybill.session import stage
 
-# Largest number of rows of one key that a single window task handles.
-DEFAULT_HOT_KEY_ROWS = 2_000_000
-
 RANGE_COLUMN = "_seq_range"
 
 
@@ -47,12 +39,6 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def largest_key_rows(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent non-NULL value of ``key`` (0 when empty)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return int(counts.agg(F.max("_rows")).first()[0] or 0)
-
-
 def assign_ranges(df: DataFrame, sort_cols: Sequence[str], ranges: int) -> DataFrame:
     """``df`` with ``_seq_range``: the index of its contiguous range of the
     ``sort_cols`` order (ascending, NULL first), written once so that it is
@@ -70,8 +56,6 @@ def sequence_within(
     carry: str | None = None,
     carry_col: str | None = None,
     ranges: int | None = None,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-    largest: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row within its ``key``, ordered by
     ``order_by`` ascending with NULL first, and optionally the value of
@@ -80,21 +64,9 @@ def sequence_within(
     Equals ``row_number()`` and ``lag(carry)`` over
     ``Window.partitionBy(key).orderBy(order_by)``; rows equal in key and order
     take consecutive positions in either order. ``key`` must be non-NULL.
-    Keys are split over ranges when the largest has more than ``hot_key_rows``
-    rows (``largest`` may give an upper bound of that count); with
-    ``hot_key_rows=None`` the split is always used.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by]
     prev_col = carry_col or (f"previous_{carry}" if carry else None)
-    if hot_key_rows is not None:
-        if largest is None:
-            largest = largest_key_rows(df, key)
-        if largest <= hot_key_rows:
-            w = Window.partitionBy(key).orderBy(*order)
-            out = df.withColumn(number_col, F.row_number().over(w))
-            if carry is not None:
-                out = out.withColumn(prev_col, F.lag(carry).over(w))
-            return out
     ranged = assign_ranges(df, [key, *order_by], _range_count(df, ranges))
     w = Window.partitionBy(RANGE_COLUMN, key).orderBy(*order)
     local = ranged.withColumn("_seq_pos", F.row_number().over(w))

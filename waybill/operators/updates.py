@@ -85,14 +85,12 @@ def shipment_status_history(updates: DataFrame) -> DataFrame:
     """Per shipment: its statuses in event order, first and last event time, count.
 
     Copies of an event are identical, so they collapse inside the collected
-    timeline (``array_distinct``) and the events are grouped by shipment in a
+    timeline (a set, linear in the events) and the events are grouped by shipment in a
     single shuffle.
     """
     events = updates.where(F.col("shipment_id").isNotNull())
     per = events.groupBy("shipment_id").agg(
-        F.sort_array(F.array_distinct(F.collect_list(F.struct("event_time", "update_id", "status")))).alias(
-            "_timeline"
-        ),
+        F.sort_array(F.collect_set(F.struct("event_time", "update_id", "status"))).alias("_timeline"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )

@@ -5,10 +5,9 @@ functions. :func:`run_etl` is the job: it writes the processed rows once to
 the shared folder (so executor loss cannot change them), computes the quality
 report from those rows, gates, and only then publishes the same rows. The
 stage is written as the rows leave the customer sequence, with no shuffle; the
-publish's clustering shuffle runs only when the gate passes. The fact table is scanned twice in all: once over its
-customer column for its row count and largest customer (which the quality
-report and the customer sequence reuse) and once to build the processed rows;
-everything after reads the stored rows.
+publish's clustering shuffle runs only when the gate passes. The fact table is
+scanned once to build the processed rows (its row count comes from the file
+footers); everything after reads the stored rows.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import cleaning, joins, quality, reports
-from waybill.operators.sequence import DEFAULT_HOT_KEY_ROWS, largest_key_rows, sequence_within
+from waybill.operators.sequence import sequence_within
 from waybill.session import ensure_checkpoint_dir, stage
 from waybill.sources import sinks
 from waybill.sources.tables import Sources
@@ -49,14 +48,10 @@ def with_delivery_metrics(df: DataFrame) -> DataFrame:
 def with_customer_sequence(
     df: DataFrame,
     ranges: int | None = None,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-    largest: int | None = None,
 ) -> DataFrame:
     """Number each customer's rows by shipment date (NULL first), then id, and
-    add the previous row's shipment date. Customers with more than
-    ``hot_key_rows`` rows are split over many tasks: see
-    :mod:`waybill.operators.sequence`. ``largest`` is an upper bound of the
-    rows of one customer, when the caller knows one."""
+    add the previous row's shipment date. A large customer's rows are split over
+    many tasks: see :mod:`waybill.operators.sequence`."""
     return sequence_within(
         df,
         key="customer_id",
@@ -65,28 +60,6 @@ def with_customer_sequence(
         carry="shipment_date",
         carry_col="previous_shipment_date",
         ranges=ranges,
-        hot_key_rows=hot_key_rows,
-        largest=largest,
-    )
-
-
-def _max_matches(dim: DataFrame, key: str) -> int:
-    counts = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
-    return int(counts.agg(F.max("_k")).first()[0] or 1)
-
-
-def customer_rows_bound(sources: Sources, largest_raw: int | None = None) -> int:
-    """An upper bound of the processed rows of one customer: its stored rows
-    (cleaning only removes rows) times the largest match count of each
-    dimension (the joins can only multiply). Cheap: one narrow count over the
-    fact's customer column and three small dimension counts."""
-    if largest_raw is None:
-        largest_raw = largest_key_rows(sources.shipments, "customer_id")
-    return (
-        largest_raw
-        * _max_matches(sources.customers, "customer_id")
-        * _max_matches(sources.warehouses, "warehouse_id")
-        * _max_matches(sources.carriers, "carrier_id")
     )
 
 
@@ -117,17 +90,14 @@ def process_shipments(
     carriers: DataFrame,
     broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
     ranges: int | None = None,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-    largest: int | None = None,
 ) -> DataFrame:
     """Cleaned rows with dimension attributes, delivery metrics and customer history.
 
     Returns the 26 processed columns. The windows cover every cleaned row of
-    every status and date. ``largest`` bounds the rows of one customer (see
-    :func:`customer_rows_bound`); without it the sequence measures it.
+    every status and date.
     """
     enriched = enrich_clean(clean, customers, warehouses, carriers, broadcast_limit)
-    return with_customer_sequence(enriched, ranges, hot_key_rows, largest).select(*schemas.PROCESSED_COLUMNS)
+    return with_customer_sequence(enriched, ranges).select(*schemas.PROCESSED_COLUMNS)
 
 
 def processed_rows(sources: Sources, **options) -> DataFrame:
@@ -138,9 +108,8 @@ def processed_rows(sources: Sources, **options) -> DataFrame:
     )
 
 
-def processed_shipments(sources: Sources, largest_raw: int | None = None, **options) -> DataFrame:
+def processed_shipments(sources: Sources, **options) -> DataFrame:
     """The ETL branch's processed table built from the four source tables."""
-    options.setdefault("largest", customer_rows_bound(sources, largest_raw))
     return process_shipments(
         clean_shipments(sources.shipments),
         sources.customers,
@@ -180,21 +149,12 @@ def run_etl(
     output untouched.
     """
     ensure_checkpoint_dir(spark)
-    # One pass over the fact's customer column gives its row count and its
-    # largest customer; the dimensions are counted together.
-    per_customer = sources.shipments.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
-    profile = per_customer.agg(
-        F.sum("_rows").alias("rows"), F.max(F.when(F.col("customer_id").isNotNull(), F.col("_rows"))).alias("largest")
-    ).first()
-    source_rows, largest_raw = int(profile["rows"] or 0), int(profile["largest"] or 0)
-    dims = {name: df for name, df in sources.as_dict().items() if name != "shipments"}
-    counts = [{"table_name": "shipments", "row_count": source_rows}] + [
-        row.asDict() for row in reports.table_counts(dims).collect()
-    ]
+    counts = [row.asDict() for row in reports.table_counts(sources.as_dict()).collect()]
+    source_rows = next(row["row_count"] for row in counts if row["table_name"] == "shipments")
     # The checked rows are written once as they come out of the customer
     # sequence (no shuffle); the gate reads them and the publish clusters them.
-    processed = stage(processed_shipments(sources, largest_raw=largest_raw, **options), "processed-shipments")
-    report = quality.quality_report(None, processed, source_rows=source_rows)
+    processed = stage(processed_shipments(sources, **options), "processed-shipments")
+    report = stage(quality.quality_report(None, processed, source_rows=source_rows), "quality-report")
     if show:
         reports.preview(report, 1)
     gate = quality.quality_gate(report).first().asDict()
@@ -204,10 +164,10 @@ def run_etl(
             quality.enforce(gate)
         return result
     sinks.write_partitioned(processed, output_path, schemas.PARTITION_COLUMNS)
-    published = sinks.read_partitioned(spark, output_path)
     result.output_path = output_path
-    result.top_carriers = reports.top_carriers(reports.carrier_performance(published))
-    result.first_regions = reports.first_regions(reports.regional_performance(published))
+    # From the staged rows: a partition folder can't tell an empty region from a NULL one.
+    result.top_carriers = reports.top_carriers(reports.carrier_performance(processed))
+    result.first_regions = reports.first_regions(reports.regional_performance(processed))
     if show:
         reports.preview(result.top_carriers, 10)
         reports.preview(result.first_regions, 20)

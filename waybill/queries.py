@@ -129,11 +129,10 @@ def source_load(spark: SparkSession, source_dir: str) -> DataFrame:
     load_time = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     for name in schemas.SOURCE_TABLES:
         df = read_table(spark, source_dir, name)
-        if name == "customers":
-            df = cleaning.with_defaults(df, {"created_at": load_time})
-        sinks.load_managed_table(
-            spark, df, f"{database}.{name}", schemas.SCHEMAS[name], 10_000 if name == "shipments" else None
-        )
+        stored = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet").columns
+        if name == "customers" and "created_at" not in stored:
+            df = cleaning.with_defaults(df.drop("created_at"), {"created_at": load_time})
+        sinks.load_managed_table(spark, df, f"{database}.{name}", schemas.SCHEMAS[name])
         loaded[name] = spark.table(f"{database}.{name}")
     return reports.table_counts(loaded)
 
@@ -160,9 +159,11 @@ def feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every invalid feed line with the first field that makes it invalid."""
+    """Write every invalid feed line, with the first field that makes it invalid,
+    to a fresh quarantine table; return the table."""
     lines, carriers = _feed(spark, source_dir)
-    return feed.feed_quarantine(feed.validate_feed(lines, carriers))
+    invalid = feed.feed_quarantine(feed.validate_feed(lines, carriers))
+    return sinks.materialize(invalid, f"{new_database(spark, 'feed_validation')}.feed_quarantine", "table")
 
 
 def carrier_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,13 +210,17 @@ def stg_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipments_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The mart branch's enriched table over the raw rows, with names and delay and cancellation flags."""
-    return mart.shipments_enriched(load_sources(spark, source_dir))
+    """Store the mart branch's enriched table over the raw rows, with names and
+    delay and cancellation flags; return the table."""
+    enriched = mart.shipments_enriched(load_sources(spark, source_dir))
+    return sinks.materialize(enriched, f"{new_database(spark, 'enriched')}.int_shipments_enriched", "table")
 
 
 def performance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery performance per destination region over the enriched rows."""
-    return mart.regional_mart(load_sources(spark, source_dir))
+    """Store the delivery performance per destination region; return the table in region order."""
+    performance = mart.regional_mart(load_sources(spark, source_dir))
+    table = f"{new_database(spark, 'performance_mart')}.fct_shipment_performance"
+    return sinks.materialize(performance, table, "table").orderBy(F.col("destination_region").asc_nulls_last())
 
 
 def mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,8 +231,10 @@ def mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The eleven declared data tests over the models, with failures per test."""
-    return mart.run_model_tests(mart.lazy_models(load_sources(spark, source_dir)))
+    """Build the models into a fresh database, then run the eleven declared data
+    tests on the stored tables; one row of failures per test."""
+    models = mart.build_models(spark, load_sources(spark, source_dir), new_database(spark, "model_tests"))
+    return mart.run_model_tests(mart.published_models(models))
 
 
 def monthly_regional_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,8 +339,10 @@ def carrier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten carriers with the highest total shipping cost."""
-    return reports.top_carriers(carrier_performance(spark, source_dir))
+    """Show the ten carriers with the highest total shipping cost; return them."""
+    top = reports.top_carriers(carrier_performance(spark, source_dir))
+    reports.preview(top, 10)
+    return top
 
 
 def regional_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,8 +351,10 @@ def regional_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def first_regions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first twenty regions of the regional report in region order."""
-    return reports.first_regions(regional_performance(spark, source_dir))
+    """Show the first twenty regions of the regional report in region order; return them."""
+    first = reports.first_regions(regional_performance(spark, source_dir))
+    reports.preview(first, 20)
+    return first
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,10 +104,14 @@ def feed_quarantine(validated: DataFrame) -> DataFrame:
 
 
 def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    """The stored columns, or None where nothing is stored yet. Other errors pass."""
     try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return stored.select(*columns)
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str] = FEED_KEYS) -> int:
@@ -128,7 +132,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
         fresh = rows.join(stored.distinct(), on=keys, how="left_anti")
     fresh = stage(fresh, "feed-append")
     count = fresh.count()
-    if count:
+    if count or stored is None:  # an empty store can be read too
         fresh.write.mode("append").parquet(path)
     return count
 

@@ -26,14 +26,17 @@ def range_bounds(lower: dt.date, upper: dt.date, n: int) -> list[dt.date]:
 
 
 def range_predicates(column: str, lower: dt.date, upper: dt.date, n: int) -> list[str]:
-    """``n`` disjoint SQL predicates on ``column`` that together cover every row."""
+    """``n`` disjoint SQL predicates on ``column`` that together cover every row.
+
+    The name stands unquoted, as every database accepts it.
+    """
     if n <= 1:
         return ["1 = 1"]
     bounds = range_bounds(lower, upper, n)
-    preds = [f"`{column}` < DATE'{bounds[0].isoformat()}' OR `{column}` IS NULL"]
+    preds = [f"{column} < DATE '{bounds[0].isoformat()}' OR {column} IS NULL"]
     for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"`{column}` >= DATE'{lo.isoformat()}' AND `{column}` < DATE'{hi.isoformat()}'")
-    preds.append(f"`{column}` >= DATE'{bounds[-1].isoformat()}'")
+        preds.append(f"{column} >= DATE '{lo.isoformat()}' AND {column} < DATE '{hi.isoformat()}'")
+    preds.append(f"{column} >= DATE '{bounds[-1].isoformat()}'")
     return preds
 
 
@@ -54,6 +57,11 @@ def read_ranged(
     return out
 
 
+def read_properties(properties: dict[str, str] | None = None) -> dict[str, str]:
+    """Connection properties of a read: timestamps without time zone stay so."""
+    return {"preferTimestampNTZ": "true", **(properties or {})}
+
+
 def read_jdbc_ranged(
     spark: SparkSession,
     url: str,
@@ -70,13 +78,13 @@ def read_jdbc_ranged(
     bounds and NULL dates are read too.
     """
     return spark.read.jdbc(
-        url, table, predicates=range_predicates(column, lower, upper, n), properties=properties or {}
+        url, table, predicates=range_predicates(column, lower, upper, n), properties=read_properties(properties)
     )
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """Read a whole (dimension) table over one JDBC connection."""
-    return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, properties=read_properties(properties))
 
 
 def write_jdbc(

@@ -72,34 +72,13 @@ def materialize(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
     return spark.table(name)
 
 
-def load_managed_table(
-    spark: SparkSession,
-    df: DataFrame,
-    table: str,
-    schema: T.StructType,
-    batch_rows: int | None = None,
-) -> None:
+def load_managed_table(spark: SparkSession, df: DataFrame, table: str, schema: T.StructType) -> None:
     """Drop and recreate managed table ``table`` with ``schema``, then insert
     every row of ``df`` unchanged.
 
-    With ``batch_rows`` the insert is written in files of at most that many
-    rows; the whole insert commits as one job, so a failed load leaves no
-    partial table contents behind the catalog entry.
+    The whole insert commits as one job, so a failed load leaves no partial
+    table contents behind the catalog entry.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({schemas.ddl(schema)}) USING parquet")
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    # Inserts into a catalog table take the file size limit from the session,
-    # so it is set for this insert only and restored afterwards.
-    key = "spark.sql.files.maxRecordsPerFile"
-    previous = spark.conf.get(key, None)
-    if batch_rows:
-        spark.conf.set(key, str(int(batch_rows)))
-    try:
-        rows.write.insertInto(table)
-    finally:
-        if batch_rows:
-            if previous is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, previous)
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(table)
