@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.batches import in_parts
 from waybill.llm.components import connected_components
 from waybill.session import stage
 
@@ -126,7 +127,7 @@ def _sketched(documents: DataFrame) -> DataFrame:
     """doc_id, digest of the text's words (null without any), and its sketches."""
 
     def sketch(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             hashes, ends = word_hashes(batch.column("text"))
             texts = np.split(hashes, ends[:-1])
             digests = [hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None for words in texts]
@@ -143,7 +144,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     """The pairs (a, b) of text ids with their aligned share, where it reaches ``similarity``."""
 
     def align(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             sides = []
             for column in ("text_a", "text_b"):
                 hashes, ends = word_hashes(batch.column(column))

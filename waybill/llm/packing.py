@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.llm.batches import in_parts
 from waybill.llm.tokens import END_ID, shared_encoder
 from waybill.session import stage
 
@@ -36,7 +37,7 @@ def cut_documents(documents: DataFrame, tokenizer_json: str, capacity: int = SEQ
     def cut(batches):
         encoder, end = shared_encoder(tokenizer_json), END_ID.to_bytes(4, "little")
         shard, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for at, text in enumerate(batch.column("text").to_pylist()):
                 ids = encoder.encode(text or "") + end

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waybill.llm.batches import in_parts
 from waybill.llm.tokens import END_ID, shared_encoder
 
 #: Parquet writer settings of a token table: delta encoding where a dictionary
@@ -42,7 +43,7 @@ def write_token_table(documents: DataFrame, path: str, tokenizer_json: str) -> N
     def encode(batches):
         encoder, end = shared_encoder(tokenizer_json), END_ID.to_bytes(4, "little")
         file_no, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [encoder.encode(text or "") + end for text in batch.column("text").to_pylist()]
             counts = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
             ends = np.cumsum(counts)
