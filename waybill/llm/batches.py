@@ -8,6 +8,11 @@ import pyarrow as pa
 
 
 def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller ones, so that a task holds the results of few texts at once."""
+    """The batches in smaller ones, so that a task holds the results of few texts at once.
+
+    After each batch, memory that Arrow no longer uses goes back to the system,
+    since the Python process stays for later tasks.
+    """
     for batch in batches:
         yield from (batch.slice(k, rows) for k in range(0, len(batch), rows))
+        pa.default_memory_pool().release_unused()

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 #: The split pattern of the byte-level BPE vocabularies.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that one cache may hold before it starts anew (about 120 MB with the older half).
-CACHE_ENTRIES = 300_000
+#: Entries that one cache may hold before it starts anew (about 80 MB with the older half).
+CACHE_ENTRIES = 200_000
 
 #: Id appended to each document.
 END_ID = 0
