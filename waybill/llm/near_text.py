@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import in_parts
+from waybill.llm.batches import in_parts, stage_from_texts
 from waybill.llm.components import connected_components
 from waybill.session import stage
 
@@ -179,7 +179,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     the number of texts, not of pairs, in groups of any size.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = stage(_sketched(documents), "sketches")
+    sketched = stage_from_texts(_sketched(documents), "sketches")
     texts = stage(
         sketched.where("digest is not null and doc_id is not null")
         .groupBy("digest")
@@ -205,7 +205,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         .select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b"))
         .distinct()
     )
-    links = _aligned(stage(pairs, "pairs"), candidate_texts, similarity)
+    links = stage_from_texts(_aligned(stage(pairs, "pairs"), candidate_texts, similarity), "links")
     classes = connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class_id"))
 
     own_class = F.coalesce("class_id", "text_id", "doc_id")

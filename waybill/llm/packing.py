@@ -18,9 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import in_parts
+from waybill.llm.batches import in_parts, stage_from_texts
 from waybill.llm.tokens import END_ID, shared_encoder
-from waybill.session import stage
 
 SEQUENCE_LENGTH = 2048
 
@@ -119,7 +118,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = SE
     as they occur. Only counts by length (at most ``capacity`` numbers) and the
     plan made from them pass through the driver.
     """
-    pieces = stage(cut_documents(documents, tokenizer_json, capacity), "pieces")
+    pieces = stage_from_texts(cut_documents(documents, tokenizer_json, capacity), "pieces")
     by_shard = pieces.groupBy("length", "shard").agg(F.count("*").alias("n"))
     counts = {row["length"]: row["n"] for row in by_shard.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     table = _intervals(plan_sequences(counts, capacity))
