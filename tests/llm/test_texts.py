@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from waybill.llm import html_text, language_id, licenses, mixing, near_text, packing, quality_rank, token_store
+from waybill.llm.batches import stage_from_texts
 from waybill.llm.queries import TOKENIZER_FILE, tokenizer_json
 from waybill.llm.tokens import TextEncoder
 from waybill.session import new_run_dir
@@ -66,6 +67,16 @@ def test_packing_places_every_token_once(spark, plain_encoder):
     assert packed["sequence_id"].nunique() == -(-packed["length"].sum() // 64)
 
 
+def test_small_batches_end_with_the_job(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    sizes = spark.range(0, 25, 1, 1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([len(b)])], names=["n"]) for b in batches), "n long"
+    )
+    assert sorted(row["n"] for row in stage_from_texts(sizes, "sizes", rows=10).collect()) == [5, 10, 10]
+    assert spark.conf.get(setting) == before
+
+
 def test_fullest_combination_against_all_subsets():
     random.seed(3)
     for _ in range(200):
