@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from waybill.functions.measures import cents, rounded_ratio
-from waybill.operators.joins import broadcast_if_small
 
 
 def top_customers(shipments: DataFrame, customers: DataFrame, n: int = 20) -> DataFrame:
@@ -60,13 +59,11 @@ def carrier_cost_per_kg(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
         F.sum("package_weight_kg").alias("_kg"),
         F.sum("shipping_cost").alias("_cost"),
     )
-    dim = broadcast_if_small(
-        carriers.select(
-            F.col("carrier_id").alias("_cid"),
-            F.col("carrier_id").alias("dim_carrier_id"),
-            "carrier_name",
-            "service_level",
-        )
+    dim = carriers.select(
+        F.col("carrier_id").alias("_cid"),
+        F.col("carrier_id").alias("dim_carrier_id"),
+        "carrier_name",
+        "service_level",
     )
     joined = per_id.join(dim, per_id["carrier_id"] == dim["_cid"], "left")
     grouped = joined.groupBy(
@@ -169,7 +166,7 @@ def service_level_performance(shipments: DataFrame, carriers: DataFrame) -> Data
         F.count_if(actual.isNotNull() & F.col("expected_delivery_date").isNotNull()
                    & (F.col("expected_delivery_date") >= actual)).alias("_on_time"),
     )
-    dim = broadcast_if_small(carriers.select(F.col("carrier_id").alias("_cid"), "service_level"))
+    dim = carriers.select(F.col("carrier_id").alias("_cid"), "service_level")
     joined = per_id.join(dim, per_id["carrier_id"] == dim["_cid"], "left")
     grouped = joined.groupBy("service_level").agg(
         F.sum("_rows").cast("long").alias("shipments"),
@@ -280,9 +277,7 @@ def carrier_daily_on_time(shipments: DataFrame, carriers: DataFrame) -> DataFram
         F.count(actual).alias("_delivered"),
         F.count_if(actual <= F.col("expected_delivery_date")).alias("_on_time"),
     )
-    dim = broadcast_if_small(
-        carriers.select(F.col("carrier_id").alias("_cid"), F.col("carrier_id").alias("dim_carrier_id"), "carrier_name")
-    )
+    dim = carriers.select(F.col("carrier_id").alias("_cid"), F.col("carrier_id").alias("dim_carrier_id"), "carrier_name")
     joined = per_key.join(dim, per_key["carrier_id"] == dim["_cid"], "left")
     grouped = joined.groupBy(F.col("dim_carrier_id").alias("carrier_id"), "carrier_name", "shipment_date").agg(
         F.sum("_rows").cast("long").alias("shipments"),

@@ -1,12 +1,9 @@
 """Left outer equi-joins from the fact table to its dimensions.
 
 Dimensions are never deduplicated: a key matching k rows yields k output rows,
-and the quality operators detect that fan-out. A dimension is broadcast only
-when the optimizer's size estimate of its projected rows is under a byte limit
-and its counted rows are under a row limit (the count of a Parquet table comes
-from its file footers); otherwise the join is left to Spark (sort-merge, with
-adaptive execution splitting skewed keys and turning the join into a broadcast
-when the runtime size turns out small).
+and the quality operators detect that fan-out. Spark picks the join: a dimension
+under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a larger one is
+shuffled, with adaptive execution splitting hot keys.
 """
 
 from __future__ import annotations
@@ -14,35 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound, in bytes of the optimizer's estimate, for broadcasting a dimension.
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-
-# Upper bound on the counted rows of a broadcast side.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def estimated_size(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, if available."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes().toString()))
-    except Exception:
-        return None
-
-
-def broadcast_if_small(
-    df: DataFrame, limit: int | None = DEFAULT_BROADCAST_LIMIT, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Hint ``df`` for broadcast when its estimated size is at most ``limit``
-    bytes and it holds at most ``max_rows`` rows (counted only when the
-    estimate passes)."""
-    if limit is None or limit <= 0:
-        return df
-    size = estimated_size(df)
-    if size is not None and size <= limit and df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+from waybill.session import stage
 
 def project_dimension(dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """Select the key and the attributes to attach, renamed as ``{source: target}``."""
@@ -54,13 +23,12 @@ def join_dimension(
     dim: DataFrame,
     key: str,
     columns: dict[str, str],
-    broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Left-join ``fact`` to the projected ``dim`` on ``key`` by exact equality.
 
     Joining by name moves ``key`` to the front of the output.
     """
-    side = broadcast_if_small(project_dimension(dim, key, columns), broadcast_limit)
+    side = project_dimension(dim, key, columns)
     return fact.join(side, on=key, how="left")
 
 
@@ -73,19 +41,19 @@ WAREHOUSE_ATTRIBUTES = {
 CARRIER_ATTRIBUTES = {"carrier_name": "carrier_name", "service_level": "service_level"}
 
 
-def join_customers(df: DataFrame, customers: DataFrame, broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     """Adds ``customer_name`` and ``customer_region``."""
-    return join_dimension(df, customers, "customer_id", CUSTOMER_ATTRIBUTES, broadcast_limit)
+    return join_dimension(df, customers, "customer_id", CUSTOMER_ATTRIBUTES)
 
 
-def join_warehouses(df: DataFrame, warehouses: DataFrame, broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def join_warehouses(df: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Adds ``warehouse_name``, ``warehouse_region`` and ``capacity``."""
-    return join_dimension(df, warehouses, "warehouse_id", WAREHOUSE_ATTRIBUTES, broadcast_limit)
+    return join_dimension(df, warehouses, "warehouse_id", WAREHOUSE_ATTRIBUTES)
 
 
-def join_carriers(df: DataFrame, carriers: DataFrame, broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def join_carriers(df: DataFrame, carriers: DataFrame) -> DataFrame:
     """Adds ``carrier_name`` and ``service_level``."""
-    return join_dimension(df, carriers, "carrier_id", CARRIER_ATTRIBUTES, broadcast_limit)
+    return join_dimension(df, carriers, "carrier_id", CARRIER_ATTRIBUTES)
 
 
 def star_join(
@@ -93,13 +61,11 @@ def star_join(
     customers: DataFrame,
     warehouses: DataFrame,
     carriers: DataFrame,
-    broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """All shipment columns followed by the seven dimension attributes."""
     joined = join_carriers(
-        join_warehouses(join_customers(shipments, customers, broadcast_limit), warehouses, broadcast_limit),
+        join_warehouses(join_customers(shipments, customers), warehouses),
         carriers,
-        broadcast_limit,
     )
     attributes = (
         list(CUSTOMER_ATTRIBUTES.values())
@@ -107,3 +73,32 @@ def star_join(
         + list(CARRIER_ATTRIBUTES.values())
     )
     return joined.select(*shipments.columns, *attributes)
+
+
+def repeated_keys(dim: DataFrame, key: str) -> DataFrame:
+    """The non-NULL keys that ``dim`` holds more than once, with their ``key_rows``."""
+    per_key = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("key_rows"))
+    return per_key.where("key_rows > 1")
+
+
+def with_joined_rows(
+    shipments: DataFrame, customers: DataFrame, warehouses: DataFrame, carriers: DataFrame | None = None
+) -> DataFrame:
+    """Add ``joined_rows``: how many rows the left joins to the dimensions make of
+    each shipment row.
+
+    Only keys stored more than once make more than one, so only those are joined.
+    The repeated customers are written out first: Spark then plans the join to the
+    shipments by their true, small size, not by that of all customers.
+    """
+    repeated = {
+        "customer_id": stage(repeated_keys(customers, "customer_id"), "repeated-customers"),
+        "warehouse_id": repeated_keys(warehouses, "warehouse_id"),
+    }
+    if carriers is not None:
+        repeated["carrier_id"] = repeated_keys(carriers, "carrier_id")
+    out = shipments.withColumn("joined_rows", F.lit(1).cast("long"))
+    for key, counts in repeated.items():
+        out = out.join(counts, key, "left")
+        out = out.withColumn("joined_rows", F.col("joined_rows") * F.coalesce("key_rows", F.lit(1))).drop("key_rows")
+    return out

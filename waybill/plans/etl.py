@@ -68,18 +68,12 @@ def enrich_clean(
     customers: DataFrame,
     warehouses: DataFrame,
     carriers: DataFrame,
-    broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Cleaned rows with the dimension attributes and delivery metrics: the
     processed rows before the customer sequence, which adds columns but never
     changes the rows. Reports and quality checks read these."""
-    joined = joins.join_carriers(
-        joins.join_warehouses(
-            joins.join_customers(clean, customers, broadcast_limit), warehouses, broadcast_limit
-        ),
-        carriers,
-        broadcast_limit,
-    )
+    joined = joins.join_warehouses(joins.join_customers(clean, customers), warehouses)
+    joined = joins.join_carriers(joined, carriers)
     return joined.transform(with_delivery_metrics)
 
 
@@ -88,7 +82,6 @@ def process_shipments(
     customers: DataFrame,
     warehouses: DataFrame,
     carriers: DataFrame,
-    broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
     ranges: int | None = None,
 ) -> DataFrame:
     """Cleaned rows with dimension attributes, delivery metrics and customer history.
@@ -96,15 +89,15 @@ def process_shipments(
     Returns the 26 processed columns. The windows cover every cleaned row of
     every status and date.
     """
-    enriched = enrich_clean(clean, customers, warehouses, carriers, broadcast_limit)
+    enriched = enrich_clean(clean, customers, warehouses, carriers)
     return with_customer_sequence(enriched, ranges).select(*schemas.PROCESSED_COLUMNS)
 
 
-def processed_rows(sources: Sources, **options) -> DataFrame:
+def processed_rows(sources: Sources) -> DataFrame:
     """The processed rows without the customer-sequence columns (same rows as
     :func:`processed_shipments`, none of its sequence work)."""
     return enrich_clean(
-        clean_shipments(sources.shipments), sources.customers, sources.warehouses, sources.carriers, **options
+        clean_shipments(sources.shipments), sources.customers, sources.warehouses, sources.carriers
     )
 
 

@@ -1,14 +1,8 @@
-"""ETL-branch reports and quality counts without the row-level customer join.
-
-Every figure below is a sum over the processed rows. A cleaned shipment stands
-for ``k_w x k_k x k_c`` processed rows, where each ``k`` is the number of
-dimension rows its key matches (1 when none does, since the joins are left
-joins). So the cleaned rows are aggregated per customer (and grouping key)
-with their warehouse and carrier match counts, from small size-checked
-broadcast tables, and only that aggregate is joined to the per-customer
-counts. The result equals aggregating the joined rows, but the join moves one
-row per customer and key instead of every shipment, and a hot customer is
-combined map-side like any other.
+"""ETL-branch reports and quality counts without building the processed rows.
+
+Every figure below is a sum over the processed rows. A cleaned shipment stands for
+as many of them as its keys match dimension rows (one where none matches, since the
+joins are left joins), so the cleaned rows are weighted by that number and summed.
 """
 
 from __future__ import annotations
@@ -45,21 +39,18 @@ def _missing(prefix: str) -> Column:
     return F.when(F.col(f"{prefix}_rows").isNull(), F.lit(1)).otherwise(F.col(f"{prefix}_null"))
 
 
-def processed_counts(sources: Sources, broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def processed_counts(sources: Sources) -> DataFrame:
     """One row: processed rows and the rows with a missing customer, warehouse
     or carrier name, as the quality report counts them."""
-    clean = clean_shipments(sources.shipments)
-    per_keys = clean.groupBy("customer_id", "warehouse_id", "carrier_id").agg(F.count(F.lit(1)).alias("_n"))
-    w = joins.broadcast_if_small(_matches(sources.warehouses, "warehouse_id", "warehouse_name", "_w"), broadcast_limit)
-    k = joins.broadcast_if_small(_matches(sources.carriers, "carrier_id", "carrier_name", "_k"), broadcast_limit)
-    keyed = per_keys.join(w, on="warehouse_id", how="left").join(k, on="carrier_id", how="left")
+    w = _matches(sources.warehouses, "warehouse_id", "warehouse_name", "_w")
+    k = _matches(sources.carriers, "carrier_id", "carrier_name", "_k")
+    keyed = clean_shipments(sources.shipments).join(w, "warehouse_id", "left").join(k, "carrier_id", "left")
     per_customer = keyed.groupBy("customer_id").agg(
-        F.sum(F.col("_n") * _rows("_w") * _rows("_k")).alias("_all"),
-        F.sum(F.col("_n") * _missing("_w") * _rows("_k")).alias("_miss_w"),
-        F.sum(F.col("_n") * _rows("_w") * _missing("_k")).alias("_miss_k"),
+        F.sum(_rows("_w") * _rows("_k")).alias("_all"),
+        F.sum(_missing("_w") * _rows("_k")).alias("_miss_w"),
+        F.sum(_rows("_w") * _missing("_k")).alias("_miss_k"),
     )
-    c = joins.broadcast_if_small(_matches(sources.customers, "customer_id", "customer_name", "_c"), broadcast_limit)
-    joined = per_customer.join(c, on="customer_id", how="left")
+    joined = per_customer.join(_matches(sources.customers, "customer_id", "customer_name", "_c"), "customer_id", "left")
 
     def total(expr: Column) -> Column:
         return F.coalesce(F.sum(expr), F.lit(0)).cast("long")
@@ -72,38 +63,22 @@ def processed_counts(sources: Sources, broadcast_limit: int | None = joins.DEFAU
     )
 
 
-def quality_report(sources: Sources, broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def quality_report(sources: Sources) -> DataFrame:
     """Source rows, processed rows and the three missing-reference counts."""
     source_rows = sources.shipments.count()
-    counts = processed_counts(sources, broadcast_limit)
+    counts = processed_counts(sources)
     return counts.select(F.lit(source_rows).cast("long").alias("source_rows"), "*")
 
 
-def _report_rollup(
-    sources: Sources,
-    keys: list[str],
-    with_carrier_name: bool,
-    sums: dict[str, Column],
-    broadcast_limit: int | None,
-) -> DataFrame:
-    """Sums of per-row amounts over the processed rows, per ``keys``."""
+def _report_rollup(sources: Sources, key: str, sums: dict[str, Column]) -> DataFrame:
+    """Sums of per-row amounts over the processed rows, per ``key``."""
     rows = clean_shipments(sources.shipments).withColumns(delivery.etl_metrics())
-    w = joins.broadcast_if_small(_matches(sources.warehouses, "warehouse_id", "warehouse_name", "_w"), broadcast_limit)
-    rows = rows.join(w, on="warehouse_id", how="left")
-    if with_carrier_name:
-        names = joins.broadcast_if_small(sources.carriers.select("carrier_id", "carrier_name"), broadcast_limit)
-        rows = rows.join(names, on="carrier_id", how="left")
-        weight = _rows("_w")
+    if key == "carrier_name":
+        rows = joins.with_joined_rows(rows, sources.customers, sources.warehouses)
+        rows = joins.join_dimension(rows, sources.carriers, "carrier_id", {key: key})
     else:
-        k = joins.broadcast_if_small(_matches(sources.carriers, "carrier_id", "carrier_name", "_k"), broadcast_limit)
-        rows = rows.join(k, on="carrier_id", how="left")
-        weight = _rows("_w") * _rows("_k")
-    partial = rows.groupBy("customer_id", *keys).agg(
-        *[F.sum(expr * weight).alias(name) for name, expr in sums.items()]
-    )
-    c = joins.broadcast_if_small(_matches(sources.customers, "customer_id", "customer_name", "_c"), broadcast_limit)
-    joined = partial.join(c, on="customer_id", how="left")
-    return joined.groupBy(*keys).agg(*[F.sum(F.col(name) * _rows("_c")).alias(name) for name in sums])
+        rows = joins.with_joined_rows(rows, sources.customers, sources.warehouses, sources.carriers)
+    return rows.groupBy(key).agg(*[F.sum(expr * F.col("joined_rows")).alias(name) for name, expr in sums.items()])
 
 
 def _mean(total: str, rows: str) -> Column:
@@ -111,19 +86,17 @@ def _mean(total: str, rows: str) -> Column:
     return F.when(F.col(rows) > 0, F.col(total).cast("double") / F.col(rows).cast("double"))
 
 
-def carrier_performance(sources: Sources, broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def carrier_performance(sources: Sources) -> DataFrame:
     """Per carrier name over the processed rows: total cost and mean delay."""
     delay = F.col("delay_days")
     sums = _report_rollup(
         sources,
-        ["carrier_name"],
-        True,
+        "carrier_name",
         {
             "_cost": F.col("shipping_cost"),
             "_delay": delay.cast("long"),
             "_delayed_rows": F.when(delay.isNotNull(), F.lit(1)).otherwise(F.lit(0)),
         },
-        broadcast_limit,
     )
     return sums.select(
         "carrier_name",
@@ -132,14 +105,13 @@ def carrier_performance(sources: Sources, broadcast_limit: int | None = joins.DE
     )
 
 
-def regional_performance(sources: Sources, broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def regional_performance(sources: Sources) -> DataFrame:
     """Per destination region over the processed rows: total cost, mean delay,
     on-time rate."""
     delay, flag = F.col("delay_days"), F.col("on_time_flag")
     sums = _report_rollup(
         sources,
-        ["destination_region"],
-        False,
+        "destination_region",
         {
             "_cost": F.col("shipping_cost"),
             "_delay": delay.cast("long"),
@@ -147,7 +119,6 @@ def regional_performance(sources: Sources, broadcast_limit: int | None = joins.D
             "_on_time": flag.cast("long"),
             "_flagged_rows": F.when(flag.isNotNull(), F.lit(1)).otherwise(F.lit(0)),
         },
-        broadcast_limit,
     )
     return sums.select(
         "destination_region",
@@ -157,7 +128,7 @@ def regional_performance(sources: Sources, broadcast_limit: int | None = joins.D
     )
 
 
-def processed_rows_by_region(sources: Sources, broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def processed_rows_by_region(sources: Sources) -> DataFrame:
     """Processed rows per destination region."""
-    sums = _report_rollup(sources, ["destination_region"], False, {"_rows": F.lit(1)}, broadcast_limit)
+    sums = _report_rollup(sources, "destination_region", {"_rows": F.lit(1)})
     return sums.select("destination_region", F.col("_rows").cast("long").alias("etl_rows"))

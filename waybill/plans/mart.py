@@ -20,8 +20,6 @@ from waybill.operators import joins
 from waybill.sources import sinks
 from waybill.sources.tables import Sources
 
-STAGING_MODELS = ("stg_shipments", "stg_customers", "stg_carriers", "stg_warehouses")
-
 
 def stg_shipments(shipments: DataFrame) -> DataFrame:
     """Every raw shipment row and column: no filter, no dedup."""
@@ -47,7 +45,6 @@ def enrich_shipments(
     customers: DataFrame,
     warehouses: DataFrame,
     carriers: DataFrame,
-    broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Raw shipments with customer, warehouse and carrier names and the delay and
     cancellation flags; 20 columns. Unmatched keys give NULL attributes and a
@@ -57,27 +54,24 @@ def enrich_shipments(
         customers,
         "customer_id",
         {"customer_name": "customer_name", "city": "customer_city", "region": "customer_region"},
-        broadcast_limit,
     )
     joined = joins.join_dimension(
         joined,
         warehouses,
         "warehouse_id",
         {"warehouse_name": "warehouse_name", "region": "warehouse_region"},
-        broadcast_limit,
     )
-    joined = joins.join_dimension(joined, carriers, "carrier_id", {"carrier_name": "carrier_name"}, broadcast_limit)
+    joined = joins.join_dimension(joined, carriers, "carrier_id", {"carrier_name": "carrier_name"})
     return joined.withColumns(delivery.mart_flags()).select(*schemas.ENRICHED_COLUMNS)
 
 
-def shipments_enriched(sources: Sources, **options) -> DataFrame:
+def shipments_enriched(sources: Sources) -> DataFrame:
     """The enriched table from the staging models of the four raw tables."""
     return enrich_shipments(
         stg_shipments(sources.shipments),
         stg_customers(sources.customers),
         stg_warehouses(sources.warehouses),
         stg_carriers(sources.carriers),
-        **options,
     )
 
 
@@ -119,80 +113,37 @@ def warehouse_performance(enriched: DataFrame, warehouses: DataFrame) -> DataFra
     return attach_warehouse(performance_by(enriched, "warehouse_id"), warehouses)
 
 
-def _key_counts(dim: DataFrame, key: str, name: str) -> DataFrame:
-    return dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
-def performance_rollup(
-    sources: Sources,
-    keys: dict[str, Column],
-    with_carrier_name: bool = False,
-    broadcast_limit: int | None = joins.DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+def performance_rollup(sources: Sources, keys: dict[str, Column], with_carrier_name: bool = False) -> DataFrame:
     """The eight mart measures over the enriched rows, grouped by ``keys``
     (expressions over shipment columns, plus ``carrier_name`` when
     ``with_carrier_name``), without building the enriched rows.
 
-    Every measure is a sum of per-row amounts, and a shipment row stands for as
-    many enriched rows as its keys match dimension rows (at least one, since
-    the joins are left joins). So the fact is aggregated per customer and
-    grouping key with each row weighted by its warehouse and carrier matches
-    (small dimensions, joined by size-checked broadcast), then joined to the
-    per-customer match counts and summed again. The shuffle to the customers
-    side moves one row per customer and key instead of every shipment, and a
-    hot customer is combined map-side like any other.
+    Every measure is a sum of per-row amounts, so each shipment row counts as many
+    times as the joins would repeat it (:func:`joins.with_joined_rows`). The one
+    shuffle moves partial sums per grouping key.
     """
     rows = stg_shipments(sources.shipments).withColumns(delivery.mart_flags()).withColumns(keys)
-    rows = rows.join(
-        joins.broadcast_if_small(_key_counts(sources.warehouses, "warehouse_id", "_kw"), broadcast_limit),
-        on="warehouse_id",
-        how="left",
-    )
     names = list(keys)
     if with_carrier_name:
-        carrier_rows = joins.broadcast_if_small(sources.carriers.select("carrier_id", "carrier_name"), broadcast_limit)
-        rows = rows.join(carrier_rows, on="carrier_id", how="left").withColumn("_kk", F.lit(1).cast("long"))
+        rows = joins.with_joined_rows(rows, sources.customers, sources.warehouses)
+        rows = joins.join_dimension(rows, sources.carriers, "carrier_id", {"carrier_name": "carrier_name"})
         names.append("carrier_name")
     else:
-        rows = rows.join(
-            joins.broadcast_if_small(_key_counts(sources.carriers, "carrier_id", "_kk"), broadcast_limit),
-            on="carrier_id",
-            how="left",
-        )
-    w = F.coalesce(F.col("_kw"), F.lit(1)) * F.coalesce(F.col("_kk"), F.lit(1))
-    cost, delay = F.col("shipping_cost"), F.col("delivery_delay_days")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, w))
-
-    partial = rows.groupBy("customer_id", *names).agg(
-        F.sum(w).alias("_n"),
-        weighted(F.col("status") == F.lit("Delivered")).alias("_dlv"),
-        weighted(F.col("is_delayed") == 1).alias("_dly"),
-        weighted(F.col("is_cancelled") == 1).alias("_cnc"),
-        F.sum(cost * w).alias("_cost"),
-        weighted(cost.isNotNull()).alias("_cost_n"),
-        F.sum(delay.cast("long") * w).alias("_delay"),
-        weighted(delay.isNotNull()).alias("_delay_n"),
-    )
-    customer_counts = joins.broadcast_if_small(
-        _key_counts(sources.customers, "customer_id", "_kc"), broadcast_limit
-    )
-    f = F.coalesce(F.col("_kc"), F.lit(1))
-    joined = partial.join(customer_counts, on="customer_id", how="left")
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(F.col(name) * f), F.lit(0)).cast("long")
-
-    sums = joined.groupBy(*names).agg(
-        total("_n").alias("total_shipments"),
-        total("_dlv").alias("delivered_shipments"),
-        total("_dly").alias("delayed_shipments"),
-        total("_cnc").alias("cancelled_shipments"),
-        F.sum(F.col("_cost") * f).alias("_cost"),
-        total("_cost_n").alias("_cost_n"),
-        F.sum(F.col("_delay") * f).alias("_delay"),
-        total("_delay_n").alias("_delay_n"),
+        rows = joins.with_joined_rows(rows, sources.customers, sources.warehouses, sources.carriers)
+    n, cost, delay = F.col("joined_rows"), F.col("shipping_cost"), F.col("delivery_delay_days")
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+
+    sums = rows.groupBy(*names).agg(
+        F.sum(n).alias("total_shipments"),
+        total(F.col("status") == F.lit("Delivered")).alias("delivered_shipments"),
+        total(F.col("is_delayed") == 1).alias("delayed_shipments"),
+        total(F.col("is_cancelled") == 1).alias("cancelled_shipments"),
+        F.sum(cost * n).alias("_cost"),
+        total(cost.isNotNull()).alias("_cost_n"),
+        F.sum(delay.cast("long") * n).alias("_delay"),
+        total(delay.isNotNull()).alias("_delay_n"),
     )
     cents = measures.rounded_ratio(measures.cents(F.col("_cost")), F.col("_cost_n"), 0, precision=38)
     return sums.select(
@@ -245,13 +196,8 @@ def warehouse_rollup(sources: Sources) -> DataFrame:
 
 def attach_warehouse(per_warehouse: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Name, region and capacity of each warehouse id, and shipments per capacity."""
-    attrs = joins.broadcast_if_small(
-        warehouses.select(
-            "warehouse_id",
-            "warehouse_name",
-            F.col("region").alias("warehouse_region"),
-            "capacity",
-        )
+    attrs = warehouses.select(
+        "warehouse_id", "warehouse_name", F.col("region").alias("warehouse_region"), "capacity"
     )
     out = per_warehouse.join(attrs, on="warehouse_id", how="left")
     return out.select(

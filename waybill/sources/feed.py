@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from waybill import schemas
-from waybill.operators.joins import broadcast_if_small
 from waybill.operators.sequence import global_sequence
 from waybill.session import stage
 
@@ -47,9 +46,7 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 def validate_feed(feed: DataFrame, carriers: DataFrame) -> DataFrame:
     """Every distinct line with its typed fields, ``reason`` (the first invalid
     field, NULL when valid) and ``raw_value`` (that field's text)."""
-    names = broadcast_if_small(
-        carriers.select(F.col("carrier_name").alias("carrier"), F.col("carrier_id").alias("_carrier_id"))
-    )
+    names = carriers.select(F.col("carrier_name").alias("carrier"), F.col("carrier_id").alias("_carrier_id"))
     lines = distinct_lines(feed).join(names, on="carrier", how="left")
     typed = lines.withColumns(
         {
@@ -127,7 +124,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     else:
         if "file_name" in keys:
             # Only the stored lines of the files in this batch can repeat it.
-            files = broadcast_if_small(rows.select("file_name").distinct())
+            files = rows.select("file_name").distinct()
             stored = stored.join(files, on="file_name", how="left_semi")
         fresh = rows.join(stored.distinct(), on=keys, how="left_anti")
     fresh = stage(fresh, "feed-append")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waybill import schemas
-from waybill.operators.joins import broadcast_if_small
 
 # The all-text layout of an exported record, in field order.
 FLAT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in schemas.FEED_FIELDS])
@@ -27,7 +26,7 @@ _CSV_OPTIONS = {
 def flat_records(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
     """The shipments as text fields: ISO dates, amounts with two places, the
     carrier's name for its id (NULL when unmatched)."""
-    names = broadcast_if_small(carriers.select("carrier_id", F.col("carrier_name").alias("carrier")))
+    names = carriers.select("carrier_id", F.col("carrier_name").alias("carrier"))
     joined = shipments.join(names, on="carrier_id", how="left")
     text = {
         "shipment_date": F.date_format("shipment_date", "yyyy-MM-dd"),
