@@ -9,7 +9,7 @@ import pytest
 
 from compare import assert_same
 from waybill import queries
-from waybill.operators import checks_sql, events_sql
+from waybill.operators import checks_sql, events_sql, planning_sql
 from waybill.plans import daily_sql, etl_sql, mart_sql
 from waybill.sources import feed_sql
 
@@ -70,6 +70,10 @@ CASES = {
     "shipment_status_history": events_sql.SHIPMENT_STATUS_HISTORY_SQL,
     "late_deliveries_by_route": checks_sql.LATE_DELIVERIES_BY_ROUTE_SQL,
     "carrier_daily_on_time": checks_sql.CARRIER_DAILY_ON_TIME_SQL,
+    "status_transition_times": events_sql.STATUS_TRANSITION_TIMES_SQL,
+    "warehouse_daily_backlog": planning_sql.WAREHOUSE_DAILY_BACKLOG_SQL,
+    "customer_churn_gap": planning_sql.CUSTOMER_CHURN_GAP_SQL,
+    "freight_cost_audit": planning_sql.FREIGHT_COST_AUDIT_SQL,
     "repeated_feed_files": feed_sql.REPEATED_FEED_FILES_SQL,
 }
 

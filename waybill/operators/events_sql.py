@@ -38,3 +38,19 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time AT TIME ZONE 'UTC') AT TIME ZONE
 FROM ({_DISTINCT_EVENTS})
 GROUP BY 1, 2, 3
 """
+
+STATUS_TRANSITION_TIMES_SQL = f"""
+WITH events AS (
+  SELECT *, lag(status) OVER (PARTITION BY shipment_id ORDER BY event_time, update_id) AS earlier
+  FROM ({_DISTINCT_EVENTS}) WHERE shipment_id IS NOT NULL
+),
+stays AS (
+  SELECT lag(status) OVER w AS from_status, status AS to_status,
+         (epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 3.6e9 AS hours
+  FROM events WHERE earlier IS DISTINCT FROM status
+  WINDOW w AS (PARTITION BY shipment_id ORDER BY event_time, update_id)
+)
+SELECT from_status, to_status, count(*) AS transitions, avg(hours) AS mean_hours,
+       quantile_disc(hours, 0.5) AS p50_hours, quantile_disc(hours, 0.9) AS p90_hours
+FROM stays WHERE from_status IS NOT NULL GROUP BY ALL
+"""

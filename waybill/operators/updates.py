@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from waybill import schemas
 from waybill.session import new_run_dir
@@ -103,6 +104,30 @@ def shipment_status_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def status_transition_times(updates: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per pair of statuses: how often shipments pass from one to the other, and the
+    mean, median and 90th percentile of the hours between.
+
+    A stay lasts while a shipment's events, in event order, repeat one status; a
+    transition takes from the beginning of one stay to that of the next. Copies of
+    an event are neighbours with equal status, so they fall into one stay.
+    """
+    in_order = Window.partitionBy("shipment_id").orderBy("event_time", "update_id")
+    before = F.lag(F.struct("status", "event_time")).over(in_order)
+    events = updates.where(F.col("shipment_id").isNotNull()).select("shipment_id", "update_id", "event_time", "status")
+    stays = events.withColumn("_before", before).where(
+        F.col("_before").isNull() | ~F.col("_before.status").eqNullSafe(F.col("status"))
+    )
+    moves = stays.withColumn("_before", before).where(F.col("_before").isNotNull())
+    hours = (F.unix_micros("event_time") - F.unix_micros("_before.event_time")) / F.lit(3.6e9)
+    per = moves.groupBy(F.col("_before.status").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.avg(hours).alias("mean_hours"),
+        F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return per.select("*", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours")).drop("_q")
+
+
 def arrival_lag_seconds() -> F.Column:
     """Seconds from an event to its arrival; negative if it arrived first."""
     return (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))).cast("double") / 1e6

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions import delivery
-from waybill.operators import analytics, cleaning, joins, quality, reports, updates
+from waybill.operators import analytics, cleaning, joins, planning, quality, reports, updates
 from waybill.plans import daily, etl, etl_rollups, mart
 from waybill.session import ensure_checkpoint_dir, new_database, new_run_dir
 from waybill.sources import feed, flat_csv, ranged, sinks
@@ -438,3 +438,31 @@ def carrier_daily_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing files whose lines are stored more than once."""
     return feed.repeated_feed_files(read_table(spark, source_dir, "shipment_feed"))
+
+
+def status_transition_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how fast shipments pass from one status to another."""
+    return updates.status_transition_times(read_table(spark, source_dir, "shipment_updates"))
+
+
+# --- planning -----------------------------------------------------------------
+
+
+def warehouse_daily_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open shipments per origin warehouse and day of the first half of 2026."""
+    return planning.warehouse_daily_backlog(_shipments(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+
+
+def customer_churn_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers silent for over three times their own mean gap, as of 2026-06-30."""
+    return planning.customer_churn_gap(_shipments(spark, source_dir))
+
+
+def freight_cost_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments billed far from what their carrier charges for that weight."""
+    return planning.freight_cost_audit(_shipments(spark, source_dir))
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of late arrival of every shipment from 2026-06-01 on."""
+    return planning.late_delivery_risk(_shipments(spark, source_dir))
