@@ -25,6 +25,7 @@ CASES = {
     "processed_shipments": etl_sql.PROCESSED_SHIPMENTS_SQL,
     "partitioned_output": etl_sql.PARTITIONED_OUTPUT_SQL,
     "etl_run": etl_sql.ETL_RUN_SQL,
+    "quarantine_run": etl_sql.QUARANTINE_RUN_SQL,
     "daily_run": daily_sql.DAILY_RUN_SQL,
     "source_load": etl_sql.SOURCE_LOAD_SQL,
     "csv_export": feed_sql.CSV_EXPORT_SQL,

@@ -165,3 +165,19 @@ UNION ALL SELECT 'carriers', count(*) FROM carriers
 ETL_RUN_SQL = QUALITY_GATE_SQL
 
 SOURCE_LOAD_SQL = TABLE_COUNTS_SQL
+
+QUARANTINE_RUN_SQL = """
+WITH stored AS (SELECT *, count(*) AS copies FROM shipments GROUP BY ALL),
+judged AS (
+  SELECT *, CASE
+    WHEN shipment_id IS NULL OR customer_id IS NULL OR warehouse_id IS NULL THEN 'missing_key'
+    WHEN (package_weight_kg > 0 AND shipping_cost >= 0) IS NOT TRUE THEN 'invalid_measure'
+    WHEN NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = s.customer_id)
+      OR NOT EXISTS (SELECT 1 FROM warehouses w WHERE w.warehouse_id = s.warehouse_id)
+      OR NOT EXISTS (SELECT 1 FROM carriers k WHERE k.carrier_id = s.carrier_id) THEN 'missing_reference'
+  END AS own_reason FROM stored s
+)
+SELECT * EXCLUDE (own_reason), coalesce(own_reason, CASE
+  WHEN count(*) FILTER (WHERE own_reason IS NULL) OVER (PARTITION BY shipment_id) > 1 THEN 'conflicting_versions'
+END) AS reason FROM judged
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import analytics, cleaning, joins, planning, quality, reports, updates
-from waybill.plans import daily, etl, etl_rollups, mart
+from waybill.plans import daily, etl, etl_rollups, mart, quarantine
 from waybill.session import ensure_checkpoint_dir, new_database, new_run_dir
 from waybill.sources import feed, flat_csv, ranged, sinks
 from waybill.sources.tables import load_sources, read_table
@@ -109,6 +109,15 @@ def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.gate_row_frame(spark, result.gate)
 
 
+def quarantine_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every sound shipment and set the bad rows aside; one row per distinct
+    shipment row with the reason against it, if any."""
+    run, database = new_run_dir(spark, "quarantine_run"), new_database(spark, "quarantine_run")
+    return quarantine.run_with_quarantine(
+        spark, load_sources(spark, source_dir), run + "/shipments", f"{database}.shipments_quarantine"
+    )
+
+
 def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily run (ETL, models, tests with retries); one outcome row per step."""
     run = new_run_dir(spark, "daily_run")
