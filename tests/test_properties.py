@@ -36,4 +36,7 @@ def test_zero_denominator_is_null(spark):
 def test_one_window_for_both_history_columns(spark):
     seq = etl.with_customer_sequence(etl.processed_rows(golden_sources(spark)))
     plan = seq._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Window [") == 1
+    # The other windows run over one summary row per customer and range.
+    over_rows = [line for line in plan.splitlines() if "Window [" in line and "shipment_date" in line]
+    assert len(over_rows) == 1
+    assert "row_number()" in over_rows[0] and "lag(shipment_date" in over_rows[0]

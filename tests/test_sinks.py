@@ -60,7 +60,7 @@ def test_csv_round_trip_with_awkward_text(spark, tmp_path):
 
 
 def test_managed_table_load_and_created_at_default(spark):
-    database = "waybill_test_fact_load"
+    database = "waybill_test_customer_load"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     customers = spark.createDataFrame([("C1", "n", None, None, None)], "customer_id string, customer_name string, email string, city string, region string")
     load_time = dt.datetime(2026, 1, 1, 12, 0)
