@@ -142,6 +142,27 @@ def test_near_duplicates_group_copies_and_leave_others(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 0 if found[8] == 0 else 8, 9: 9, 10: 9}
 
 
+@pytest.mark.parametrize("block", [near_text.BLOCK, 40])
+def test_edited_copies_without_their_original_form_all_classes(spark, monkeypatch, block):
+    monkeypatch.setattr(near_text, "BLOCK", block)
+    random.seed(7)
+    base = [f"w{k}" for k in range(300)]
+    texts = []
+    for _ in range(300):  # each changed word has a name of its own
+        places = set(random.sample(range(300), random.randint(3, 6)))
+        texts.append(" ".join(f"x{random.random()}".replace(".", "") if k in places else w for k, w in enumerate(base)))
+    runs = [near_text.word_runs(near_text.word_hashes(pa.array([t]))[0]) for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and near_text.aligned_share(runs[a], runs[b]) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_text.near_duplicates(rows_of(spark, texts)).orderBy("doc_id").collect()
+    assert 1 < len(set(group)) < 250
+    assert [r.class_id for r in found] == group
+
+
 def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:

@@ -4,8 +4,9 @@ A text is the sequence of its runs of five words, repeated runs told apart by
 their occurrence. Order min-hash draws from each text, for many hash functions,
 the runs with the smallest hashes and keeps them in text order: two texts share
 such a sketch the more likely, the more runs they have in common in the same
-order. Texts that share a sketch are candidates; aligning their runs within a
-band around the diagonal decides.
+order. Texts that share a sketch are candidates. All of them are compared: counting
+the runs in common rules most pairs out, and aligning the runs within a band around
+the diagonal decides on the others.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SIMILARITY = 0.8
 SKETCHES = 30
 SKETCH_RUNS = 4
 
+#: Texts of up to 500 words that are compared with each other at once; longer texts count for more.
+BLOCK = 1000
+
 _WORD = r"[^\p{L}\p{N}]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,7 +128,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    """doc_id, digest of the text's words (null without any), and its sketches."""
+    """doc_id, digest of the text's words (null without any), its sketches, and its load in a block."""
 
     def sketch(batches):
         for batch in in_parts(batches):
@@ -133,34 +137,107 @@ def _sketched(documents: DataFrame) -> DataFrame:
             digests = [hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None for words in texts]
             sketches = [order_sketches(word_runs(words)) if len(words) else None for words in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "sketches"],
+                [
+                    batch.column("doc_id"),
+                    pa.array(digests, pa.binary()),
+                    pa.array(sketches, pa.list_(pa.int64())),
+                    pa.array([1 + len(words) // 500 for words in texts], pa.int64()),
+                ],
+                names=["doc_id", "digest", "sketches", "load"],
             )
 
-    return documents.mapInArrow(sketch, "doc_id long, digest binary, sketches array<long>")
+    return documents.mapInArrow(sketch, "doc_id long, digest binary, sketches array<long>, load long")
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of text ids with their aligned share, where it reaches ``similarity``."""
+def shared_runs(runs: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many runs each text of ``left`` has in common with each of ``right``, in any order."""
+    flat, owner = np.concatenate(runs), np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    values, column, held = np.unique(flat, return_inverse=True, return_counts=True)
+    repeated = held > 1
+    column, owner = (np.cumsum(repeated) - 1)[column[repeated[column]]], owner[repeated[column]]
+    common = np.zeros((len(left), len(right)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for first in range(0, int(repeated.sum()), 4096):
+        part = slice(*np.searchsorted(column, [first, first + 4096]))
+        holds = np.zeros((len(runs), min(4096, int(repeated.sum()) - first)), np.float32)
+        holds[owner[part], column[part] - first] = 1
+        common += holds[left] @ holds[right].T
+    return common
 
-    def align(batches):
-        for batch in in_parts(batches):
-            sides = []
-            for column in ("text_a", "text_b"):
-                hashes, ends = word_hashes(batch.column(column))
-                sides.append(map(word_runs, np.split(hashes, ends[:-1])))
-            share = [aligned_share(x, y, similarity) for x, y in zip(*sides, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(share, pa.float64())], names=["a", "b", "share"]
-            )
 
-    return (
-        pairs.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(align, "a long, b long, share double")
-        .where(F.col("share") >= similarity)
+def block_links(runs: list[np.ndarray], left: np.ndarray, right: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all texts that links between ``left`` and ``right`` connect.
+
+    The runs in common in any order are at least those in the same order, so pairs
+    with too few of them need no alignment, nor do texts that are connected already.
+    """
+    sizes = np.array([len(r) for r in runs], float)
+    common = shared_runs(runs, left, right).astype(float)
+    near = common >= similarity * (sizes[left][:, None] + sizes[right] - common) - 1e-6
+    rows, columns = np.nonzero(near)
+    group, links = list(range(len(runs))), []
+    for a, b in zip(left[rows].tolist(), right[columns].tolist(), strict=True):
+        if group[a] != group[b] and aligned_share(runs[a], runs[b], similarity) >= similarity:
+            links.append((a, b))
+            kept, joined = group[a], group[b]
+            group = [kept if g == joined else g for g in group]
+    return links
+
+
+def _links(blocks: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the texts of each pair of blocks.
+
+    ``blocks`` has the group's component and sketch, the two blocks' numbers low and
+    high, and the text_id, text and own block of each text in them.
+    """
+
+    def link(table: pa.Table) -> pa.Table:
+        ids = table.column("text_id").to_numpy()
+        hashes, ends = word_hashes(table.column("text").combine_chunks())
+        runs = [word_runs(words) for words in np.split(hashes, ends[:-1])]
+        low, high, block = (table.column(name).to_numpy() for name in ("low", "high", "block"))
+        found = block_links(runs, np.flatnonzero(block == low), np.flatnonzero(block == high), similarity)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return blocks.groupBy("component", "sketch", "low", "high").applyInArrow(link, "a long, b long")
+
+
+def _candidate_groups(texts: DataFrame) -> DataFrame:
+    """Groups in which all texts that share a sketch meet: component, sketch, text_id and blocks.
+
+    Texts connected by shared sketches are one group (sketch 0). Where such a group
+    is large and its sketches together have fewer pairs than it has itself, each
+    sketch is a group of its own. ``blocks`` is the number of blocks to compare.
+    """
+    sketch_rows = texts.select(F.explode("sketches").alias("sketch"), "text_id", "load")
+    shared = sketch_rows.groupBy("sketch").agg(
+        F.count("*").alias("n"), F.min("text_id").alias("first"), F.sum("load").alias("sketch_load")
+    )
+    members = stage(sketch_rows.join(shared.where("n > 1"), "sketch"), "candidates")
+    components = connected_components(members.select(F.col("text_id").alias("a"), F.col("first").alias("b")).distinct())
+    candidates = stage(
+        members.groupBy("text_id")
+        .agg(F.sum("n").alias("pairs"), F.max("load").alias("load"))
+        .join(components.withColumnRenamed("node", "text_id"), "text_id"),
+        "candidate-ids",
     )
+    # At most one in BLOCK of the loads is a large group, so these are few.
+    large = (
+        candidates.groupBy("component")
+        .agg(F.sum("load").alias("total"), F.count("*").alias("n"), F.sum("pairs").alias("pairs"))
+        .where(F.col("total") > BLOCK)
+        .select("component", F.ceil(F.col("total") / BLOCK).alias("blocks"), (F.col("n") * F.col("n") > F.col("pairs")).alias("sparse"))
+    )
+    placed = candidates.select("text_id", "component").join(F.broadcast(large), "component", "left")
+    whole = placed.where("not coalesce(sparse, false)").select(
+        "component", F.lit(0).cast("long").alias("sketch"), "text_id", F.coalesce("blocks", F.lit(1)).alias("blocks")
+    )
+    by_sketch = members.join(placed.where("sparse").select("text_id", "component"), "text_id").select(
+        "component", "sketch", "text_id", F.ceil(F.col("sketch_load") / BLOCK).alias("blocks")
+    )
+    return whole.union(by_sketch)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -173,39 +250,32 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     costs one comparison. Null texts and texts without a word are in a class of
     their own; rows with a null doc_id have a null class and aren't kept.
 
-    The texts that share a sketch are each compared with two of them: the one that
-    shares most sketches with other texts, which is as a rule the original of a
-    group of edited copies, and the one with the smallest id. So the work follows
-    the number of texts, not of pairs, in groups of any size.
+    All texts that share a sketch are compared, so a group of edited copies is found
+    whole also without its original. Large groups are split into blocks, and each
+    pair of blocks is compared on its own.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = stage_from_texts(_sketched(documents), "sketches")
     texts = stage(
         sketched.where("digest is not null and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "sketches")).alias("first"))
-        .select("digest", F.col("first.doc_id").alias("text_id"), "first.sketches"),
+        .agg(F.min(F.struct("doc_id", "sketches", "load")).alias("first"))
+        .select("digest", F.col("first.doc_id").alias("text_id"), "first.sketches", "first.load"),
         "texts",
     )
-    sketch_rows = texts.select(F.explode("sketches").alias("sketch"), "text_id")
-    shared = sketch_rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    members = stage(sketch_rows.join(shared, "sketch"), "candidates")
-    candidates = stage(members.groupBy("text_id").agg(F.sum("n").alias("company")), "candidate-ids")
-    candidate_texts = stage(
-        documents.join(candidates, F.col("doc_id") == F.col("text_id")).select("text_id", "text"), "candidate-texts"
-    )
-    members = stage(members.drop("n").join(candidates, "text_id"), "company")
-    centres = members.groupBy("sketch").agg(
-        F.max_by("text_id", F.struct("company", -F.col("text_id"))).alias("hub"), F.min("text_id").alias("first")
-    )
-    pairs = (
-        members.join(centres, "sketch")
-        .select("text_id", F.explode(F.array("hub", "first")).alias("centre"))
-        .where("text_id <> centre")
-        .select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b"))
-        .distinct()
+    groups = stage(_candidate_groups(texts), "groups")
+    # Most texts have no candidate: the others are picked first, so that only they are shuffled.
+    candidates = stage(groups.select("text_id").distinct(), "candidate-ids")
+    candidate_texts = stage(documents.withColumnRenamed("doc_id", "text_id").join(candidates, "text_id"), "candidate-texts")
+    own_block = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
+    blocks = (
+        groups.join(candidate_texts, "text_id")
+        .withColumn("block", own_block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("component", "sketch", "low", "high", "block", "text_id", "text")
     )
-    links = stage_from_texts(_aligned(stage(pairs, "pairs"), candidate_texts, similarity), "links")
+    links = stage_from_texts(_links(blocks, similarity), "links")
     classes = connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class_id"))
 
     own_class = F.coalesce("class_id", "text_id", "doc_id")
