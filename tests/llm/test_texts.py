@@ -32,7 +32,6 @@ def rows_of(spark, texts, **columns):
 @pytest.fixture(scope="module")
 def plain_encoder():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

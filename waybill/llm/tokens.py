@@ -4,11 +4,13 @@ The tokenizer splits a text into words by a fixed pattern and then merges the
 bytes of each word on its own, so a word has the same ids wherever it stands.
 Most words of a corpus repeat; keeping the ids of the words met makes the
 encoding several times faster than encoding each text in one call, with equal
-ids.
+ids. Texts that contain an added token of the tokenizer, such as an end mark, are
+left to the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 from array import array
 from string import punctuation
 
@@ -53,12 +55,13 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer given as the JSON text of its file.
 
     ``encode(text)`` returns the ids as little-endian unsigned 32-bit bytes,
-    equal to those of ``Tokenizer.encode(text, add_special_tokens=False)``; the
-    names of special tokens in a text are ordinary text.
+    equal to those of ``Tokenizer.encode(text, add_special_tokens=False)``.
     """
 
     def __init__(self, tokenizer_json: str, cache_entries: int = CACHE_ENTRIES):
-        self._model = Tokenizer.from_str(tokenizer_json).model
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._model = self._tokenizer.model
+        self._added = [token["content"] for token in json.loads(tokenizer_json).get("added_tokens") or []]
         self._symbols = _byte_symbols()
         self._space = self._symbols[32]
         self._split = regex.compile(WORD_PATTERN).findall
@@ -93,6 +96,8 @@ class TextEncoder:
         return self._encode_run(" " + chunk)
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         # A single space between two non-blank characters always begins a word,
         # so the text may be cut there. Other blanks are left to the pattern.
         first, *rest = text.split(" ")
