@@ -209,6 +209,20 @@ def test_page_text(spark):
     assert found == {1: "Fish & chips\nShort.\nWith a link and more words in the line.", 2: "", 3: "", 4: ""}
 
 
+def test_page_text_after_links():
+    tree = html_text.grow_tree(html_text.labelled_blocks())
+    menu = "<nav><a href=/>Home</a><ul><li><a href=/n>News</a><li><a href=/a>About us</a></ul></nav>"
+    long = " ".join(["word"] * 60)
+    article = f"<h1>Fish and chips</h1><p>{long}</p><p><a href=x>Read the first part here</a></p><p>{long} more</p><p>The end.</p>"
+    expected = f"Fish and chips\n{long}\nRead the first part here\n{long} more\nThe end."
+    assert html_text.main_text(f"{menu}<article>{article}</article>", tree) == expected
+    assert html_text.main_text(f"{menu}<article><p>{long}</p></article>", tree) == long
+    linked = "<p><a href=x>Read the first part here</a></p><p>The end.</p>"
+    assert html_text.main_text(f"<article><p>{long}</p>{linked}</article>", tree).endswith("\nThe end.")
+    unnamed = "<ul><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
+    assert html_text.main_text(f"{unnamed}<div><p>{long}</p><p>{long}</p></div>", tree) == f"{long}\n{long}"
+
+
 def test_quality_on_held_out_texts(spark):
     random.seed(4)
     prose = lambda: " ".join("".join(random.choices("aeinrst", k=random.randint(2, 9))) for _ in range(random.randint(1, 80))) + "."

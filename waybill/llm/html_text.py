@@ -144,6 +144,41 @@ LABELLED_BLOCKS = """
 31 0.1 0 0.0 40 0.0 0 0 1
 40 0.0 31 0.1 0 0.0 0 0 1
 24 0.9 50 0.0 12 1.0 0 0 0
+5 0.0 6 0.6 4 1.0 1 0 1
+14 0.0 40 0.0 0 0.0 0 0 1
+60 0.0 6 0.6 60 0.0 0 0 1
+5 0.0 4 1.0 4 1.0 1 0 1
+30 0.45 4 1.0 0 0.0 1 0 1
+60 0.0 40 0.0 4 1.0 1 0 1
+2 0.0 40 0.0 60 0.0 1 0 1
+2 0.0 40 0.0 60 0.0 0 0 1
+14 0.0 40 0.0 60 0.0 0 0 1
+2 0.0 6 0.6 4 1.0 1 0 1
+14 0.0 40 0.0 4 1.0 0 0 1
+2 0.0 6 0.6 0 0.0 1 0 1
+60 0.0 40 0.0 0 0.0 0 0 1
+30 0.45 4 1.0 4 1.0 1 0 1
+2 0.0 40 0.0 0 0.0 0 0 1
+5 0.0 4 1.0 60 0.0 1 0 1
+30 0.45 40 0.0 60 0.0 1 0 1
+5 0.0 40 0.0 4 1.0 0 0 1
+2 0.0 6 0.6 60 0.0 1 0 1
+5 0.0 4 1.0 60 0.0 0 0 1
+14 0.0 4 1.0 0 0.0 1 0 1
+30 0.45 6 0.6 0 0.0 1 0 1
+2 0.0 4 1.0 4 1.0 1 0 1
+14 0.0 40 0.0 60 0.0 1 0 1
+60 0.0 40 0.0 4 1.0 0 0 1
+14 0.0 4 1.0 4 1.0 1 0 1
+30 0.45 40 0.0 60 0.0 0 0 1
+2 0.0 4 1.0 60 0.0 1 0 1
+14 0.0 6 0.6 60 0.0 0 0 1
+60 0.0 4 1.0 0 0.0 1 0 1
+2 1.0 1 1.0 60 0.0 0 0 0
+3 1.0 0 0.0 40 0.0 0 0 0
+6 1.0 45 0.0 52 0.0 1 0 1
+5 1.0 60 0.0 60 0.0 1 0 1
+6 1.0 45 0.0 52 0.0 0 0 1
 """
 
 
