@@ -197,6 +197,16 @@ def test_licences(spark):
     assert found == {(1, "MIT"), (4, "GPL-3.0"), (5, "all-rights-reserved")}
 
 
+def test_licences_within_other_text(spark):
+    texts = [  # made up for the test
+        "Copyright (c) 2024 Jane Doe. All rights reserved.", "Thanks for reading. Released under the MIT License.",
+        "Note: this work is licensed under the GNU General Public License,\nversion 2. Ask us for more about it, or for help.",
+        "The rights are reserved for all.",
+    ]
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(rows_of(spark, texts)).collect()}
+    assert found == {(0, "all-rights-reserved"), (1, "MIT"), (2, "GPL-2.0")}
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title><script>var t='</p>';</script></head><body><nav><a href=/>Home</a></nav>"

@@ -4,6 +4,8 @@ Each passage of a document (a line, or the lines between two blank ones) is
 compared with every licence template by the Dice coefficient of their word pairs:
 twice the pairs in common over the pairs of both. A passage can't reach the
 threshold with a template of a much different length, so those aren't compared.
+Notices can also share a line with other words: wherever a text has a telling word
+of a template, the words that would be the template's are compared with it too.
 Everything is built-in column functions.
 """
 
@@ -78,8 +80,13 @@ def passages(text: Column) -> Column:
     return F.concat(F.split(text, "\n"), paragraphs)
 
 
-def telling_words(templates: list[tuple[str, str]], similarity: float) -> str:
-    """A pattern of words of which every matching passage holds at least one.
+def template_words(template: str) -> list[str]:
+    """The template's words in lower case."""
+    return [word for word in re.split(r"[\W_]+", template.lower()) if word]
+
+
+def telling_words(templates: list[tuple[str, str]], similarity: float) -> list[str]:
+    """Words of which every matching passage holds at least one.
 
     A passage at the threshold holds at least similarity / (2 - similarity) of a
     template's word pairs. So for each template a few words suffice whose pairs
@@ -88,7 +95,7 @@ def telling_words(templates: list[tuple[str, str]], similarity: float) -> str:
     """
     chosen = set()
     for _, template in templates:
-        words = [word for word in re.split(r"[\W_]+", template.lower()) if word]
+        words = template_words(template)
         pairs = set(zip(words, words[1:], strict=False))
         left = set(pairs)
         for word in sorted(set(words), key=lambda w: (-len(w), w)):
@@ -96,7 +103,52 @@ def telling_words(templates: list[tuple[str, str]], similarity: float) -> str:
                 break
             chosen.add(word)
             left = {pair for pair in left if word not in pair}
-    return f"(?=[{''.join(sorted({word[0] for word in chosen}))}])(?:{'|'.join(sorted(chosen))})"
+    return sorted(chosen)
+
+
+def _windows(documents: DataFrame, templates: list[tuple[str, str]], telling: list[str], similarity: float) -> DataFrame:
+    """Matches anywhere in a text: doc_id, found (passage_no, passage) and best (license, similarity).
+
+    Each telling word is laid over each of its places in the templates. Of the
+    windows around one place of a text, the most similar one counts.
+    """
+    places, span = [], 0
+    for license_id, template in templates:
+        words = template_words(template)
+        span = max(span, len(words))
+        places += [(license_id, template, len(words), k, word) for k, word in enumerate(words) if word in telling]
+    known = documents.sparkSession.createDataFrame(
+        places, "license string, template string, length int, offset int, word string"
+    ).withColumn("template_pairs", word_pairs(normalized_words(F.col("template"))))
+    numbered = F.transform("words", lambda word, k: F.when(word.isin(telling), k))
+    first = F.greatest(F.col("place") - span, F.lit(0))
+    start = F.greatest(F.col("place") - F.col("offset"), F.lit(0))
+    end = F.col("place") - F.col("offset") + F.col("length")
+    common = F.size(F.array_intersect("pairs", "template_pairs"))
+    return (
+        documents.select("doc_id", normalized_words(F.col("text")).alias("words"), F.size(passages(F.col("text"))).alias("n"))
+        .withColumn("places", F.filter(numbered, lambda k: k.isNotNull()))
+        .withColumn("place", F.explode("places"))
+        .select("doc_id", "n", "place", F.element_at("words", F.col("place") + 1).alias("word"), first.alias("first"),
+                F.slice("words", first + 1, F.lit(2 * span + 1)).alias("near"))
+        .join(F.broadcast(known), "word")
+        .withColumn("start", start)
+        .withColumn("window", F.slice("near", F.col("start") - F.col("first") + 1, end - F.col("start")))
+        .withColumn("pairs", word_pairs(F.col("window")))
+        .withColumn("similarity", 2 * common / (F.size("pairs") + F.size("template_pairs")))
+        .where(F.col("similarity") >= similarity)
+        .groupBy("doc_id", "place")
+        .agg(
+            F.min_by(
+                F.struct(
+                    F.struct((F.col("n") + F.col("start")).alias("passage_no"), F.array_join("window", " ").alias("passage")).alias("found"),
+                    F.struct("license", "similarity").alias("best"),
+                ),
+                F.struct(-F.col("similarity"), F.col("license"), F.col("start")),
+            ).alias("top")
+        )
+        .select("doc_id", "top.found", "top.best")
+    )
 
 
 def find_licenses(
@@ -106,7 +158,8 @@ def find_licenses(
 
     ``documents`` needs doc_id and text. Returns one row per document and licence:
     doc_id, license, similarity, and the passage most similar to one of its
-    templates with its number (lines from 0, then paragraphs of several lines). A
+    templates with its number (lines from 0, then paragraphs of several lines, then
+the places of words where a notice within other text begins). A
     passage counts for its most similar template (ties: the first identifier).
     Null, empty and unlicensed texts have no row. The templates are a short list
     in the program, so they are sent to every task.
@@ -117,14 +170,15 @@ def find_licenses(
         .withColumn("pairs", word_pairs(normalized_words(F.col("template"))))
         .select("license", "template_no", F.size("pairs").alias("template_pairs"), F.explode("pairs").alias("pair"))
     )
-    telling = telling_words(templates, similarity)
+    words = telling_words(templates, similarity)
+    telling = f"(?=[{''.join(sorted({word[0] for word in words}))}])(?:{'|'.join(words)})"
+    documents = documents.where(F.lower("text").rlike(telling))
     # Twice the smaller count over both is the highest coefficient that two sizes allow.
     least = similarity / (2 - similarity)
     fits = (F.col("n_pairs") >= F.col("template_pairs") * least) & (F.col("template_pairs") >= F.col("n_pairs") * least)
     passage = F.struct("passage_no", "passage")
-    return (
-        documents.where(F.lower("text").rlike(telling))
-        .select("doc_id", F.posexplode(passages(F.col("text"))).alias("passage_no", "passage"))
+    whole = (
+        documents.select("doc_id", F.posexplode(passages(F.col("text"))).alias("passage_no", "passage"))
         .where(F.lower("passage").rlike(telling))
         .withColumn("pairs", word_pairs(normalized_words(F.col("passage"))))
         .withColumn("n_pairs", F.size("pairs"))
@@ -137,6 +191,9 @@ def find_licenses(
         .where(F.col("similarity") >= similarity)
         .groupBy("doc_id", passage.alias("found"))
         .agg(F.min_by(F.struct("license", "similarity"), F.struct(-F.col("similarity"), F.col("license"))).alias("best"))
+    )
+    return (
+        whole.union(_windows(documents, templates, words, similarity))
         .groupBy("doc_id", "best.license")
         .agg(F.min_by(F.struct("found", "best"), F.struct(-F.col("best.similarity"), F.col("found.passage_no"))).alias("top"))
         .select("doc_id", "license", "top.best.similarity", "top.found.passage_no", "top.found.passage")
