@@ -30,9 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies, and one row of it."""
-    kept = near_text.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one row of each group of exact and near copies.
+
+    Rows are told apart by a key of their own, since a doc_id can be null or repeated.
+    """
+    keyed = stage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    copies = near_text.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = copies.where("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from waybill.llm import html_text, language_id, licenses, mixing, near_text, packing, quality_rank, token_store
 from waybill.llm.batches import stage_from_texts
 from waybill.llm.queries import TOKENIZER_FILE, tokenizer_json
@@ -162,6 +163,12 @@ def test_edited_copies_without_their_original_form_all_classes(spark, monkeypatc
     assert [r.class_id for r in found] == group
 
 
+def test_only_copies_are_dropped(spark):
+    rows = [(None, "one text without an id"), (5, "some text"), (5, "quite another text"), (6, "Some text!"), (5, "some text")]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text.lower().strip("!") for r in kept) == ["one text without an id", "quite another text", "some text"]
+
+
 def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:
