@@ -16,6 +16,8 @@ from waybill.llm import (
     near_vectors,
     packing,
     quality_rank,
+    repeated_text,
+    token_align,
     token_store,
     vector_search,
 )
@@ -23,6 +25,7 @@ from waybill.llm.holdout import held_out
 from waybill.session import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 #: Remainders of the id's checksum that are held out, as (divisor, remainder).
 QUALITY_HOLDOUT = (3, 1)
@@ -40,6 +43,12 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model's bytes, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as file:
+        return file.read()
+
+
 def token_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document into a token table and read counts and checksums back."""
     path = new_run_dir(spark, "token-table")
@@ -107,3 +116,15 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link and group the near-duplicate embeddings."""
     return near_vectors.near_vectors(read_corpus(spark, source_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Align the tokens of two vocabularies over every document."""
+    return token_align.score_links(read_corpus(spark, source_dir, "documents"), tokenizer_json(), piece_model())
+
+
+def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut passages that stand earlier in the corpus out of every document."""
+    return repeated_text.without_repeats(read_corpus(spark, source_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

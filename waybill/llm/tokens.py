@@ -76,7 +76,8 @@ class TextEncoder:
             written = word.encode("utf-8", "replace").decode("latin-1").translate(self._symbols)
         return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
 
-    def _encode_run(self, text: str) -> bytes:
+    def encode_run(self, text: str) -> bytes:
+        """Ids of ``text``, in which added tokens are plain text."""
         return b"".join(map(self._encode_word, self._split(text)))
 
     def _encode_chunk(self, chunk: str) -> bytes | None:
@@ -93,7 +94,7 @@ class TextEncoder:
         line, newline, rest = chunk.partition("\n")
         if newline and not line[-1].isspace() and rest.isalpha():  # so is a single line break
             return self._chunks[line] + self._marks[newline] + self._encode_word(rest)
-        return self._encode_run(" " + chunk)
+        return self.encode_run(" " + chunk)
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self._added):
@@ -103,8 +104,8 @@ class TextEncoder:
         first, *rest = text.split(" ")
         ids = list(map(self._chunks.__getitem__, rest))
         if (rest and (not first or first[-1].isspace())) or None in ids:
-            return self._encode_run(text)
-        return self._encode_run(first) + b"".join(ids)
+            return self.encode_run(text)
+        return self.encode_run(first) + b"".join(ids)
 
 
 _ENCODERS: dict[int, TextEncoder] = {}
