@@ -241,6 +241,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], names=["link", "n"])
 
     counts = aligned.select("links").mapInArrow(in_batches, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    counts = stage_from_texts(counts, "link-counts")
     highest = counts.groupBy((F.col("link") % LINK_BASE).alias("b")).agg(F.max("n").alias("highest"))
     return counts.join(highest, F.col("link") % LINK_BASE == F.col("b")).select("link", "n", (F.col("n") == F.col("highest")).alias("best"))
 
@@ -255,7 +256,7 @@ def score_links(documents: DataFrame, a_json: str, b_model: bytes, held: int = H
     """
     aligned = align_tokens(documents, a_json, b_model).withColumn("row", F.monotonically_increasing_id())
     aligned = stage_from_texts(aligned, "aligned")
-    counts = stage_from_texts(count_links(aligned), "link-counts")
+    counts = stage(count_links(aligned), "best-links")
     top = counts.orderBy(F.desc("n"), "link").limit(held).toArrow().sort_by("link")
     known, n, best = (top.column(name).to_numpy() for name in ("link", "n", "best"))
     table = documents.sparkSession.sparkContext.broadcast((np.append(known, -1), np.append(n, 0), np.append(best, False)))

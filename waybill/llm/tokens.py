@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from codecs import charmap_decode
 from string import punctuation
 
 import regex
@@ -27,11 +28,12 @@ CACHE_ENTRIES = 200_000
 END_ID = 0
 
 
-def _byte_symbols() -> dict[int, str]:
-    """The printable character by which a byte-level vocabulary writes each byte."""
+def _byte_symbols() -> str:
+    """For each byte the printable character by which a byte-level vocabulary writes it."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+    symbols = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return "".join(symbols[b] for b in range(256))
 
 
 class _BoundedCache(dict):
@@ -73,7 +75,7 @@ class TextEncoder:
         if word.isascii() and word.isalpha():
             written = word
         else:
-            written = word.encode("utf-8", "replace").decode("latin-1").translate(self._symbols)
+            written = charmap_decode(word.encode("utf-8", "replace"), "strict", self._symbols)[0]
         return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
 
     def encode_run(self, text: str) -> bytes:
