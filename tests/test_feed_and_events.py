@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from fixtures import golden_sources, shipments_df
 from waybill import schemas
 from waybill.operators import updates
@@ -160,14 +161,35 @@ def test_status_conflicts(spark):
                    ("C", "unknown_status")]
 
 
-def test_status_table_upsert_is_idempotent(spark):
-    from waybill.sources import sinks
+def march(day: int, hour: int) -> dt.datetime:
+    return dt.datetime(2026, 3, day, hour)
 
-    spark.sql("CREATE DATABASE IF NOT EXISTS waybill_test_upsert")
-    table = "waybill_test_upsert.shipments"
-    sinks.load_managed_table(spark, golden_sources(spark).shipments, table, schemas.SHIPMENTS)
-    once = sorted(updates.upsert_status_table(spark, table, events_df(spark)).collect())
-    twice = sorted(updates.upsert_status_table(spark, table, events_df(spark)).collect())
-    assert once == twice
-    assert {r["shipment_id"]: r["status"] for r in once}["SHP1"] == "Delivered"
-    assert len(once) == 7
+
+# SHP9 shows lateness in updates 2 and 3, received together; SHP8 arrives on its
+# day, SHP7 is cancelled, SHP6 has no expected date.
+LATE_EVENTS = [
+    (1, "SHP9", "In Transit", None, march(5, 23), march(5, 23), "hub_scanner", None),
+    (2, "SHP9", "Delayed", None, march(7, 1), march(8, 9), "manual", None),
+    (3, "SHP9", "Delivered", dt.date(2026, 3, 6), march(9, 1), march(8, 9), "manual", None),
+    (2, "SHP9", "Delayed", None, march(7, 1), march(8, 9), "manual", None),
+    (4, "SHP9", "Delivered", None, march(5, 1), march(8, 1), "manual", None),
+    (5, "SHP8", "Delivered", dt.date(2026, 3, 5), march(9, 1), march(9, 2), "manual", None),
+    (6, "SHP7", "Cancelled", None, march(9, 1), march(9, 2), "manual", None),
+    (7, "SHP6", "Delayed", None, march(9, 1), march(9, 2), "manual", None),
+    (8, None, "Delayed", None, march(9, 1), march(9, 2), "manual", None),
+]
+
+
+@pytest.mark.parametrize("events", [LATE_EVENTS, LATE_EVENTS[::-1]], ids=["in order", "backwards"])
+def test_late_alerts_resume_and_keep_the_first_late_event(spark, tmp_path, events):
+    expected = [("SHP9", "2026-03-04"), ("SHP9", "2026-03-05"), ("SHP9", None), ("SHP8", "2026-03-05"), ("SHP7", "2026-03-05"), ("SHP6", None)]
+    shipments = shipments_df(
+        spark, [(k, "C", "W", 1, "2026-03-01", day, None, "In Transit", "1.00", "1.00", "North") for k, day in expected]
+    )
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("in", "alerts", "ck"))
+    for part in (events[:2], events[2:]):  # the job stops between the two and resumes
+        land(spark, part[:1], landing)
+        land(spark, part[1:], landing)
+        status.start_late_alerts(spark, landing, shipments, table, checkpoint).awaitTermination()
+    alerts = [tuple(row) for row in status.read_late_alerts(spark, table).collect()]
+    assert alerts == [("SHP9", 2, "Delayed", march(8, 9), dt.date(2026, 3, 5), 2)]

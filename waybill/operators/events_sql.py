@@ -54,3 +54,15 @@ SELECT from_status, to_status, count(*) AS transitions, avg(hours) AS mean_hours
        quantile_disc(hours, 0.5) AS p50_hours, quantile_disc(hours, 0.9) AS p90_hours
 FROM stays WHERE from_status IS NOT NULL GROUP BY ALL
 """
+
+LATE_SHIPMENT_ALERTS_SQL = """
+WITH expected AS (SELECT shipment_id, max(expected_delivery_date) AS expected_delivery_date
+                  FROM shipments GROUP BY shipment_id HAVING max(expected_delivery_date) IS NOT NULL),
+late AS (SELECT u.*, e.expected_delivery_date,
+                coalesce(u.actual_delivery_date, CAST(u.event_time AT TIME ZONE 'UTC' AS DATE)) AS day
+         FROM shipment_updates u JOIN expected e USING (shipment_id))
+SELECT DISTINCT ON (shipment_id) shipment_id, update_id, status, received_at, expected_delivery_date,
+       CAST(day - expected_delivery_date AS INTEGER) AS days_late
+FROM late WHERE day > expected_delivery_date AND status <> 'Cancelled'
+ORDER BY shipment_id, received_at, update_id
+"""

@@ -1,4 +1,4 @@
-"""Status events: latest state per shipment, timelines, upserts, arrival lag.
+"""Status events: latest state per shipment, timelines, merge, arrival lag.
 
 Events can arrive late, out of order and more than once (copies share their
 ``update_id``). The latest event of a shipment is the one with the greatest
@@ -9,13 +9,10 @@ many events never gathers them in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from waybill import schemas
-from waybill.session import new_run_dir
-
 
 def distinct_events(updates: DataFrame) -> DataFrame:
     """One row per ``update_id`` (copies of an event are identical)."""
@@ -69,7 +66,7 @@ def merge_status_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
             F.when(has_event, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c)
             if c in ("status", "actual_delivery_date")
             else F.col(c)
-            for c in schemas.SHIPMENT_COLUMNS
+            for c in shipments.columns
         ]
     )
 
@@ -153,34 +150,3 @@ def update_lag_quantiles(updates: DataFrame, late_after: float = 3600.0, accurac
         F.col("_q")[2].alias("p99"),
         "max_lag",
     )
-
-
-def apply_status_updates(
-    shipments: DataFrame,
-    updates: DataFrame,
-    target_path: str,
-    unknown_path: str | None = None,
-) -> None:
-    """Write the upserted shipments to ``target_path`` (a new version, never the
-    folder being read) and optionally set aside the events for unknown
-    shipments under ``unknown_path``."""
-    merge_status_updates(shipments, updates).write.mode("overwrite").parquet(target_path)
-    if unknown_path:
-        unknown_shipment_events(shipments, updates).write.mode("overwrite").parquet(unknown_path)
-
-
-def upsert_status_table(spark: SparkSession, table: str, updates: DataFrame, unknown_path: str | None = None) -> DataFrame:
-    """Upsert the latest event of each shipment into the catalog table ``table``.
-
-    Copy-on-write: the merged rows go to a fresh version folder in the shared
-    folder, then the table is repointed to it with ``ALTER TABLE ... SET
-    LOCATION``, so readers switch from the old version to the new one at once
-    and a stopped run leaves the table as it was. Applying the same events
-    again gives the same table.
-    """
-    current = spark.table(table)
-    version = new_run_dir(spark, "shipments-version")
-    apply_status_updates(current, updates, version, unknown_path)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)

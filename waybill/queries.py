@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import analytics, cleaning, joins, planning, quality, reports, updates
-from waybill.plans import daily, etl, etl_rollups, mart, quarantine
+from waybill.plans import daily, etl, etl_rollups, intake, mart, quarantine
 from waybill.session import ensure_checkpoint_dir, new_database, new_run_dir
 from waybill.sources import feed, flat_csv, ranged, sinks
 from waybill.sources.tables import load_sources, read_table
+from waybill.sources.versions import VersionedTables
 
 
 def _shipments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,14 +183,21 @@ def carrier_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_update_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the shipments as a table, upsert the latest status events into it,
-    and return the table."""
-    run = new_run_dir(spark, "status_update_merge")
-    database = new_database(spark, "status_update_merge")
-    table = f"{database}.shipments"
-    sinks.load_managed_table(spark, _shipments(spark, source_dir), table, schemas.SHIPMENTS)
+    """Store the shipments by month, upsert the latest status events into the months
+    they change, and return the stored table."""
+    store = VersionedTables(spark, new_run_dir(spark, "status_update_merge"))
+    intake.load_shipments(store, _shipments(spark, source_dir))
+    intake.apply_events(store, "upsert", read_table(spark, source_dir, "shipment_updates"))
+    return store.read("shipments").select(*schemas.SHIPMENT_COLUMNS)
+
+
+def intake_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the feed lines and status events into a fresh store of the shipments, then
+    rebuild and return the regional mart."""
+    store = VersionedTables(spark, new_run_dir(spark, "intake_run"))
+    lines, _ = _feed(spark, source_dir)
     events = read_table(spark, source_dir, "shipment_updates")
-    return updates.upsert_status_table(spark, table, events, run + "/unknown_events")
+    return intake.run_intake(store, "first run", load_sources(spark, source_dir), lines, events)
 
 
 # --- mart branch ------------------------------------------------------------

@@ -1,16 +1,18 @@
 """Structured Streaming jobs over the shipment status events.
 
 Events arrive as files in a landing folder, in arrival order, late and
-sometimes twice. Both jobs keep their state in Spark's state store, checkpoint
+sometimes twice. The jobs keep their state in Spark's state store, checkpoint
 to the shared folder, and upsert their current result into a table:
 
 * :func:`start_current_status` drops repeated update ids and keeps, per
   shipment, the latest event (greatest event time, then update id) and the
   number of distinct events;
 * :func:`start_hourly_counts` drops repeated update ids and counts events per
-  one-hour event-time window and status.
+  one-hour event-time window and status;
+* :func:`start_late_alerts` compares events with the stored shipments' expected
+  dates and keeps, per late shipment, the event that showed it first.
 
-Events are counted however late they arrive, so neither job sets a watermark;
+Events count however late they arrive, so no job sets a watermark;
 their state grows with the number of update ids seen (for the dedup) and of
 shipments or windows. For large
 state use the RocksDB state store provider
@@ -33,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill import schemas
 from waybill.operators.updates import latest_event
+from waybill.session import stage
 
 
 def read_event_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,6 +77,28 @@ def hourly_count_updates(events: DataFrame) -> DataFrame:
     )
 
 
+def expected_dates(shipments: DataFrame) -> DataFrame:
+    """The latest expected delivery date stored for each shipment id that has one."""
+    dated = shipments.where("shipment_id is not null and expected_delivery_date is not null")
+    return dated.groupBy("shipment_id").agg(F.max("expected_delivery_date").alias("expected_delivery_date"))
+
+
+def late_alert_updates(events: DataFrame, expected: DataFrame) -> DataFrame:
+    """Streaming per-shipment state: the event received first among those that show lateness.
+
+    An event's day is its actual delivery date or else its UTC day; it shows lateness
+    when that is after the expected date, unless the shipment was cancelled. Only
+    late shipments have state, one event each. The least event by arrival doesn't depend on
+    copies or on how the stream is ordered and split, and later events never withdraw it.
+    """
+    utc_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    days_late = F.date_diff(F.coalesce("actual_delivery_date", utc_day), "expected_delivery_date")
+    late = events.join(expected, "shipment_id").withColumn("days_late", days_late).where("days_late > 0 and status <> 'Cancelled'")
+    alert = F.struct("received_at", "update_id", "status", "expected_delivery_date", "days_late")
+    first = late.groupBy("shipment_id").agg(F.min(alert).alias("_first"))
+    return first.select("shipment_id", *[F.col(f"_first.{c}").alias(c) for c in LATE_ALERT_COLUMNS[1:]])
+
+
 def upsert_batches(table_path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing each batch into its own partition."""
 
@@ -117,6 +142,7 @@ def _start(
 
 CURRENT_STATUS_COLUMNS = ["shipment_id", "status", "actual_delivery_date", "event_time", "update_id", "events"]
 HOURLY_COLUMNS = ["window_start", "window_end", "status", "events"]
+LATE_ALERT_COLUMNS = ["shipment_id", "update_id", "status", "received_at", "expected_delivery_date", "days_late"]
 
 
 def start_current_status(
@@ -152,3 +178,25 @@ def start_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return read_upserted(spark, table_path, ["window_start", "status"], HOURLY_COLUMNS)
+
+
+def start_late_alerts(
+    spark: SparkSession,
+    landing_path: str,
+    shipments: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the alert job over the landing folder against the stored ``shipments``.
+
+    Their expected dates are read once, at the start; a restart reads them anew.
+    """
+    events = read_event_stream(spark, landing_path, max_files_per_trigger)
+    alerts = late_alert_updates(events, stage(expected_dates(shipments), "expected-dates"))
+    return _start(alerts, table_path, checkpoint_path, "late_shipment_alerts", available_now)
+
+
+def read_late_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_upserted(spark, table_path, ["shipment_id"], LATE_ALERT_COLUMNS)
