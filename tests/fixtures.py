@@ -22,13 +22,13 @@ def money(text: str | None) -> Decimal | None:
 # Seven shipments of two customers: same-day ties, an early delivery, a late
 # "Delivered" row, an undelivered and a cancelled row, a zero cost.
 GOLDEN_SHIPMENTS = [
-    ("SHP1", "CUST000001", "WH001", 1, "2026-01-05", "2026-01-08", "2026-01-08", "Delivered", "2.00", "100.00", "North"),
-    ("SHP2", "CUST000001", "WH002", 2, "2026-01-05", "2026-01-10", "2026-01-11", "Delivered", "3.00", "100.00", "North"),
-    ("SHP3", "CUST000001", "WH001", 1, "2026-01-30", "2026-02-03", "2026-02-07", "Delayed", "10.00", "250.50", "North"),
-    ("SHP4", "CUST000002", "WH003", 3, "2026-02-10", "2026-02-14", "2026-02-13", "Delivered", "0.50", "0.00", "South"),
-    ("SHP5", "CUST000002", "WH003", 3, "2026-03-01", "2026-03-04", None, "In Transit", "4.00", "80.01", "South"),
-    ("SHP6", "CUST000002", "WH005", 5, "2026-06-30", "2026-07-05", None, "Cancelled", "50.00", "900.00", "East"),
-    ("SHP7", "CUST000001", "WH004", 2, "2026-02-01", "2026-02-03", "2026-02-05", "Delayed", "8.00", "120.00", "North"),
+    ("SHP1", "CUST000001", "WH021", 7, "2026-01-05", "2026-01-08", "2026-01-08", "Delivered", "2.00", "100.00", "North"),
+    ("SHP2", "CUST000001", "WH034", 9, "2026-01-05", "2026-01-10", "2026-01-11", "Delivered", "3.00", "100.00", "North"),
+    ("SHP3", "CUST000001", "WH021", 7, "2026-01-30", "2026-02-03", "2026-02-07", "Delayed", "10.00", "250.50", "North"),
+    ("SHP4", "CUST000002", "WH050", 12, "2026-02-10", "2026-02-14", "2026-02-13", "Delivered", "0.50", "0.00", "South"),
+    ("SHP5", "CUST000002", "WH050", 12, "2026-03-01", "2026-03-04", None, "In Transit", "4.00", "80.01", "South"),
+    ("SHP6", "CUST000002", "WH021", 20, "2026-06-30", "2026-07-05", None, "Cancelled", "50.00", "900.00", "East"),
+    ("SHP7", "CUST000001", "WH034", 9, "2026-02-01", "2026-02-03", "2026-02-05", "Delayed", "8.00", "120.00", "North"),
 ]
 
 GOLDEN_CUSTOMERS = [
@@ -37,20 +37,19 @@ GOLDEN_CUSTOMERS = [
     ("CUST000003", "Lea Brandt", "lea@example.com", "Weston", "East", dt.datetime(2026, 1, 1)),
 ]
 
+# One depot for most shipments, one for the slow ones, one whose row tests repeat.
 GOLDEN_WAREHOUSES = [
-    ("WH001", "Harbour Depot", "North", 1200),
-    ("WH002", "Quarry Hall", "South", 800),
-    ("WH003", "Mill Yard", "East", 2500),
-    ("WH004", "Station Shed", "West", 640),
-    ("WH005", "Market Store", "Central", 3100),
+    ("WH021", "Fen Road", "Central", 400),
+    ("WH034", "Low Wharf", "South", 75),
+    ("WH050", "Kiln Lane", "North", 90),
 ]
 
+# One carrier for each total in the carrier report; ids have gaps, names are out of order.
 GOLDEN_CARRIERS = [
-    (1, "Arrow Post", "Express"),
-    (2, "Blue Lorry", "Express"),
-    (3, "Cargo Kite", "Standard"),
-    (4, "Dune Express", "Express"),
-    (5, "Elm Parcels", "Standard"),
+    (7, "Heron Cargo", "Economy"),
+    (9, "Otter Vans", "Standard"),
+    (12, "Plover Air", "Express"),
+    (20, "Finch Freight", "Economy"),
 ]
 
 

@@ -22,7 +22,7 @@ def base(**changes) -> tuple:
     row = dict(
         zip(
             schemas.SHIPMENT_COLUMNS,
-            ("SHPX", "CUST000001", "WH001", 1, "2026-01-05", "2026-01-08", "2026-01-08", "Delivered", "2.00", "10.00", "North"),
+            ("SHPX", "CUST000001", "WH021", 7, "2026-01-05", "2026-01-08", "2026-01-08", "Delivered", "2.00", "10.00", "North"),
         )
     )
     row.update(changes)
@@ -131,8 +131,8 @@ def test_duplicated_carrier_fans_out_and_fails_gate(spark):
 
 def test_drop_and_fanout_cancel_out(spark):
     s = golden_sources(spark)
-    rows = GOLDEN_SHIPMENTS[:6] + [("SHP7", "CUST000001", "WH004", 2, "2026-02-01", "2026-02-03", "2026-02-05", "Delayed", "0.00", "120.00", "North")]
-    carriers = spark.createDataFrame(GOLDEN_CARRIERS + [GOLDEN_CARRIERS[4]], schemas.CARRIERS)
+    rows = GOLDEN_SHIPMENTS[:6] + [("SHP7", "CUST000001", "WH034", 9, "2026-02-01", "2026-02-03", "2026-02-05", "Delayed", "0.00", "120.00", "North")]
+    carriers = spark.createDataFrame(GOLDEN_CARRIERS + [GOLDEN_CARRIERS[3]], schemas.CARRIERS)
     s = Sources(shipments_df(spark, rows), s.customers, s.warehouses, carriers)
     counts = quality.reconcile_counts(s.shipments, etl.processed_shipments(s)).first()
     assert counts["counts_match"]
@@ -171,7 +171,7 @@ def test_failed_gate_leaves_earlier_output(spark, tmp_path):
     out = str(tmp_path / "out")
     etl.run_etl(spark, golden_sources(spark), out, show=False)
     before = sorted(p.name for p in (tmp_path / "out").iterdir())
-    rows = GOLDEN_SHIPMENTS + [("SHP8", None, "WH001", 1, "2026-01-05", "2026-01-08", None, "In Transit", "1.00", "1.00", "West")]
+    rows = GOLDEN_SHIPMENTS + [("SHP8", None, "WH021", 7, "2026-01-05", "2026-01-08", None, "In Transit", "1.00", "1.00", "West")]
     with pytest.raises(quality.QualityGateError):
         etl.run_etl(spark, golden_sources(spark, rows), out, show=False)
     assert sorted(p.name for p in (tmp_path / "out").iterdir()) == before
@@ -223,7 +223,7 @@ def test_rollup_equals_row_level_measures_with_fanout(spark):
         s.shipments,
         spark.createDataFrame(GOLDEN_CUSTOMERS + [GOLDEN_CUSTOMERS[0]], schemas.CUSTOMERS),
         spark.createDataFrame(GOLDEN_WAREHOUSES + [GOLDEN_WAREHOUSES[2]], schemas.WAREHOUSES),
-        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "Arrow Post Freight", "Economy")], schemas.CARRIERS),
+        spark.createDataFrame(GOLDEN_CARRIERS + [(7, "Heron Cargo Freight", "Economy")], schemas.CARRIERS),
     )
     enriched = mart.shipments_enriched(fanned)
     checks = [
@@ -247,7 +247,7 @@ def test_report_rollups_equal_row_level_reports(spark):
         s.shipments,
         spark.createDataFrame(GOLDEN_CUSTOMERS + [GOLDEN_CUSTOMERS[0]] + nameless, schemas.CUSTOMERS),
         spark.createDataFrame(GOLDEN_WAREHOUSES + [GOLDEN_WAREHOUSES[2]], schemas.WAREHOUSES),
-        spark.createDataFrame(GOLDEN_CARRIERS + [(1, "Arrow Post Freight", "Economy"), (5, None, "Standard")], schemas.CARRIERS),
+        spark.createDataFrame(GOLDEN_CARRIERS + [(7, "Heron Cargo Freight", "Economy"), (20, None, "Standard")], schemas.CARRIERS),
     )
     processed = etl.processed_rows(fanned)
     pairs = [

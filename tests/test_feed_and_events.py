@@ -15,7 +15,7 @@ from waybill.streaming import status
 
 def line(no: int, **changes) -> tuple:
     fields = dict(
-        shipment_id=f"F{no}", customer_id="CUST000001", warehouse_id="WH001", carrier="Arrow Post",
+        shipment_id=f"F{no}", customer_id="CUST000001", warehouse_id="WH021", carrier="Heron Cargo",
         shipment_date="2026-03-04", expected_delivery_date="2026-03-06", actual_delivery_date="",
         status="In Transit", package_weight_kg="1.50", shipping_cost="10.00", destination_region="North",
     )
@@ -60,7 +60,7 @@ def test_feed_reasons(spark):
     }
     good = {r["line_no"]: r for r in feed.feed_rows(validated).collect()}
     assert set(good) == {1, 10}
-    assert good[1]["carrier_id"] == 1 and good[1]["actual_delivery_date"] is None
+    assert good[1]["carrier_id"] == 7 and good[1]["actual_delivery_date"] is None
     assert good[10]["package_weight_kg"] == -3
 
 
@@ -77,9 +77,9 @@ def test_ingest_appends_each_line_once(spark, tmp_path):
 def test_new_carrier_keys(spark):
     carriers = golden_sources(spark).carriers
     lines = [line(1, carrier="Zeta"), line(2, carrier="Alpha"), line(3, carrier="Alpha"), line(4, carrier=""),
-             line(5, carrier="Arrow Post"), line(6, carrier=" Arrow Post"), line(7, carrier=None)]
+             line(5, carrier="Heron Cargo"), line(6, carrier=" Heron Cargo"), line(7, carrier=None)]
     got = [tuple(r) for r in feed.new_carrier_keys(feed_df(spark, lines), carriers).orderBy("carrier_id").collect()]
-    assert got == [(" Arrow Post", 6, 1), ("Alpha", 7, 2), ("Zeta", 8, 1)]
+    assert got == [(" Heron Cargo", 21, 1), ("Alpha", 22, 2), ("Zeta", 23, 1)]
 
 
 def ts(hour: int, minute: int = 0, day: int = 1) -> dt.datetime:

@@ -71,10 +71,10 @@ def test_carrier_report(spark):
     report = reports.carrier_performance(etl.processed_shipments(golden_sources(spark)))
     top = [tuple(r) for r in reports.top_carriers(report).collect()]
     assert top == [
-        (1, "Elm Parcels", Decimal("900.00"), None),
-        (2, "Arrow Post", Decimal("350.50"), 2.0),
-        (3, "Blue Lorry", Decimal("220.00"), 1.5),
-        (4, "Cargo Kite", Decimal("80.01"), -1.0),
+        (1, "Finch Freight", Decimal("900.00"), None),
+        (2, "Heron Cargo", Decimal("350.50"), 2.0),
+        (3, "Otter Vans", Decimal("220.00"), 1.5),
+        (4, "Plover Air", Decimal("80.01"), -1.0),
     ]
 
 
@@ -123,7 +123,7 @@ def test_run_etl_publishes_partitions(spark, tmp_path):
         ("South", 2026, 2): 1,
         ("South", 2026, 3): 1,
     }
-    assert [r["carrier_name"] for r in result.top_carriers.collect()] == ["Elm Parcels", "Arrow Post", "Blue Lorry", "Cargo Kite"]
+    assert [r["carrier_name"] for r in result.top_carriers.collect()] == ["Finch Freight", "Heron Cargo", "Otter Vans", "Plover Air"]
     assert result.first_regions.count() == 3
 
 

@@ -12,7 +12,7 @@ from waybill.plans import quarantine
 from waybill.sources.sinks import read_partitioned
 
 
-def row(sid="S1", cust="CUST000001", wh="WH001", carrier=1, shipped="2026-01-05", expected="2026-01-08",
+def row(sid="S1", cust="CUST000001", wh="WH021", carrier=7, shipped="2026-01-05", expected="2026-01-08",
         actual=None, status="In Transit", kg="2.00", cost="10.00", region="North"):
     return (sid, cust, wh, carrier, shipped, expected, actual, status, kg, cost, region)
 
@@ -28,10 +28,10 @@ def test_backlog_counts_open_days(spark):
     out = planning.warehouse_daily_backlog(
         shipments_df(spark, rows), golden_sources(spark).warehouses, dt.date(2026, 1, 1), dt.date(2026, 1, 3)
     ).collect()
-    assert len(out) == 3 * 6
+    assert len(out) == 3 * 4
     found = {(r["warehouse_id"], r["day"].day): r["open_shipments"] for r in out if r["open_shipments"]}
-    assert found == {("WH001", 1): 1, ("WH001", 2): 1, ("WH001", 3): 1, (None, 3): 1}
-    assert {r["capacity_used"] for r in out if r["warehouse_id"] == "WH001"} == {1 / 1200}
+    assert found == {("WH021", 1): 1, ("WH021", 2): 1, ("WH021", 3): 1, (None, 3): 1}
+    assert {r["capacity_used"] for r in out if r["warehouse_id"] == "WH021"} == {1 / 400}
 
 
 def test_churn_gap_excludes_equality(spark):

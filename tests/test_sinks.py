@@ -15,9 +15,9 @@ from waybill.sources import flat_csv, sinks
 
 def test_partitioned_round_trip_and_empty_region(spark, tmp_path):
     rows = [
-        ("A", "CUST000001", "WH001", 1, "2026-01-05", "2026-01-08", None, "In Transit", "1.00", "1.00", ""),
-        ("B", "CUST000001", "WH001", 1, "2026-01-06", "2026-01-08", None, "In Transit", "1.00", "1.00", None),
-        ("C", "CUST000001", "WH001", 1, None, "2026-01-08", None, "In Transit", "1.00", "1.00", " North "),
+        ("A", "CUST000001", "WH021", 7, "2026-01-05", "2026-01-08", None, "In Transit", "1.00", "1.00", ""),
+        ("B", "CUST000001", "WH021", 7, "2026-01-06", "2026-01-08", None, "In Transit", "1.00", "1.00", None),
+        ("C", "CUST000001", "WH021", 7, None, "2026-01-08", None, "In Transit", "1.00", "1.00", " North "),
     ]
     processed = etl.processed_shipments(golden_sources(spark, rows))
     out = str(tmp_path / "p")
@@ -41,8 +41,8 @@ def test_csv_round_trip_with_awkward_text(spark, tmp_path):
     s = golden_sources(spark)
     # Made-up text with a comma, a quote, a line break and padding.
     rows = [
-        ("Q1", "CUST,1", "WH001", 1, "2026-01-05", "2026-01-08", None, 'say "hi"', "1.50", "-1.00", "line\nbreak"),
-        ("Q2", "", "WH001", 99, "2026-01-05", "2026-01-08", "2026-01-09", " padded ", "2.00", "3.00", None),
+        ("Q1", "CUST,1", "WH021", 7, "2026-01-05", "2026-01-08", None, 'say "hi"', "1.50", "-1.00", "line\nbreak"),
+        ("Q2", "", "WH021", 99, "2026-01-05", "2026-01-08", "2026-01-09", " padded ", "2.00", "3.00", None),
     ]
     out = str(tmp_path / "csv")
     flat_csv.export_flat_csv(shipments_df(spark, rows), s.carriers, out)
@@ -52,7 +52,7 @@ def test_csv_round_trip_with_awkward_text(spark, tmp_path):
     assert back["Q1"]["destination_region"] == "line\nbreak"
     assert back["Q1"]["actual_delivery_date"] is None
     assert back["Q1"]["package_weight_kg"] == "1.50" and back["Q1"]["shipping_cost"] == "-1.00"
-    assert back["Q1"]["carrier"] == "Arrow Post"
+    assert back["Q1"]["carrier"] == "Heron Cargo"
     assert back["Q2"]["customer_id"] is None and back["Q2"]["carrier"] is None
     assert back["Q2"]["status"] == " padded "
     header = next(p for p in (tmp_path / "csv").glob("part-*.csv")).read_text().splitlines()[0]
@@ -87,8 +87,8 @@ def test_fact_load_keeps_every_row(spark, tmp_path):
 def test_views_and_tables(spark):
     s = golden_sources(spark)
     view = sinks.materialize(s.carriers.select("carrier_id"), "waybill_test_view", "view")
-    assert view.count() == 5
+    assert view.count() == 4
     spark.sql("CREATE DATABASE IF NOT EXISTS waybill_test_models")
-    assert sinks.materialize(s.carriers, "waybill_test_models.carriers_copy", "table").count() == 5
+    assert sinks.materialize(s.carriers, "waybill_test_models.carriers_copy", "table").count() == 4
     sinks.materialize(s.carriers.limit(2), "waybill_test_models.carriers_copy", "table")
     assert spark.table("waybill_test_models.carriers_copy").count() == 2
