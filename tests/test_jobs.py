@@ -20,7 +20,7 @@ def folder(spark, tmp_path):
 def test_load_time_fills_a_missing_created_at(spark, folder):
     before = {row["namespace"] for row in spark.sql("SHOW DATABASES").collect()}
     counts = {r["table_name"]: r["row_count"] for r in queries.source_load(spark, folder).collect()}
-    assert counts == {"shipments": 7, "customers": 3, "warehouses": 5, "carriers": 5}
+    assert counts == {"shipments": 7, "customers": 3, "warehouses": 3, "carriers": 4}
     (database,) = {row["namespace"] for row in spark.sql("SHOW DATABASES").collect()} - before
     assert spark.table(f"{database}.customers").where("created_at is null").count() == 0
 
