@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from waybill.llm import vector_search
 from waybill.llm.components import connected_components
 from waybill.llm.near_vectors import near_vectors
 from waybill.llm.vector_search import nearest_vectors
@@ -56,6 +57,31 @@ def test_search_recall(spark, vectors):
     assert found["query_id"].nunique() == 63 and hits >= 0.9 * 5 * 63
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    """Five vectors of length 2 and four of length 3, with copies in both."""
+    rows = [[1, 0], [1, 0], [0, 1], [1, 0.1], [-1, 0], [1, 0, 0], [1, 0, 0.1], [0, 1, 0], [1, 0, 0]]
+    embeddings = table(spark, [[float(x) for x in row] for row in rows])
+    links = {row.vec_id: (row.n_links, row.component_id) for row in near_vectors(embeddings).collect()}
+    assert links == {0: (2, 0), 1: (2, 0), 2: (0, 2), 3: (2, 0), 4: (0, 4), 5: (2, 5), 6: (2, 5), 7: (0, 7), 8: (2, 5)}
+    found = nearest_vectors(embeddings, embeddings, 2).orderBy("query_id", "rank").collect()
+    nearest = {k: [row.vec_id for row in found if row.query_id == k] for k in range(9)}
+    assert nearest == {0: [1, 3], 1: [0, 3], 2: [3, 0], 3: [0, 1], 4: [2, 3], 5: [8, 6], 6: [5, 8], 7: [5, 6], 8: [5, 6]}
+
+
+def test_equal_vectors_come_by_id_from_any_block(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    random = np.random.default_rng(4)
+    copied = random.standard_normal((20, 33)).astype(np.float32)
+    rows = np.concatenate([copied] * 8)[random.permutation(160)]
+    embeddings = table(spark, [row.tolist() for row in rows])
+    found = nearest_vectors(embeddings, embeddings).orderBy("query_id", "rank").collect()
+    for query in range(160):
+        copies = [k for k in range(160) if k != query and (rows[k] == rows[query]).all()]
+        own = [row for row in found if row.query_id == query]
+        assert [row.vec_id for row in own] == copies[:5] and len({row.score for row in own}) == 1
+
+
 def test_few_candidates(spark):
     embeddings = table(spark, [[1.0, 0.0], [1.0, 1.0], None])
     found = nearest_vectors(embeddings, embeddings).orderBy("query_id").collect()

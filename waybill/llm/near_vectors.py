@@ -9,6 +9,8 @@ epsilon is skipped, a large one is halved, and a small one is compared.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -149,11 +151,24 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     ``embeddings`` needs vec_id and embedding. Returns vec_id, n_links (other
     vectors linked with it), component_id (the smallest vec_id that links lead to,
     its own included) and kept (vec_id = component_id). Vectors without a
-    direction have no links. Equal vectors are compared once and counted as often
+    direction have no links, and vectors of different lengths none with each other: each
+    length, of which a table has few, is joined on its own. Equal vectors are compared once and counted as often
     as they occur; links are counted where they are found and never listed, so a
     large group gives no more rows than it has vectors.
     """
     vectors = stage(usable_vectors(embeddings), "vectors")
+    lengths = [row["length"] for row in vectors.select("length").distinct().collect()] or [0]
+    linked = reduce(DataFrame.union, [_link_vectors(vectors.where(F.col("length") == n), similarity) for n in lengths])
+    return (
+        embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
+        .join(linked, "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    )
+
+
+def _link_vectors(vectors: DataFrame, similarity: float) -> DataFrame:
+    """vec_id, n_links and component_id of vectors of one length."""
     distinct = stage(
         vectors.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct"
     )
@@ -196,10 +211,4 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
             F.coalesce("component", "first_id").alias("component_id"),
         )
     )
-    linked = vectors.join(described, "embedding").select("vec_id", "n_links", "component_id")
-    return (
-        embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-        .join(linked, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
-    )
+    return vectors.join(described, "embedding").select("vec_id", "n_links", "component_id")

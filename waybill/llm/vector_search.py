@@ -80,7 +80,9 @@ class BlockIndex:
             else:
                 fresh = np.flatnonzero(~compared)
             compared[fresh] = True
-            ids, scores = np.concatenate([ids, self.ids[fresh]]), np.concatenate([scores, self.units[fresh] @ query])
+            # Summed row by row, so that equal vectors have equal scores wherever they stand.
+            cosines = (self.units[fresh] * query).sum(axis=1)
+            ids, scores = np.concatenate([ids, self.ids[fresh]]), np.concatenate([scores, cosines])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k and step < len(DISTANCES) and 2 - 2 * scores[-1] <= DISTANCES[step] ** 2:
@@ -92,7 +94,8 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> Da
     """The k nearest vectors found for each query, by largest cosine.
 
     ``embeddings`` and ``queries`` need vec_id and embedding; a query's own id is
-    no candidate, and vectors without a direction take no part. Returns query_id,
+    no candidate, and vectors without a direction take no part. A query is compared
+    with the vectors of its own length. Returns query_id,
     rank (from 1; ties: the smaller id), vec_id and score. Vectors and queries
     meet in blocks of bounded size, each pair of blocks in a task of its own.
     """
@@ -111,13 +114,12 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> Da
             (ids, matrix), (query_ids, wanted) = (
                 (t["vec_id"].to_numpy(), as_matrix(t["embedding"].combine_chunks())) for t in (own, other)
             )
-            if matrix.shape[1] == wanted.shape[1]:
-                found = BlockIndex(ids, matrix).nearest(query_ids, wanted, k)
+            found = BlockIndex(ids, matrix).nearest(query_ids, wanted, k)
         columns = zip(*found, strict=True) if found else ([], [], [])
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["query_id", "vec_id", "score"])
 
-    keys = ["block", "query_block"]
+    keys = ["length", "block", "query_block"]
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
         vectors.groupBy(*keys)

@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and embedding of the vectors that have a direction.
+    """vec_id, embedding and its length of the vectors that have a direction.
 
     Left out are vectors that are null, empty, zero, or hold a null or non-finite
-    component, rows with a null vec_id, and vectors of another length than most
-    (ties: the longer), which nothing can be compared with.
+    component, and rows with a null vec_id. Only vectors of one length can be compared.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    )
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    usual = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0]
-    return usable.where(F.size("embedding") == F.lit(usual or 0))
+    return embeddings.select(
+        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("length")
+    ).where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
