@@ -240,6 +240,35 @@ def test_page_text_after_links():
     assert html_text.main_text(f"{unnamed}<div><p>{long}</p><p>{long}</p></div>", tree) == f"{long}\n{long}"
 
 
+LONG = " ".join(["word"] * 60)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post category-social"><p>{LONG}</p></article>',
+        f'<body class="single has-sidebar"><div class="post tag-menu"><p>{LONG}</p><p>{LONG}</p></div></body>',
+        f'<svg class="logo" viewBox="0 0 1 1"/><article><p>{LONG}</p></article>',
+        f"<title-bar>Site</title-bar><article><p>{LONG}</p></article>",
+        f"<article><p>{LONG}</p><script>a()</script ><p>{LONG}</p></article>",
+        f'<article><p>{LONG}</p></article><section id="comments"><article><p>{LONG} liked</p></article></section>',
+        f'<main><article><p>{LONG}</p></article><article class="comment"><p>{LONG} liked</p></article></main>',
+        f'<article><p>{LONG}</p><ol class="comment-list"><li><article id=c1><p>{LONG} liked</p></article></ol></article>',
+    ],
+)
+def test_page_text_keeps_the_article_and_no_comments(page):
+    text = html_text.main_text(page, html_text.grow_tree(html_text.labelled_blocks()))
+    assert set(text.replace("Site\n", "").split("\n")) == {LONG}
+
+
+def test_page_text_of_odd_tables(spark):
+    long_page = f"<article>{'<p>' + LONG + '</p>'}{'<p>' + LONG + '</p>'}</article>".replace("</p><p>", "</p><p>x</p>" * 5000 + "<p>")
+    pages = spark.createDataFrame([(1, long_page, 7)] * 2, "page_id long, html string, main_text int")
+    first, second = [r.main_text for r in html_text.extract_main_text(pages).collect()]
+    assert first == second and first.count("\n") == 5001
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_quality_on_held_out_texts(spark):
     random.seed(4)
     prose = lambda: " ".join("".join(random.choices("aeinrst", k=random.randint(2, 9))) for _ in range(random.randint(1, 80))) + "."

@@ -30,20 +30,50 @@ ARTICLE = frozenset("article main".split())
 AROUND = frozenset("nav header footer aside form menu dialog button select fieldset".split())
 #: Words in an element's class, id or role that name it as part of the page around the article.
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|header|footer|foot"
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|header|footer|foot"
     r"|comments?|respond|repl(?:y|ies)|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup"
-    r"|share|social|related|recommended|widget|login|search|copyright|complementary|contentinfo|navigation)(?:$|[\s_-])",
+    r"|share|social|related|recommended|widget|login|search|copyright|complementary|contentinfo|navigation)(?:$|[_-])",
+    re.IGNORECASE,
+)
+#: Starts of names that tell an element's topic or state, not what it is.
+STATE_NAMES = re.compile(r"(?:category|tag|topic|has|no|with|without|is)[_-]", re.IGNORECASE)
+#: Elements whose names describe the whole page or article.
+WHOLE = ARTICLE | {"html", "body"}
+#: Names of reader comments; an article element in or with one of them is a comment.
+COMMENT_NAMES = re.compile(
+    r"(?:\w+[_-])?(?:comments?|respond|repl(?:y|ies)|disqus)(?:[_-](?:area|body|content|item|list|section|thread|wrapper|\d+))?",
     re.IGNORECASE,
 )
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|title|svg|textarea|iframe|object)\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|(?!<svg\b[^>]*/>)<(?P<hidden>script|style|noscript|template|title|svg|textarea|iframe|object)(?=[\s/>])[^>]*+>"
+    r".*?(?:</(?P=hidden)(?=[\s/>])[^>]*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+
+
+@dataclass(frozen=True)
+class Element:
+    """An open element: whether it holds the article, is around it, or holds reader comments."""
+
+    tag: str
+    article: bool
+    around: bool
+    comments: bool
+
+
+def open_element(tag: str, attributes: str, inside: list[Element]) -> Element:
+    """What the element is by its tag, its class, id and role, and the elements it is ``inside``."""
+    names = " ".join("".join(groups) for groups in _NAMED.findall(attributes)).split()
+    comments = any(COMMENT_NAMES.fullmatch(name) for name in names) and tag not in ("html", "body")
+    if tag in ARTICLE and (comments or any(element.comments for element in inside)):
+        return Element(tag, False, True, True)
+    named = tag not in WHOLE and any(AROUND_NAMES.search(name) and not STATE_NAMES.match(name) for name in names)
+    return Element(tag, tag in ARTICLE, tag in AROUND or named, comments)
 
 
 @dataclass
@@ -61,13 +91,13 @@ class _Page:
     blocks: list[Block] = field(default_factory=list)
     parts: list[tuple[str, bool]] = field(default_factory=list)
 
-    def close(self, open_tags: list[tuple[str, bool, bool]]) -> None:
+    def close(self, open_tags: list[Element]) -> None:
         """End the block whose text was gathered so far."""
         text = " ".join(html.unescape("".join(part for part, _ in self.parts)).split())
         if text:
             links = sum(len(part.split()) for part, linked in self.parts if linked)
-            inside = [k for k, (_, article, _) in enumerate(open_tags) if article]
-            around = any(named for _, _, named in open_tags[inside[-1] if inside else 0 :])
+            inside = [k for k, element in enumerate(open_tags) if element.article]
+            around = any(element.around for element in open_tags[inside[-1] if inside else 0 :])
             self.blocks.append(Block(text, links, bool(inside), around))
         self.parts = []
 
@@ -90,13 +120,12 @@ def text_blocks(page: str) -> list[Block]:
         found.close(open_tags)
         links = 0
         if match["end"]:
-            depth = max((k for k, (name, _, _) in enumerate(open_tags) if name == tag), default=len(open_tags))
+            depth = max((k for k, element in enumerate(open_tags) if element.tag == tag), default=len(open_tags))
             del open_tags[depth:]
         elif tag not in VOID and not match["more"].endswith("/"):
-            if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
+            if tag in ("p", "li") and open_tags and open_tags[-1].tag == tag:
                 open_tags.pop()  # its end tag may be left out
-            names = " ".join("".join(groups) for groups in _NAMED.findall(match["more"]))
-            open_tags.append((tag, tag in ARTICLE, tag in AROUND or bool(names and AROUND_NAMES.search(names))))
+            open_tags.append(open_element(tag, match["more"], open_tags))
     found.parts.append((page[at:], links > 0))
     found.close(open_tags)
     return found.blocks
@@ -237,7 +266,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page and one without main text have an empty text. Broken
     markup is read as far as it goes: an unclosed script or comment runs to the
-    end, other unclosed elements end with the one around them.
+    end, other unclosed elements end with the one around them. Pages of any length
+    are read whole. Repeated rows each get their text, an empty table stays empty,
+    and a column named ``main_text`` is replaced.
     """
     tree = grow_tree(labelled_blocks())
 
