@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -214,6 +215,28 @@ def test_licences_within_other_text(spark):
     assert found == {(0, "all-rights-reserved"), (1, "MIT"), (2, "GPL-2.0")}
 
 
+def test_each_licence_gets_its_own_name(spark):
+    """Every template alone, wrapped into lines behind comment signs, and within a line of other words."""
+    texts, expected = [], set()
+    for license_id, template in licenses.TEMPLATES:
+        wrapped = "\n".join(" * " + line for line in textwrap.wrap(template, 70))
+        for text in (template, f"int main;\n\n{wrapped}\n\nint x;", f"Copyright 2024 Jane Doe. {template} Thanks to Ann."):
+            expected.add((len(texts), license_id))
+            texts.append(text)
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(rows_of(spark, texts)).collect()}
+    assert found == expected
+
+
+def test_a_longer_licence_hides_the_one_it_begins_with(spark):
+    begin, clause = (t for name, t in licenses.TEMPLATES if name.startswith("BSD"))
+    texts = [f"{begin}\n\n1. Keep this notice.\n\n{clause}", begin, f"{'word ' * 100_000}\n{begin}", begin]
+    documents = rows_of(spark, texts)
+    found = licenses.find_licenses(documents.union(documents)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (0, "BSD-3-Clause"), (1, "BSD-2-Clause"), (2, "BSD-2-Clause"), (3, "BSD-2-Clause")
+    ]
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title><script>var t='</p>';</script></head><body><nav><a href=/>Home</a></nav>"

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Least Dice coefficient of a match.
@@ -50,17 +50,99 @@ TEMPLATES = [
         "option) any later version.",
     ),
     (
-        "BSD-3-Clause",
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "LGPL-2.1-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
+    (
+        "AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.",
+    ),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    (
+        "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    (
+        "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    (
+        "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ),
+    (
+        "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    (
+        "CC-BY-NC-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    (
+        "CC-BY-NC-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+        "License.",
+    ),
     ("all-rights-reserved", "All rights reserved."),
 ]
 
+#: Licences whose text begins with that of a shorter one, which isn't reported beside them.
+LONGER_TEXTS = {"BSD-2-Clause": "BSD-3-Clause"}
+
 
 def normalized_words(text: Column) -> Column:
     """The text's words in lower case; signs separate words."""
@@ -91,14 +173,15 @@ def telling_words(templates: list[tuple[str, str]], similarity: float) -> list[s
     A passage at the threshold holds at least similarity / (2 - similarity) of a
     template's word pairs. So for each template a few words suffice whose pairs
     are more than the rest: without any of them, too few pairs are left. The
-    longest words are taken, since they are rare in other texts.
+    longest words are taken, since they are rare in other texts, after those that
+    another template needs anyway.
     """
     chosen = set()
     for _, template in templates:
         words = template_words(template)
         pairs = set(zip(words, words[1:], strict=False))
         left = set(pairs)
-        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+        for word in sorted(set(words), key=lambda w: (w not in chosen, -len(w), w)):
             if len(left) < len(pairs) * similarity / (2 - similarity):
                 break
             chosen.add(word)
@@ -158,11 +241,14 @@ def find_licenses(
 
     ``documents`` needs doc_id and text. Returns one row per document and licence:
     doc_id, license, similarity, and the passage most similar to one of its
-    templates with its number (lines from 0, then paragraphs of several lines, then
-the places of words where a notice within other text begins). A
-    passage counts for its most similar template (ties: the first identifier).
-    Null, empty and unlicensed texts have no row. The templates are a short list
-    in the program, so they are sent to every task.
+        templates with its number (lines from 0, then paragraphs of several lines, then
+    the places of words where a notice within other text begins). A
+    passage counts for its most similar template (ties: the first identifier). A
+    licence whose text begins a longer one that the document has too isn't reported,
+    nor is one found only in a part of a passage that is more similar to another.
+    Null, empty and unlicensed texts have no row, nor has an empty table; texts of
+    any length are read whole, and repeated rows with one doc_id count as one document.
+    The templates are a short list in the program, so they are sent to every task.
     """
     known = (
         documents.sparkSession.createDataFrame(templates, "license string, template string")
@@ -192,9 +278,21 @@ the places of words where a notice within other text begins). A
         .groupBy("doc_id", passage.alias("found"))
         .agg(F.min_by(F.struct("license", "similarity"), F.struct(-F.col("similarity"), F.col("license"))).alias("best"))
     )
+    longer = F.coalesce(*(F.when(F.col("license") == short, F.lit(long)) for short, long in LONGER_TEXTS.items()))
+    beside = F.collect_list(F.struct("license", "similarity", "words")).over(Window.partitionBy("doc_id"))
+    words_found = F.concat(F.lit(" "), F.array_join(normalized_words(F.col("passage")), " "), F.lit(" "))
+    better = F.exists(
+        "beside",
+        lambda other: F.coalesce(other["license"] == longer, F.lit(False))
+        | ((other["similarity"] > F.col("similarity")) & other["words"].contains(F.col("words"))),
+    )
     return (
         whole.union(_windows(documents, templates, words, similarity))
         .groupBy("doc_id", "best.license")
         .agg(F.min_by(F.struct("found", "best"), F.struct(-F.col("best.similarity"), F.col("found.passage_no"))).alias("top"))
         .select("doc_id", "license", "top.best.similarity", "top.found.passage_no", "top.found.passage")
+        .withColumn("words", words_found)
+        .withColumn("beside", beside)
+        .where(~better)
+        .drop("words", "beside")
     )
