@@ -170,6 +170,32 @@ def test_only_copies_are_dropped(spark):
     assert sorted(r.text.lower().strip("!") for r in kept) == ["one text without an id", "quite another text", "some text"]
 
 
+def test_near_duplicates_without_spaces_between_words(spark):
+    random.seed(9)
+    base = [chr(0x4E00 + random.randint(0, 3000)) for _ in range(600)]
+    changed = ["変" if k in (90, 200, 350, 500) else sign for k, sign in enumerate(base)]
+    other = [chr(0x4E00 + random.randint(0, 3000)) for _ in range(600)]
+    found = near_text.near_duplicates(rows_of(spark, ["".join(t) for t in (base, changed, other)])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {0: 0, 1: 0, 2: 2}
+
+
+@pytest.mark.parametrize("name, keep", corpus_pipeline.STAGES[:-1])
+def test_stages_keep_columns_of_any_name(spark, name, keep):
+    """Names that the operators use for columns of their own, and an empty table."""
+    random.seed(1)
+    text = lambda: " ".join("".join(random.choices("aeinrst", k=5)) for _ in range(40)) + "."
+    extra = ["language", "quality_score", "row_key", "document", "size", "taken", "target", "copy"]
+    rows = [(k, text(), "xa", "a", *(f"{name} {k}" for name in extra)) for k in range(40)]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{name} string" for name in extra)
+    folder = new_run_dir(spark, "test-stages")
+    spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    documents = spark.createDataFrame(rows, schema)
+    kept = keep(spark, documents, folder)
+    assert kept.schema.simpleString() == documents.schema.simpleString()
+    assert kept.count() and {tuple(r) for r in kept.collect()} <= set(rows)
+    assert keep(spark, documents.limit(0), folder).count() == 0
+
+
 def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:

@@ -37,6 +37,8 @@ SKETCH_RUNS = 4
 BLOCK = 1000
 
 _WORD = r"[^\p{L}\p{N}]+"
+#: Signs of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +52,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts (lower case, without signs), and the place
     where each text's words end."""
-    cleaned = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), _WORD, " "))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), _UNSPACED, r" \1 ")
+    cleaned = pc.utf8_trim_whitespace(pc.replace_substring_regex(spaced, _WORD, " "))
     words = pc.split_pattern(cleaned, " ")
     flat = pc.dictionary_encode(pc.list_flatten(words))
     hashes = pd.util.hash_array(flat.dictionary.to_numpy(zero_copy_only=False), categorize=False)
