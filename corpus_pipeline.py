@@ -16,17 +16,22 @@ from waybill.llm.queries import LANGUAGE_HOLDOUT, QUALITY_HOLDOUT, read_corpus,
 from waybill.session import stage
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """The texts beside whole documents, so that no column of an operator replaces one of theirs."""
+    return docs.select("text", F.struct(*docs.columns).alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality ranking puts below its cut."""
     labels = read_corpus(spark, source_dir, "labels")
     ranking = quality_rank.learn_quality(docs, labels, ~held_out(F.col("doc_id"), *QUALITY_HOLDOUT))
-    return quality_rank.score_quality(docs, ranking).where("quality_score >= 0.5").select(*docs.columns)
+    return quality_rank.score_quality(beside_text(docs), ranking).where("quality_score >= 0.5").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents without a letter or in none of the learnt languages."""
     models = language_id.learn_languages(docs, ~held_out(F.col("doc_id"), *LANGUAGE_HOLDOUT))
-    return language_id.identify_language(docs, models).where("language.known").select(*docs.columns)
+    return language_id.identify_language(beside_text(docs), models).where("language.known").select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -34,10 +39,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
     Rows are told apart by a key of their own, since a doc_id can be null or repeated.
     """
-    keyed = stage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    copies = near_text.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("document"))
+    keyed = stage(keyed, "keyed")
+    copies = near_text.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "document.text"))
     kept = copies.where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
