@@ -76,6 +76,8 @@ CASES = {
     "warehouse_daily_backlog": planning_sql.WAREHOUSE_DAILY_BACKLOG_SQL,
     "customer_churn_gap": planning_sql.CUSTOMER_CHURN_GAP_SQL,
     "freight_cost_audit": planning_sql.FREIGHT_COST_AUDIT_SQL,
+    "late_hotspots": planning_sql.LATE_HOTSPOTS_SQL,
+    "month_end_restatement": events_sql.MONTH_END_RESTATEMENT_SQL,
     "repeated_feed_files": feed_sql.REPEATED_FEED_FILES_SQL,
 }
 

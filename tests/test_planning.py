@@ -1,9 +1,11 @@
 """Planning jobs on rows made up for the tests, with expected values worked out by hand."""
 
 import datetime as dt
+import functools
 from decimal import Decimal
 
 from fixtures import golden_sources, shipments_df
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill import queries, schemas
@@ -75,6 +77,63 @@ def test_late_risk_beats_a_constant_and_is_calibrated(spark, sf_dir):
     assert per_carrier and all(abs(r["risk"] - r["share"]) < 0.05 for r in per_carrier)
 
 
+def test_late_risk_keeps_each_carriers_own_share(spark):
+    """Carriers always or never late, over many destinations, one of them new, beside a larger one in between."""
+    def rows(carrier, region, n, shipped, late):
+        return spark.range(n).selectExpr(
+            f"concat('{carrier}-{region}-{shipped}-', id) as shipment_id", "'C' as customer_id", "'W' as warehouse_id",
+            f"{carrier}L as carrier_id", f"date'{shipped}' as shipment_date", f"date'{shipped}' + 3 as expected_delivery_date",
+            f"date'{shipped}' + if({late}, 5, 2) as actual_delivery_date", "'Delivered' as status",
+            "2.00BD as package_weight_kg", "1.00BD as shipping_cost", f"'{region}' as destination_region",
+        )
+    parts = [rows(7, f"R{k}", 55, "2026-03-01", "true") for k in range(20)]
+    parts += [rows(9, f"R{k}", 55, "2026-03-01", "false") for k in range(20)]
+    parts += [rows(12, "R1", 4000, "2026-03-01", "id % 4 = 0"), rows(12, "R2", 500, "2026-03-01", "true")]
+    parts += [rows(c, r, 30, "2026-06-02", "false") for c in (7, 9) for r in ("R1", "new")]
+    parts += [rows(12, "R2", 300, "2026-06-02", "false"), rows(20, "R2", 5, "2026-06-02", "false")]
+    out = planning.late_delivery_risk(functools.reduce(DataFrame.unionByName, parts))
+    risk = {r["carrier_id"]: r["risk"] for r in out.groupBy("carrier_id").agg(F.avg("late_risk").alias("risk")).collect()}
+    overall = (1100 + 1000 + 500) / 6700
+    assert abs(risk[7] - 1) < 0.05 and risk[9] < 0.05 and abs(risk[12] - 1500 / 4500) < 0.05
+    assert abs(risk[20] - overall) < 1e-9 and out.where("late_risk not between 0 and 1").count() == 0
+
+
+def test_hotspots_find_the_late_weekday(spark):
+    rows = [row(f"M{k}", shipped="2026-01-05", actual="2026-01-09" if k < 30 else "2026-01-07") for k in range(40)]
+    rows += [row(f"T{k}", shipped="2026-01-06", actual="2026-01-07") for k in range(160)]
+    rows += [row("M0", shipped="2026-01-05", actual="2026-01-09"), row("open")]  # a repeat, and one under way
+    out = planning.late_hotspots(shipments_df(spark, rows)).collect()
+    assert len(out) == 8 and all("weekday" in r["grouped_by"] for r in out)
+    alone = next(r for r in out if r["grouped_by"] == "weekday")
+    assert tuple(alone) == ("weekday", None, None, None, 1, 40, 30, 0.75, 0.15)
+    assert planning.late_hotspots(shipments_df(spark, [])).count() == 0
+
+
+def test_month_end_report_misses_late_events(spark):
+    utc = lambda text: dt.datetime.fromisoformat(text + "+00:00")
+    events = [
+        (1, "S1", "In Transit", utc("2026-01-30T10:00"), utc("2026-01-30T11:00")),
+        (2, "S1", "Delivered", utc("2026-01-31T23:59"), utc("2026-02-01T00:00")),  # received at the close: too late
+        (2, "S1", "Delivered", utc("2026-01-31T23:59"), utc("2026-02-01T00:00")),
+        (3, "unknown", "Delayed", utc("2026-02-01T00:00"), utc("2026-02-01T01:00")),  # belongs to February
+        (4, None, "Delayed", utc("2026-01-02T00:00"), utc("2026-01-02T00:00")),
+    ]
+    df = spark.createDataFrame(
+        events, "update_id long, shipment_id string, status string, event_time timestamp, received_at timestamp"
+    )
+    stored = shipments_df(spark, [row("S1"), row("S1"), row("S1", region=None)])
+    out = updates.month_end_restatement(df, stored, dt.date(2026, 1, 1), dt.date(2026, 2, 1)).collect()
+    january, february = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
+    assert {tuple(r) for r in out} == {
+        (january, region, status, *counts)
+        for region in ("North", None)
+        for status, counts in (("In Transit", (1, 0, -1)), ("Delivered", (0, 1, 1)))
+    } | {(february, "North", "Delivered", 1, 1, 0), (february, None, "Delivered", 1, 1, 0), (february, None, "Delayed", 1, 1, 0)}
+    assert updates.month_closes(dt.date(2025, 12, 1), dt.date(2026, 1, 1)) == [
+        (dt.date(2025, 12, 1), utc("2026-01-01T00:00")), (january, utc("2026-02-01T00:00"))
+    ]
+
+
 def test_transitions_join_repeated_statuses(spark):
     at = [dt.datetime(2026, 1, 1, h) for h in range(6)]
     events = [(1, "X", at[0]), (1, "X", at[0]), (2, "X", at[1]), (3, "Y", at[3]), (4, "X", at[5])]

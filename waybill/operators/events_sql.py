@@ -66,3 +66,18 @@ SELECT DISTINCT ON (shipment_id) shipment_id, update_id, status, received_at, ex
 FROM late WHERE day > expected_delivery_date AND status <> 'Cancelled'
 ORDER BY shipment_id, received_at, update_id
 """
+
+MONTH_END_RESTATEMENT_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+closes AS (SELECT month, CAST(month + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC' AS closed FROM months),
+known AS (SELECT * FROM closes JOIN shipment_updates ON event_time < closed WHERE shipment_id IS NOT NULL),
+restated AS (SELECT DISTINCT ON (month, shipment_id) month, shipment_id, status FROM known
+             ORDER BY month, shipment_id, event_time DESC, update_id DESC),
+reported AS (SELECT DISTINCT ON (month, shipment_id) month, shipment_id, status FROM known WHERE received_at < closed
+             ORDER BY month, shipment_id, event_time DESC, update_id DESC),
+sides AS (SELECT *, 1 AS reported, 0 AS restated FROM reported UNION ALL SELECT *, 0, 1 FROM restated),
+regions AS (SELECT DISTINCT shipment_id, destination_region FROM shipments)
+SELECT month, destination_region, status, CAST(sum(reported) AS BIGINT) AS reported_shipments,
+       CAST(sum(restated) AS BIGINT) AS restated_shipments, CAST(sum(restated) - sum(reported) AS BIGINT) AS difference
+FROM sides LEFT JOIN regions USING (shipment_id) GROUP BY ALL
+"""

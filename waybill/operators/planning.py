@@ -1,5 +1,5 @@
 """Operations planning over the raw shipments: warehouse backlog, customers
-drifting away, unusual freight bills and the risk of late arrival.
+drifting away, unusual freight bills, the risk of late arrival and where it piles up.
 
 Each works from small aggregates: daily changes instead of one row per open
 shipment and day, price counts instead of price lists, and late counts per
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from waybill.session import stage
+
 
 def warehouse_daily_backlog(
     shipments: DataFrame,
@@ -145,46 +147,113 @@ def freight_cost_audit(shipments: DataFrame, factor: int = 4) -> DataFrame:
     )
 
 
+def is_late() -> Column:
+    """1 if the shipment arrived after its expected date, 0 if not, NULL if either date is."""
+    return (F.col("actual_delivery_date") > F.col("expected_delivery_date")).cast("int")
+
+
+def _with_mean(risk: Column, mean: Column, wanted: Column) -> Column:
+    """``risk`` (0 to 1) moved so that its mean becomes ``wanted``: the nearer end of
+    the scale stays fixed, so that every value stays between 0 and 1."""
+    lower = risk * wanted / mean
+    higher = 1 - (1 - risk) * (1 - wanted) / (1 - mean)
+    moved = F.when(mean > wanted, lower).when(mean < wanted, higher).otherwise(risk)
+    return F.least(F.greatest(moved, F.lit(0.0)), F.lit(1.0))
+
+
 def late_delivery_risk(
-    shipments: DataFrame, split_date: dt.date = dt.date(2026, 6, 1), prior_rows: int = 200
+    shipments: DataFrame, split_date: dt.date = dt.date(2026, 6, 1), prior_rows: int = 50
 ) -> DataFrame:
     """The chance that each shipment from ``split_date`` on arrives late.
 
     Learnt from the distinct rows shipped and arrived before ``split_date``: the
     late share of the carrier and destination, drawn towards the carrier's share,
     which is drawn towards the overall share, each as if ``prior_rows`` more rows
-    had it. Unseen or NULL carriers and destinations fall back to the wider share,
-    and to one half with nothing to learn from. A row's own status and actual date
-    are never used.
+    had it. A carrier's risks are then moved so that their mean over the scored rows
+    is its own share, whatever the mix of destinations. Unseen or NULL carriers and
+    destinations fall back to the wider share, and to one half with nothing to learn
+    from. A row's own status and actual date are never used.
     """
     split = F.lit(split_date).cast("date")
-    late = (F.col("actual_delivery_date") > F.col("expected_delivery_date")).cast("int")
-    rows = shipments.distinct().withColumn("late", late)
-    past = rows.where(
-        F.col("late").isNotNull() & (F.col("shipment_date") < split) & (F.col("actual_delivery_date") < split)
+    rows = shipments.distinct().withColumn("late", is_late())
+    past = F.col("late").isNotNull() & (F.col("shipment_date") < split) & (F.col("actual_delivery_date") < split)
+    newer = (F.col("shipment_date") >= split) & F.col("expected_delivery_date").isNotNull()
+    routes = stage(
+        rows.groupBy("carrier_id", "destination_region").agg(
+            F.count_if(past).alias("_n"),
+            F.coalesce(F.sum(F.when(past, F.col("late"))), F.lit(0)).alias("_late"),
+            F.count_if(newer).alias("_scored"),
+        ),
+        "late-routes",
     )
-    per_route = past.groupBy("carrier_id", "destination_region").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("late").alias("_late")
-    )
-    totals = per_route.agg(F.sum("_late"), F.sum("_n")).first()
-    overall = totals[0] / totals[1] if totals[1] else 0.5
+    totals = routes.agg(F.sum("_late"), F.sum("_n")).first()
+    overall = F.lit(totals[0] / totals[1] if totals[1] else 0.5)
 
     def drawn(late_rows: Column, n: Column, wider: Column) -> Column:
         return (late_rows + wider * prior_rows) / (n + prior_rows)
 
-    per_carrier = per_route.groupBy("carrier_id").agg(
-        drawn(F.sum("_late"), F.sum("_n"), F.lit(overall)).alias("_carrier_risk")
-    )
-    route_risk = per_route.join(per_carrier, "carrier_id").select(
-        "carrier_id", "destination_region", drawn(F.col("_late"), F.col("_n"), F.col("_carrier_risk")).alias("_route_risk")
-    )
-    newer = rows.where((F.col("shipment_date") >= split) & F.col("expected_delivery_date").isNotNull())
-    scored = newer.join(per_carrier, "carrier_id", "left").join(route_risk, ["carrier_id", "destination_region"], "left")
-    return scored.select(
-        "shipment_id",
-        "carrier_id",
-        "shipment_date",
-        "expected_delivery_date",
-        "late",
-        F.coalesce("_route_risk", "_carrier_risk", F.lit(overall)).alias("late_risk"),
+    carrier = Window.partitionBy("carrier_id")
+    wider = F.when(F.col("carrier_id").isNull(), overall).otherwise(
+        drawn(F.sum("_late").over(carrier), F.sum("_n").over(carrier), overall)
+    )
+    unknown = F.col("carrier_id").isNull() | F.col("destination_region").isNull()
+    own = F.when(unknown, F.col("_wider")).otherwise(drawn(F.col("_late"), F.col("_n"), F.col("_wider")))
+    mean = F.sum(F.col("_own") * F.col("_scored")).over(carrier) / F.sum("_scored").over(carrier)
+    risks = (
+        routes.withColumn("_wider", wider)
+        .withColumn("_own", own)
+        .withColumn("_mean", mean)
+        .where("_scored > 0")
+        .select(
+            F.col("carrier_id").alias("_carrier"),
+            F.col("destination_region").alias("_region"),
+            _with_mean(F.col("_own"), F.col("_mean"), F.col("_wider")).alias("late_risk"),
+        )
+    )
+    same_route = F.col("carrier_id").eqNullSafe(F.col("_carrier")) & F.col("destination_region").eqNullSafe(F.col("_region"))
+    return (
+        rows.where(newer)
+        .join(risks, same_route)
+        .select("shipment_id", "carrier_id", "shipment_date", "expected_delivery_date", "late", "late_risk")
+    )
+
+
+def late_hotspots(shipments: DataFrame, min_shipments: int = 30, factor: float = 3.0) -> DataFrame:
+    """Combinations of carrier, warehouse, destination and weekday that run late
+    clearly more often than usual.
+
+    Every choice of these four attributes groups the distinct rows with both delivery
+    dates; NULL is a value of its own. A group of at least ``min_shipments`` stands
+    out when its late rows exceed what the overall late share lets expect by more
+    than ``factor`` standard deviations. The rows are counted once per full
+    combination, and the coarser groups add up those counts.
+    """
+    chosen = ["carrier_id", "warehouse_id", "destination_region", "weekday"]
+    cells = stage(
+        shipments.distinct()
+        .withColumn("late", is_late())
+        .where(F.col("late").isNotNull())
+        .withColumn("weekday", F.weekday("shipment_date") + 1)
+        .groupBy(*chosen)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("late").alias("_late")),
+        "late-cells",
+    )
+    totals = cells.agg(F.sum("_late"), F.sum("_n")).first()
+    usual = F.lit(totals[0] / totals[1] if totals[1] else 0.0)
+    names = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in chosen))
+    groups = cells.cube(*chosen).agg(
+        names.alias("grouped_by"), F.sum("_n").alias("shipments"), F.sum("_late").alias("late_shipments")
+    )
+    expected = F.col("shipments") * usual
+    return groups.where(
+        (F.col("grouped_by") != "")
+        & (F.col("shipments") >= min_shipments)
+        & (F.col("late_shipments") - expected > factor * F.sqrt(expected * (1 - usual)))
+    ).select(
+        "grouped_by",
+        *chosen,
+        "shipments",
+        "late_shipments",
+        (F.col("late_shipments") / F.col("shipments")).alias("late_share"),
+        usual.alias("usual_share"),
     )

@@ -47,3 +47,26 @@ SELECT shipment_id, carrier_id, package_weight_kg, shipping_cost, CAST(mid / 100
        CAST(dev / 100 AS DECIMAL(16,4)) AS spread, CAST((round(cents) - mid) / 100 AS DECIMAL(16,4)) AS difference
 FROM judged WHERE abs(round(cents) - mid) > 4 * dev
 """
+
+LATE_HOTSPOTS_SQL = """
+WITH judged AS (
+  SELECT carrier_id, warehouse_id, destination_region, CAST(isodow(shipment_date) AS INTEGER) AS weekday,
+         CAST(actual_delivery_date > expected_delivery_date AS INTEGER) AS late
+  FROM (SELECT DISTINCT * FROM shipments)
+  WHERE actual_delivery_date IS NOT NULL AND expected_delivery_date IS NOT NULL
+),
+usual AS (SELECT sum(late) / CAST(count(*) AS DOUBLE) AS p FROM judged),
+sums AS (
+  SELECT concat_ws(',', CASE WHEN grouping(carrier_id) = 0 THEN 'carrier_id' END,
+                   CASE WHEN grouping(warehouse_id) = 0 THEN 'warehouse_id' END,
+                   CASE WHEN grouping(destination_region) = 0 THEN 'destination_region' END,
+                   CASE WHEN grouping(weekday) = 0 THEN 'weekday' END) AS grouped_by,
+         carrier_id, warehouse_id, destination_region, weekday, count(*) AS shipments, sum(late) AS late_shipments
+  FROM judged GROUP BY CUBE (carrier_id, warehouse_id, destination_region, weekday)
+)
+SELECT grouped_by, carrier_id, warehouse_id, destination_region, weekday, shipments,
+       CAST(late_shipments AS BIGINT) AS late_shipments, late_shipments / CAST(shipments AS DOUBLE) AS late_share,
+       p AS usual_share
+FROM sums, usual
+WHERE grouped_by <> '' AND shipments >= 30 AND late_shipments - shipments * p > 3 * sqrt(shipments * p * (1 - p))
+"""

@@ -9,6 +9,8 @@ many events never gathers them in one place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -125,6 +127,83 @@ def status_transition_times(updates: DataFrame, accuracy: int = 10_000) -> DataF
     return per.select("*", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours")).drop("_q")
 
 
+def month_closes(first_month: dt.date, last_month: dt.date) -> list[tuple[dt.date, dt.datetime]]:
+    """The first day of each month from one to the other, and the instant (UTC) at which the month closes."""
+    months = range(first_month.year * 12 + first_month.month - 1, last_month.year * 12 + last_month.month + 1)
+    days = [dt.date(month // 12, month % 12 + 1, 1) for month in months]
+    return [
+        (day, dt.datetime(after.year, after.month, 1, tzinfo=dt.timezone.utc))
+        for day, after in zip(days, days[1:], strict=False)
+    ]
+
+
+def month_end_restatement(
+    updates: DataFrame,
+    shipments: DataFrame,
+    first_month: dt.date = dt.date(2026, 1, 1),
+    last_month: dt.date = dt.date(2026, 6, 1),
+) -> DataFrame:
+    """How far each month-end status report was off, since events arrived after it.
+
+    At the close of a month a shipment has the status of its latest event before it.
+    The report knew only the events received by then; the restated figures use all.
+    Counts shipments per month, stored destination region and status. A shipment
+    stored with several regions counts in each, an unknown one under NULL. All closes
+    are read off in one aggregate per shipment, so events are shuffled once and
+    combined before that.
+    """
+    closes = month_closes(first_month, last_month)
+    event = F.struct("event_time", "update_id", "status")
+
+    def latest(close: dt.datetime, *columns: str) -> F.Column:
+        at = F.timestamp_seconds(F.lit(int(close.timestamp())))
+        before = F.lit(True)
+        for column in columns:
+            before = before & (F.col(column) < at)
+        return F.max(F.when(before, event))
+
+    def counted(month: dt.date, side: str, reported: int) -> F.Column:
+        return F.when(
+            F.col(side).isNotNull(),
+            F.struct(
+                F.lit(month).alias("month"),
+                F.col(side)["status"].alias("status"),
+                F.lit(reported).alias("reported"),
+                F.lit(1 - reported).alias("restated"),
+            ),
+        )
+
+    per_shipment = (
+        updates.where(F.col("shipment_id").isNotNull())
+        .groupBy("shipment_id")
+        .agg(
+            *(latest(close, "event_time", "received_at").alias(f"reported_{k}") for k, (_, close) in enumerate(closes)),
+            *(latest(close, "event_time").alias(f"restated_{k}") for k, (_, close) in enumerate(closes)),
+        )
+    )
+    sides = [
+        counted(month, f"{side}_{k}", reported)
+        for k, (month, _) in enumerate(closes)
+        for side, reported in (("reported", 1), ("restated", 0))
+    ]
+    regions = (
+        shipments.where(F.col("shipment_id").isNotNull())
+        .select("shipment_id", "destination_region")
+        .repartition("shipment_id")  # for the join too, so that distinct needs no shuffle of its own
+        .distinct()
+    )
+    return (
+        per_shipment.join(regions, "shipment_id", "left")
+        .select("destination_region", F.explode(F.array_compact(F.array(*sides))).alias("_side"))
+        .groupBy(F.col("_side.month").alias("month"), "destination_region", F.col("_side.status").alias("status"))
+        .agg(
+            F.sum("_side.reported").alias("reported_shipments"),
+            F.sum("_side.restated").alias("restated_shipments"),
+            F.sum(F.col("_side.restated") - F.col("_side.reported")).alias("difference"),
+        )
+    )
+
+
 def arrival_lag_seconds() -> F.Column:
     """Seconds from an event to its arrival; negative if it arrived first."""
     return (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))).cast("double") / 1e6

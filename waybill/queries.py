@@ -462,6 +462,13 @@ def status_transition_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return updates.status_transition_times(read_table(spark, source_dir, "shipment_updates"))
 
 
+def month_end_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the month-end status reports of January to June 2026 were off."""
+    return updates.month_end_restatement(
+        read_table(spark, source_dir, "shipment_updates"), _shipments(spark, source_dir)
+    )
+
+
 # --- planning -----------------------------------------------------------------
 
 
@@ -483,3 +490,8 @@ def freight_cost_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance of late arrival of every shipment from 2026-06-01 on."""
     return planning.late_delivery_risk(_shipments(spark, source_dir))
+
+
+def late_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where shipments arrive late clearly more often than usual."""
+    return planning.late_hotspots(_shipments(spark, source_dir))
