@@ -3,7 +3,8 @@
 Dimensions are never deduplicated: a key matching k rows yields k output rows,
 and the quality operators detect that fan-out. Spark picks the join: a dimension
 under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a larger one is
-shuffled, with adaptive execution splitting hot keys.
+shuffled. Customers are many and a few of them hold a large share of the shipments:
+the shipments of those stay where they are, see :func:`join_uneven_dimension`.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 
 from waybill.session import stage
 
+# A key with more than this share of the rows would make one task of a shuffle much larger than the others.
+FREQUENT_SHARE = 0.01
+
+
 def project_dimension(dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """Select the key and the attributes to attach, renamed as ``{source: target}``."""
     return dim.select(F.col(key), *[F.col(src).alias(dst) for src, dst in columns.items()])
@@ -32,6 +37,26 @@ def join_dimension(
     return fact.join(side, on=key, how="left")
 
 
+def frequent_values(df: DataFrame, key: str, share: float = FREQUENT_SHARE) -> list:
+    """The values that more than ``share`` of the rows hold in ``key``, from one pass
+    over that column. Some rarer ones may be among them; there are at most ``1 / share``."""
+    found = df.select(key).freqItems([key], share).first()[0]
+    return [value for value in found if value is not None]
+
+
+def join_uneven_dimension(fact: DataFrame, dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """:func:`join_dimension` for a ``key`` that some values dominate.
+
+    Rows with a frequent key meet the few dimension rows of those keys by a broadcast,
+    so they aren't shuffled into one task; nor are rows without a key. ``fact`` is read for each part.
+    """
+    frequent = frequent_values(fact, key)
+    apart = F.col(key).isNull() | F.col(key).isin(frequent)
+    few = F.broadcast(dim.where(F.col(key).isin(frequent)))
+    usual = join_dimension(fact.where(~apart), dim, key, columns)
+    return usual.unionByName(join_dimension(fact.where(apart), few, key, columns))
+
+
 CUSTOMER_ATTRIBUTES = {"customer_name": "customer_name", "region": "customer_region"}
 WAREHOUSE_ATTRIBUTES = {
     "warehouse_name": "warehouse_name",
@@ -43,7 +68,7 @@ CARRIER_ATTRIBUTES = {"carrier_name": "carrier_name", "service_level": "service_
 
 def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     """Adds ``customer_name`` and ``customer_region``."""
-    return join_dimension(df, customers, "customer_id", CUSTOMER_ATTRIBUTES)
+    return join_uneven_dimension(df, customers, "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def join_warehouses(df: DataFrame, warehouses: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def enrich_shipments(
     """Raw shipments with customer, warehouse and carrier names and the delay and
     cancellation flags; 20 columns. Unmatched keys give NULL attributes and a
     key matching k dimension rows gives k rows."""
-    joined = joins.join_dimension(
+    joined = joins.join_uneven_dimension(
         shipments,
         customers,
         "customer_id",
