@@ -48,6 +48,15 @@ def assign_ranges(df: DataFrame, sort_cols: Sequence[str], ranges: int) -> DataF
     return stage(ranged, "sequence-ranges")
 
 
+def sequence_within_small(
+    df: DataFrame, key: str, order_by: Sequence[str], number_col: str, carry: str, carry_col: str
+) -> DataFrame:
+    """:func:`sequence_within` for keys with few rows each: one window, which needs no
+    shuffle of its own if the rows of a key are together already."""
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    return df.withColumns({number_col: F.row_number().over(w), carry_col: F.lag(carry).over(w)})
+
+
 def sequence_within(
     df: DataFrame,
     key: str,

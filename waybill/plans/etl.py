@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import delivery
 from waybill.operators import cleaning, joins, quality, reports
-from waybill.operators.sequence import sequence_within
+from waybill.operators.sequence import sequence_within, sequence_within_small
 from waybill.session import ensure_checkpoint_dir, stage
 from waybill.sources import sinks
 from waybill.sources.tables import Sources
@@ -45,6 +45,15 @@ def with_delivery_metrics(df: DataFrame) -> DataFrame:
     return df.withColumns(delivery.etl_metrics())
 
 
+CUSTOMER_SEQUENCE = {
+    "key": "customer_id",
+    "order_by": ["shipment_date", "shipment_id"],
+    "number_col": "customer_shipment_number",
+    "carry": "shipment_date",
+    "carry_col": "previous_shipment_date",
+}
+
+
 def with_customer_sequence(
     df: DataFrame,
     ranges: int | None = None,
@@ -52,15 +61,7 @@ def with_customer_sequence(
     """Number each customer's rows by shipment date (NULL first), then id, and
     add the previous row's shipment date. A large customer's rows are split over
     many tasks: see :mod:`waybill.operators.sequence`."""
-    return sequence_within(
-        df,
-        key="customer_id",
-        order_by=["shipment_date", "shipment_id"],
-        number_col="customer_shipment_number",
-        carry="shipment_date",
-        carry_col="previous_shipment_date",
-        ranges=ranges,
-    )
+    return sequence_within(df, **CUSTOMER_SEQUENCE, ranges=ranges)
 
 
 def enrich_clean(
@@ -87,10 +88,23 @@ def process_shipments(
     """Cleaned rows with dimension attributes, delivery metrics and customer history.
 
     Returns the 26 processed columns. The windows cover every cleaned row of
-    every status and date.
+    every status and date. The cleaned rows are written once; one shuffle of them
+    then serves both the join to the customers and their history. Only the rows of
+    customers with a large share of all shipments are numbered range by range.
     """
-    enriched = enrich_clean(clean, customers, warehouses, carriers)
-    return with_customer_sequence(enriched, ranges).select(*schemas.PROCESSED_COLUMNS)
+    clean = stage(clean, "clean-shipments")
+    frequent = joins.frequent_values(clean, "customer_id")
+    large = F.col("customer_id").isin(frequent)
+
+    def attach(rows: DataFrame, buyers: DataFrame) -> DataFrame:
+        joined = joins.join_dimension(rows, buyers, "customer_id", joins.CUSTOMER_ATTRIBUTES)
+        return joins.join_carriers(joins.join_warehouses(joined, warehouses), carriers)
+
+    usual = attach(clean.where(~large).repartition("customer_id"), customers)
+    usual = sequence_within_small(usual, **CUSTOMER_SEQUENCE)
+    others = attach(clean.where(large), F.broadcast(customers.where(large)))
+    rows = usual.unionByName(with_customer_sequence(others, ranges))
+    return with_delivery_metrics(rows).select(*schemas.PROCESSED_COLUMNS)
 
 
 def processed_rows(sources: Sources) -> DataFrame:
@@ -112,6 +126,18 @@ def processed_shipments(sources: Sources, **options) -> DataFrame:
     )
 
 
+def publish(processed: DataFrame, output_path: str) -> None:
+    """Replace the folder at ``output_path`` by the processed rows, partitioned by region, year and month.
+
+    The delivery metrics follow from the other columns, so they are left out of the
+    shuffle that clusters the rows and computed again after it.
+    """
+    metrics = set(delivery.etl_metrics()) - set(schemas.PARTITION_COLUMNS)
+    clustered = processed.drop(*metrics).hint("rebalance", *schemas.PARTITION_COLUMNS)
+    rows = with_delivery_metrics(clustered).select(*schemas.PROCESSED_COLUMNS)
+    sinks.write_partitioned(rows, output_path, schemas.PARTITION_COLUMNS, rebalance=False)
+
+
 @dataclass
 class EtlResult:
     """What one ETL run decided and produced."""
@@ -156,7 +182,7 @@ def run_etl(
         if raise_on_failure:
             quality.enforce(gate)
         return result
-    sinks.write_partitioned(processed, output_path, schemas.PARTITION_COLUMNS)
+    publish(processed, output_path)
     result.output_path = output_path
     # From the staged rows: a partition folder can't tell an empty region from a NULL one.
     result.top_carriers = reports.top_carriers(reports.carrier_performance(processed))

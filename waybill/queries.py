@@ -98,7 +98,7 @@ def partitioned_output(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     out = new_run_dir(spark, "partitioned_output") + "/shipments"
     processed = etl.processed_shipments(load_sources(spark, source_dir))
-    sinks.write_partitioned(processed, out)
+    etl.publish(processed, out)
     return etl.published_partitions(spark, out)
 
 
