@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from waybill import schemas
 from waybill.plans import etl
@@ -21,29 +22,34 @@ def judge_shipments(sources: Sources) -> DataFrame:
     """Each distinct shipment row with its stored ``copies`` and the first ``reason``
     against publishing it: ``missing_key``, ``invalid_measure``,
     ``missing_reference``, ``conflicting_versions``, or NULL for a sound row."""
-    rows = sources.shipments.groupBy(*schemas.SHIPMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    shipments = sources.shipments.select(*schemas.SHIPMENT_COLUMNS)
+    # One shuffle by id brings both the copies and the versions of a shipment together.
+    rows = shipments.repartition("shipment_id").groupBy(*schemas.SHIPMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     dimensions = {
         "customer_id": sources.customers,
         "warehouse_id": sources.warehouses,
         "carrier_id": sources.carriers,
     }
     for key, dim in dimensions.items():
-        rows = rows.join(dim.select(key).distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
+        # Few keys are unknown. They are written out, so that Spark plans the join by their true size.
+        unknown = stage(shipments.select(key).distinct().join(dim, key, "left_anti"), f"unknown-{key}")
+        rows = rows.join(unknown.where(F.col(key).isNotNull()).withColumn(f"_{key}", F.lit(True)), key, "left")
 
     def any_null(*columns: str) -> Column:
         return F.greatest(*[F.col(c).isNull() for c in columns])
 
     valid = (F.col("package_weight_kg") > 0) & (F.col("shipping_cost") >= 0)
+    unknown_key = F.coalesce(*[F.col(f"_{key}") for key in dimensions], F.lit(False))
     own_reason = (
         F.when(any_null("shipment_id", "customer_id", "warehouse_id"), "missing_key")
         .when(~F.coalesce(valid, F.lit(False)), "invalid_measure")
-        .when(any_null(*[f"_{key}" for key in dimensions]), "missing_reference")
+        .when(any_null(*dimensions) | unknown_key, "missing_reference")
     )
-    rows = stage(rows.select(*schemas.SHIPMENT_COLUMNS, "copies", own_reason.alias("reason")), "judged-shipments")
-    versions = rows.where("reason is null").groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_versions"))
-    conflict = F.when(F.col("_versions") > 1, "conflicting_versions")
+    rows = rows.withColumn("reason", own_reason)
+    versions = F.count_if(F.col("reason").isNull()).over(Window.partitionBy("shipment_id"))
     # A version with a reason of its own keeps that one.
-    return rows.join(versions.where("_versions > 1"), "shipment_id", "left").select(
+    conflict = F.when(F.col("_versions") > 1, "conflicting_versions")
+    return rows.withColumn("_versions", versions).select(
         *schemas.SHIPMENT_COLUMNS, "copies", F.coalesce("reason", conflict).alias("reason")
     )
 
