@@ -92,3 +92,11 @@ def test_views_and_tables(spark):
     assert sinks.materialize(s.carriers, "waybill_test_models.carriers_copy", "table").count() == 4
     sinks.materialize(s.carriers.limit(2), "waybill_test_models.carriers_copy", "table")
     assert spark.table("waybill_test_models.carriers_copy").count() == 2
+
+
+def test_csv_files_stay_small_enough_to_be_read_whole(spark, tmp_path):
+    s = golden_sources(spark)
+    out = str(tmp_path / "csv")
+    flat_csv.export_flat_csv(s.shipments.coalesce(1), s.carriers, out, records_per_file=3)
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 3
+    assert flat_csv.read_flat_csv(spark, out).count() == 7

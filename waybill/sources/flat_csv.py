@@ -38,14 +38,18 @@ def flat_records(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
     return joined.select(*[text.get(c, F.col(c)).alias(c) for c in schemas.FEED_FIELDS])
 
 
-def export_flat_csv(shipments: DataFrame, carriers: DataFrame, path: str) -> None:
+def export_flat_csv(
+    shipments: DataFrame, carriers: DataFrame, path: str, records_per_file: int = 500_000
+) -> None:
     """Write one CSV record per shipment row under ``path`` (a folder of part
     files), with a header and no index column.
 
     NULLs, unmatched carriers and empty strings are empty fields; fields with
-    a comma, quote or line break are quoted, quotes doubled.
+    a comma, quote or line break are quoted, quotes doubled. A record may hold line
+    breaks, so a file can only be read whole: no file gets more than ``records_per_file``.
     """
-    flat_records(shipments, carriers).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    writer = flat_records(shipments, carriers).write.mode("overwrite").options(**_CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", records_per_file).csv(path)
 
 
 def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
