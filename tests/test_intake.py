@@ -127,3 +127,10 @@ def test_versions_append_replace_and_empty(spark, tmp_path):
     assert [row.id for row in rows(store, "t")] == [3, 7]
     store.commit("r", "4", {"t": Change(frame(3).where("false"))})
     assert store.holds("t") and store.done("r", "4") and rows(store, "t") == []
+
+
+def test_a_table_without_parts_is_written_without_a_shuffle(spark, tmp_path):
+    store = VersionedTables(spark, str(tmp_path))
+    store.commit("monday", "load", {"numbers": Change(spark.range(0, 40, 1, 4))})
+    assert len(store.read("numbers").inputFiles()) == 4
+    assert store.read("numbers").count() == 40

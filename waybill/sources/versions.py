@@ -81,7 +81,10 @@ class VersionedTables:
             schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
             path = f"{self._folder}/{table}/{uuid.uuid4().hex}"
             part = F.lit("all") if change.part is None else change.part
-            change.rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+            rows = change.rows.withColumn(PART, part)
+            if change.part is not None:  # without parts the rows can be written where they are
+                rows = rows.hint("rebalance", PART)
+            rows.write.partitionBy(PART).parquet(path)
             written = self._spark.read.schema(f"{schema}, {PART} string").parquet(path).select(PART).distinct()
             # Without a path: the part (None for all) goes; "" names no part, so an append only tells the schema.
             gone = [None] if change.replaces is None else ["", *change.replaces]
