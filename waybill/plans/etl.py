@@ -73,7 +73,8 @@ def enrich_clean(
     """Cleaned rows with the dimension attributes and delivery metrics: the
     processed rows before the customer sequence, which adds columns but never
     changes the rows. Reports and quality checks read these."""
-    joined = joins.join_warehouses(joins.join_customers(clean, customers), warehouses)
+    joined = joins.join_dimension(clean, customers, "customer_id", joins.CUSTOMER_ATTRIBUTES)
+    joined = joins.join_warehouses(joined, warehouses)
     joined = joins.join_carriers(joined, carriers)
     return joined.transform(with_delivery_metrics)
 
