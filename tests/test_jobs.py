@@ -5,7 +5,8 @@ from fixtures import GOLDEN_SHIPMENTS, golden_sources, shipments_df
 from pyspark.errors import AnalysisException
 
 from waybill import queries, schemas
-from waybill.plans import etl
+from waybill.operators import quality
+from waybill.plans import daily, etl
 from waybill.sources import feed, ranged
 
 
@@ -77,3 +78,21 @@ def test_ranges_read_over_jdbc_are_plain_sql():
 def test_deliveries_with_dirty_rows_count_once_per_customer_copy(spark, tmp_path):
     sources = golden_sources(spark, GOLDEN_SHIPMENTS[:2])
     assert shipments_df(spark, GOLDEN_SHIPMENTS[:2]).count() == etl.processed_shipments(sources).count()
+
+
+def test_daily_run_checks_refused_rows_three_times_but_builds_them_once(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def noted(function):
+        def call(*args, **options):
+            calls.append(function.__name__)
+            return function(*args, **options)
+
+        return call
+
+    monkeypatch.setattr(etl, "process_shipments", noted(etl.process_shipments))
+    monkeypatch.setattr(quality, "quality_report", noted(quality.quality_report))
+    repeated = golden_sources(spark, [*GOLDEN_SHIPMENTS, GOLDEN_SHIPMENTS[0]])
+    outcomes = daily.run_daily(spark, repeated, f"{tmp_path}/out", "unused")
+    assert [(o.outcome, o.attempts) for o in outcomes] == [("failed", 3), ("skipped", 0), ("skipped", 0)]
+    assert calls == ["process_shipments"] + 3 * ["quality_report"]

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators import quality
 from waybill.plans import etl, mart
 from waybill.sources.tables import Sources
 
@@ -68,11 +69,24 @@ def run_daily(
     retries: int = 2,
 ) -> list[StepOutcome]:
     """ETL (fails unless the gate passes), models (fail only on an error),
-    tests (fail if any of the eleven tests has failures)."""
+    tests (fail if any of the eleven tests has failures).
+
+    When the gate refuses the processed rows, the ETL job's next attempt counts, checks and
+    gates those stored rows again; after any other error it builds them anew.
+    """
     built: dict[str, mart.Models] = {}
+    stored: dict[str, DataFrame] = {}
 
     def etl_step() -> None:
-        etl.run_etl(spark, sources, output_path, raise_on_failure=True, show=False)
+        try:
+            if "processed" not in stored:
+                stored["processed"] = etl.store_processed(sources)
+            etl.run_etl(spark, sources, output_path, raise_on_failure=True, show=False, processed=stored["processed"])
+        except quality.QualityGateError:
+            raise
+        except Exception:
+            stored.clear()
+            raise
 
     def models_step() -> None:
         built["models"] = mart.build_models(spark, sources, database)

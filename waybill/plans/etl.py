@@ -127,6 +127,12 @@ def processed_shipments(sources: Sources, **options) -> DataFrame:
     )
 
 
+def store_processed(sources: Sources, **options) -> DataFrame:
+    """The processed rows, written once as they come out of the customer sequence (no
+    shuffle); the gate reads them and the publish clusters them."""
+    return stage(processed_shipments(sources, **options), "processed-shipments")
+
+
 def publish(processed: DataFrame, output_path: str) -> None:
     """Replace the folder at ``output_path`` by the processed rows, partitioned by region, year and month.
 
@@ -156,6 +162,7 @@ def run_etl(
     output_path: str,
     raise_on_failure: bool = True,
     show: bool = True,
+    processed: DataFrame | None = None,
     **options,
 ) -> EtlResult:
     """The whole ETL job.
@@ -166,14 +173,14 @@ def run_etl(
     reports from the same checked rows. A failing gate raises
     :class:`~waybill.operators.quality.QualityGateError` (or, with
     ``raise_on_failure=False``, returns without writing) and leaves earlier
-    output untouched.
+    output untouched. ``processed`` takes the rows that :func:`store_processed` stored
+    from the same sources, so a repeated run checks them anew without building them again.
     """
     ensure_checkpoint_dir(spark)
     counts = [row.asDict() for row in reports.table_counts(sources.as_dict()).collect()]
     source_rows = next(row["row_count"] for row in counts if row["table_name"] == "shipments")
-    # The checked rows are written once as they come out of the customer
-    # sequence (no shuffle); the gate reads them and the publish clusters them.
-    processed = stage(processed_shipments(sources, **options), "processed-shipments")
+    if processed is None:
+        processed = store_processed(sources, **options)
     report = stage(quality.quality_report(None, processed, source_rows=source_rows), "quality-report")
     if show:
         reports.preview(report, 1)
