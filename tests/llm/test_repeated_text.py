@@ -75,9 +75,21 @@ def test_buckets_cut_between_parts_give_checksums(monkeypatch):
     monkeypatch.setattr(repeated_text, "PART", 500)
     text = bytes(range(97, 122)) * 5
     rows = pa.RecordBatch.from_pydict(
-        {"doc_id": list(range(2000)), "text_hash": [1] * 2000, "gram": [7] * 2000, "start": [0] * 2000, "passages": [1] * 2000, "text": [text[:100]] * 2000}
+        {"doc_id": list(range(2000)), "text_hash": [1] * 2000, "core": [7] * 2000, "start": [0] * 2000, "passages": [1] * 2000, "text": [text[:100]] * 2000}
     )
     found = pa.Table.from_batches(repeated_text._refine(iter([rows])))
     firsts = [row for row in found.to_pylist() if row["passage"]]
     assert [row["doc_id"] for row in firsts] == [0, 1000] and len({row["passage"] for row in firsts}) == 1
     assert found.num_rows == 2000
+
+
+def test_a_common_short_line_leaves_few_passages_to_compare(spark, monkeypatch):
+    """Every text of the table holds the line between words of its own, so no passage repeats."""
+    random.seed(5)
+    line = "all orders placed before noon leave our store today"
+    texts = ["".join(random.choices("abcdefgh ", k=150)) for _ in range(400)]
+    documents = spark.createDataFrame([(k, text[:75] + line + text[75:]) for k, text in enumerate(texts)], "doc_id long, text string")
+    stored, write = {}, repeated_text.stage
+    monkeypatch.setattr(repeated_text, "stage", lambda df, label: stored.setdefault(label, write(df, label)))
+    assert without_repeats(documents).where("n_removed > 0").isEmpty()
+    assert stored["passages"].count() < 2000

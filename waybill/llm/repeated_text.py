@@ -8,10 +8,13 @@ made in three steps, each on what the one before left undecided:
    depends on the passage's bytes alone. One sort of all anchors by q-gram and by
    the text around it shows which q-grams occur once (their passages do too) and which
    surroundings repeat whole (so do their passages).
-2. Where a q-gram repeats in other surroundings, the text around it goes to the
-   task that holds its bucket. There, buckets of short strings are refined by the
-   buckets of later offsets, which doubles their depth each time.
-3. A q-gram's bucket can be larger than one task's share. Passages in buckets
+2. Where a q-gram repeats in other surroundings, its passages are told apart by the
+   longer string, the core, that they all hold: those that begin well before the q-gram hold the
+   text before it, the others the text after it. So a common short line makes no large
+   bucket. The text of each core's passages goes to the task that holds its bucket.
+   There, buckets of short strings are refined by the buckets of later offsets,
+   which doubles their depth each time.
+3. A core's bucket can be larger than one task's share. Passages in buckets
    that were cut are compared once more by their checksum.
 """
 
@@ -22,7 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import stage_from_texts
@@ -57,7 +60,8 @@ def _string_hash(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, base: i
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The anchors of the passages of each text: text number, first passage's start,
-    number of passages, hash of the q-gram, hash of the passages' whole stretch."""
+    number of passages, bytes from there to the q-gram, hash of the q-gram, hash of the
+    passages' whole stretch."""
     data = np.frombuffer(b"".join(texts) + bytes(LENGTH), np.uint8)
     sizes = np.array([len(text) for text in texts])
     begins = np.cumsum(sizes) - sizes
@@ -81,8 +85,9 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     count = np.diff(np.r_[new, len(anchor)])
     first, anchor = start[new], anchor[new]
     gram = _string_hash(data, anchor, anchor + GRAM, BASES[0])
-    around = _string_hash(data, first, first + count + LENGTH - 1, BASES[1]) + (anchor - first).astype(np.uint64)
-    return owner[new], first - begins[owner[new]], count, gram.view(np.int64), around.view(np.int64)
+    ahead = anchor - first
+    around = _string_hash(data, first, first + count + LENGTH - 1, BASES[1]) + ahead.astype(np.uint64)
+    return owner[new], first - begins[owner[new]], count, ahead, gram.view(np.int64), around.view(np.int64)
 
 
 def _text_numbers(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -106,11 +111,12 @@ def _anchor_rows(batches):
                     parts, size = [], 0
         for parts in filter(None, [*rows, parts]):
             row, begin, texts = zip(*parts, strict=True)
-            part, start, count, gram, around = anchors(texts)
+            part, start, count, ahead, gram, around = anchors(texts)
             keys = [batch.column(name).take(pa.array(np.array(row)[part])) for name in ("doc_id", "text_hash")]
-            numbers = (start + np.array(begin)[part], count, gram, around)
+            numbers = (start + np.array(begin)[part], count, ahead, gram, around)
             yield pa.RecordBatch.from_arrays(
-                [*keys, *map(pa.array, numbers)], names=["doc_id", "text_hash", "start", "passages", "gram", "around"]
+                [*keys, *map(pa.array, numbers)],
+                names=["doc_id", "text_hash", "start", "passages", "ahead", "gram", "around"],
             )
 
 
@@ -122,7 +128,7 @@ def _compare_neighbours(batches):
     always count as having others; the next step decides about them.
     """
     pending, other_before = None, True  # the first anchor of the last surroundings
-    columns = ["doc_id", "text_hash", "start", "passages", "gram", "copied"]
+    columns = ["doc_id", "text_hash", "start", "passages", "ahead", "gram", "copied"]
 
     def rows(table, at, copied):
         kept = table.take(pa.array(at))
@@ -171,8 +177,8 @@ def refine_buckets(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
 
 
 def _refine(batches):
-    """From texts around anchors in order of q-gram and place: the stretches of passages
-    that stand earlier, and, for q-grams that other tasks or parts may hold too, the
+    """From the texts of passages in order of core and place: the stretches of passages
+    that stand earlier, and, for cores that other tasks or parts may hold too, the
     checksum of each passage that is the first here."""
 
     def parts():
@@ -188,8 +194,11 @@ def _refine(batches):
             yield pa.Table.from_batches(held)
 
     for part in parts():
+        # A core that stands in one row has no equal passages, unless the next part holds it too.
+        same = np.diff(part.column("core").to_numpy()) == 0
+        part = part.filter(pa.array(np.r_[True, same] | np.r_[same, True]))
         texts = part.column("text").to_pylist()
-        gram, start, count = (part.column(c).to_numpy() for c in ("gram", "start", "passages"))
+        core, start, count = (part.column(c).to_numpy() for c in ("core", "start", "passages"))
         text = _text_numbers(part)
         data = b"".join(texts)
         sizes = np.array(list(map(len, texts)))
@@ -206,7 +215,7 @@ def _refine(batches):
         run = np.flatnonzero(earlier)
         breaks = np.flatnonzero((np.diff(run, prepend=-2) != 1) | (np.diff(row[run], prepend=-1) != 0))
         ends = np.r_[breaks[1:], len(run)] - 1 if len(run) else breaks
-        cut = np.flatnonzero(~earlier & np.isin(gram[row], gram[[0, -1]]))
+        cut = np.flatnonzero(~earlier & np.isin(core[row], core[[0, -1]]))
         at = np.r_[run[breaks], cut]
         sums = [None] * len(breaks) + [hashlib.blake2b(data[p : p + LENGTH], digest_size=16).digest() for p in place[cut].tolist()]
         keys = [part.column(name).take(pa.array(row[at])).combine_chunks() for name in ("doc_id", "text_hash")]
@@ -227,6 +236,30 @@ def _with_lists(texts: DataFrame, rows: DataFrame, name: str, how: str) -> DataF
     return texts.join(lists, same, how).drop("_id", "_hash")
 
 
+def _by_core(anchor: Column) -> Column:
+    """An anchor's passages in two rows with the text of each: those that hold the ``SPREAD / 2``
+    bytes before the q-gram, and those that hold as many after it."""
+    half = SPREAD // 2
+    before = F.greatest(F.lit(0), F.least(anchor.passages, anchor.ahead - half + 1))
+
+    def part(begin: Column, length: Column | int) -> Column:
+        return F.substring(F.col("text"), (begin + 1).cast("int"), F.lit(length).cast("int"))
+
+    def row(start: Column, passages: Column, core: Column) -> Column:
+        return F.struct(
+            F.xxhash64(part(core, GRAM + half)).alias("core"),
+            start.alias("start"),
+            passages.alias("passages"),
+            part(start, passages + LENGTH - 1).alias("text"),
+        )
+
+    gram = anchor.start + anchor.ahead
+    return F.array(
+        row(anchor.start, before, gram - half),
+        row(anchor.start + before, anchor.passages - before, gram),
+    )
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """Where passages stand that occur earlier: doc_id, text_hash, begin, end.
 
@@ -236,29 +269,17 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     key = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_hash long"
     order = ["gram", "around", "doc_id", "text_hash", "start"]
     compared = stage_from_texts(
-        texts.mapInArrow(_anchor_rows, f"{key}, start long, passages long, gram long, around long")
+        texts.mapInArrow(_anchor_rows, f"{key}, start long, passages long, ahead long, gram long, around long")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_compare_neighbours, f"{key}, start long, passages long, gram long, copied boolean"),
+        .mapInArrow(_compare_neighbours, f"{key}, start long, passages long, ahead long, gram long, copied boolean"),
         "anchors",
     )
     unclear = _with_lists(texts, compared.where("not copied").drop("copied"), "anchors", "inner")
     around = unclear.select(
-        "doc_id",
-        "text_hash",
-        F.inline(
-            F.transform(
-                "anchors",
-                lambda a: F.struct(
-                    a.gram.alias("gram"),
-                    a.start.alias("start"),
-                    a.passages.alias("passages"),
-                    F.substring(F.col("text"), (a.start + 1).cast("int"), (a.passages + LENGTH - 1).cast("int")).alias("text"),
-                ),
-            )
-        ),
+        "doc_id", "text_hash", F.inline(F.filter(F.flatten(F.transform("anchors", _by_core)), lambda row: row.passages > 0))
     )
-    order = ["gram", "doc_id", "text_hash", "start"]
+    order = ["core", "doc_id", "text_hash", "start"]
     refined = stage(
         around.repartitionByRange(*order)
         .sortWithinPartitions(*order)
