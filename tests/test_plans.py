@@ -61,3 +61,10 @@ def test_history_summary_has_no_window(spark, small_dir):
 def test_no_python_in_plans(spark, small_dir, name):
     plan = plan_of(getattr(queries, name)(spark, small_dir))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_month_ends_are_read_off_after_the_events_are_shuffled(spark, small_dir):
+    """A shipment's row with all month ends is much wider than its events."""
+    plan = plan_of(queries.month_end_restatement(spark, small_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(shipment_id" in line]
+    assert len(shuffles) == 2 and all("REPARTITION_BY_COL" in line for line in shuffles)

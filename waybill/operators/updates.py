@@ -149,8 +149,8 @@ def month_end_restatement(
     The report knew only the events received by then; the restated figures use all.
     Counts shipments per month, stored destination region and status. A shipment
     stored with several regions counts in each, an unknown one under NULL. All closes
-    are read off in one aggregate per shipment, so events are shuffled once and
-    combined before that.
+    are read off in one aggregate per shipment. Its rows are many times wider than
+    an event, so the events are shuffled and sorted, not those rows.
     """
     closes = month_closes(first_month, last_month)
     event = F.struct("event_time", "update_id", "status")
@@ -175,6 +175,7 @@ def month_end_restatement(
 
     per_shipment = (
         updates.where(F.col("shipment_id").isNotNull())
+        .repartition("shipment_id")
         .groupBy("shipment_id")
         .agg(
             *(latest(close, "event_time", "received_at").alias(f"reported_{k}") for k, (_, close) in enumerate(closes)),
