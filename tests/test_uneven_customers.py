@@ -70,3 +70,21 @@ def test_published_rows_are_the_processed_rows(spark, tmp_path):
     etl.publish(processed, str(tmp_path / "out"))
     back = spark.read.schema(schemas.PROCESSED).parquet(str(tmp_path / "out")).select(*schemas.PROCESSED_COLUMNS)
     assert sorted(map(str, back.collect())) == sorted(map(str, processed.collect()))
+
+
+def test_publishing_shuffles_no_warehouse_and_carrier_texts(spark, tmp_path, monkeypatch):
+    s = golden_sources(spark)
+    again = s.warehouses.withColumn("warehouse_name", F.lit(None).cast("string"))  # every warehouse twice
+    s = Sources(s.shipments, s.customers, s.warehouses.union(again), s.carriers)
+    processed = etl.processed_shipments(s).localCheckpoint()
+    unknown = processed.withColumns({"warehouse_name": F.lit("Renamed since"), "carrier_id": F.lit(None).cast("long")})
+    shuffled = []
+    unfold = joins.unfold_attributes
+    monkeypatch.setattr(joins, "unfold_attributes", lambda df, *side: shuffled.append(df) or unfold(df, *side))
+    for name, rows in (("known", processed), ("unknown", unknown)):
+        etl.publish(rows, str(tmp_path / name), s)
+        back = spark.read.schema(schemas.PROCESSED).parquet(str(tmp_path / name)).select(*schemas.PROCESSED_COLUMNS)
+        assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    known = shuffled[0].where("warehouse_id_row is not null and carrier_id_row is not null")
+    assert not known.isEmpty()
+    assert known.where("coalesce(warehouse_name, warehouse_region, carrier_name, service_level) is not null").isEmpty()

@@ -100,6 +100,41 @@ def star_join(
     return joined.select(*shipments.columns, *attributes)
 
 
+# A dimension with more different rows than this isn't worth sending to every task.
+FOLDED_ROWS = 10_000
+
+
+def numbered_attributes(dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """The different rows of ``key`` and its attributes, each with a ``<key>_row`` number;
+    written once, so that the numbers stay the same."""
+    rows = project_dimension(dim, key, columns).distinct()
+    return stage(rows.withColumn(f"{key}_row", F.monotonically_increasing_id()), "numbered-attributes")
+
+
+def fold_attributes(df: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Put the number of their row in ``known`` (:func:`numbered_attributes`) in place of the
+    attributes joined to ``df``, so that a shuffle moves less. Attributes not in ``known`` stay."""
+    number = f"{key}_row"
+    names = [c for c in known.columns if c not in (key, number)]
+    side = known.select(number, *[F.col(c).alias(f"_{c}") for c in (key, *names)])
+    same = F.col(key) == F.col(f"_{key}")
+    for c in names:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    joined = df.join(F.broadcast(side), same, "left")
+    kept = {c: F.when(F.col(number).isNull(), F.col(c)) for c in names}
+    return joined.withColumns(kept).select(*df.columns, number)
+
+
+def unfold_attributes(df: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows as they were before :func:`fold_attributes`."""
+    number = f"{key}_row"
+    names = [c for c in known.columns if c not in (key, number)]
+    side = known.select(number, *[F.col(c).alias(f"_{c}") for c in names])
+    joined = df.join(F.broadcast(side), number, "left")
+    full = {c: F.coalesce(c, f"_{c}") for c in names}
+    return joined.withColumns(full).select(*[c for c in df.columns if c != number])
+
+
 def repeated_keys(dim: DataFrame, key: str) -> DataFrame:
     """The non-NULL keys that ``dim`` holds more than once, with their ``key_rows``."""
     per_key = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("key_rows"))

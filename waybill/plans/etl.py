@@ -133,15 +133,27 @@ def store_processed(sources: Sources, **options) -> DataFrame:
     return stage(processed_shipments(sources, **options), "processed-shipments")
 
 
-def publish(processed: DataFrame, output_path: str) -> None:
+def publish(processed: DataFrame, output_path: str, sources: Sources | None = None) -> None:
     """Replace the folder at ``output_path`` by the processed rows, partitioned by region, year and month.
 
     The delivery metrics follow from the other columns, so they are left out of the
-    shuffle that clusters the rows and computed again after it.
+    shuffle that clusters the rows and computed again after it. With the ``sources``
+    of the rows, so are the texts of warehouses and carriers: a number stands for them.
     """
     metrics = set(delivery.etl_metrics()) - set(schemas.PARTITION_COLUMNS)
-    clustered = processed.drop(*metrics).hint("rebalance", *schemas.PARTITION_COLUMNS)
-    rows = with_delivery_metrics(clustered).select(*schemas.PROCESSED_COLUMNS)
+    rows, folded = processed.drop(*metrics), {}
+    if sources:
+        known = {
+            "warehouse_id": joins.numbered_attributes(sources.warehouses, "warehouse_id", joins.WAREHOUSE_ATTRIBUTES),
+            "carrier_id": joins.numbered_attributes(sources.carriers, "carrier_id", joins.CARRIER_ATTRIBUTES),
+        }
+        folded = {key: side for key, side in known.items() if side.count() <= joins.FOLDED_ROWS}
+    for key, side in folded.items():
+        rows = joins.fold_attributes(rows, side, key)
+    rows = rows.hint("rebalance", *schemas.PARTITION_COLUMNS)
+    for key, side in folded.items():
+        rows = joins.unfold_attributes(rows, side, key)
+    rows = with_delivery_metrics(rows).select(*schemas.PROCESSED_COLUMNS)
     sinks.write_partitioned(rows, output_path, schemas.PARTITION_COLUMNS, rebalance=False)
 
 
@@ -190,7 +202,7 @@ def run_etl(
         if raise_on_failure:
             quality.enforce(gate)
         return result
-    publish(processed, output_path)
+    publish(processed, output_path, sources)
     result.output_path = output_path
     # From the staged rows: a partition folder can't tell an empty region from a NULL one.
     result.top_carriers = reports.top_carriers(reports.carrier_performance(processed))

@@ -97,8 +97,8 @@ def partitioned_output(spark: SparkSession, source_dir: str) -> DataFrame:
     the row count of every partition read back from the folder."""
     ensure_checkpoint_dir(spark)
     out = new_run_dir(spark, "partitioned_output") + "/shipments"
-    processed = etl.processed_shipments(load_sources(spark, source_dir))
-    etl.publish(processed, out)
+    sources = load_sources(spark, source_dir)
+    etl.publish(etl.processed_shipments(sources), out, sources)
     return etl.published_partitions(spark, out)
 
 
